@@ -20,6 +20,17 @@ DEPENDENCIES: dict[str, list[str]] = {
     "extreme_days": ["daily_summary"],
     "observation_history": ["current_observations_lineage"],
     "daily_snapshot": ["daily_summary", "observation_history"],
+    "not_null_check": ["current_observations"],
+    "accepted_range_check": ["current_observations"],
+    "not_empty_string_check": ["daily_forecast"],
+    "expression_is_true_check": ["daily_forecast"],
+    "at_least_one_check": ["current_observations"],
+    "not_constant_check": ["current_observations"],
+    "unique_combination_check": ["current_observations"],
+    "not_null_proportion_check": ["current_observations"],
+    "equal_rowcount_check": ["current_observations", "observation_history"],
+    "fewer_rows_than_check": ["daily_summary", "daily_forecast"],
+    "sequential_values_check": ["daily_forecast"],
 }
 
 
