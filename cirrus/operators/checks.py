@@ -225,3 +225,31 @@ def relationships_where(child: DataFrame, col: str, parent: DataFrame, field: st
                         from_condition=None, to_condition=None) -> DataFrame:
     """Child rows (duplicates kept) with a non-NULL key that no filtered parent row has."""
     return orphans(_pre(child, from_condition), _pre(parent, to_condition), col, field)
+
+
+def quality_report(df: DataFrame, row_checks: dict[str, Column], extra: Sequence[DataFrame] = (),
+                   warn_above: float = 0.0, error_above: float = 0.01) -> DataFrame:
+    """One row per check with its failure count and status.
+
+    ``row_checks`` maps a check name to a condition that is true on failing rows; they are all
+    counted in a single aggregation together with the row total. ``extra`` holds one-row
+    DataFrames of (check, failures) for checks that need their own grouping. A check's status
+    is 'error' when failures exceed ``error_above`` of all rows, 'warn' when they exceed
+    ``warn_above``, else 'pass'. Only the counts reach the driver.
+    """
+    spark = df.sparkSession
+    names = list(row_checks)
+    totals = df.agg(F.count(F.lit(1)).alias("__rows"),
+                    *[F.count_if(F.coalesce(row_checks[n], F.lit(False))).alias(f"c{i}") for i, n in enumerate(names)]).first()
+    rows = int(totals["__rows"])
+    counts = [(n, int(totals[f"c{i}"])) for i, n in enumerate(names)]
+    for e in extra:
+        for r in e.collect():
+            counts.append((r["check"], int(r["failures"] or 0)))
+
+    def status(n: int) -> str:
+        if n > error_above * rows:
+            return "error"
+        return "warn" if n > warn_above * rows else "pass"
+
+    return spark.createDataFrame([(n, f, status(f)) for n, f in counts], "check string, failures bigint, status string")

@@ -178,3 +178,19 @@ def pick_max(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], value_
     packed = F.max(F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order_by)],
                             *[F.col(c).alias(c) for c in value_cols])).alias("__best")
     return df.groupBy(*keys).agg(packed).select(*keys, *[F.col(f"__best.{c}").alias(c) for c in value_cols])
+
+
+def global_row_number(df: DataFrame, order_by: Sequence[Column], name: str = "row_number") -> DataFrame:
+    """Adds a 1-based position under a total order without moving all rows into one task.
+
+    The rows are range-partitioned by a distributed sort; each partition numbers its rows
+    locally, and the row counts of the partitions (one small row each) give every partition
+    its offset.
+    """
+    sorted_df = df.orderBy(*order_by).withColumn("__part", F.spark_partition_id())
+    local = sorted_df.withColumn("__local", F.row_number().over(Window.partitionBy("__part").orderBy(*order_by)))
+    sizes = local.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"))
+    offsets = sizes.withColumn(
+        "__offset", F.coalesce(F.sum("__size").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    out = local.join(offsets.select("__part", "__offset"), "__part")
+    return out.withColumn(name, (F.col("__offset") + F.col("__local")).cast("int")).drop("__part", "__local", "__offset")
