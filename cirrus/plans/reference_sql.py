@@ -31,6 +31,19 @@ DEPENDENCIES: dict[str, list[str]] = {
     "equal_rowcount_check": ["current_observations", "observation_history"],
     "fewer_rows_than_check": ["daily_summary", "daily_forecast"],
     "sequential_values_check": ["daily_forecast"],
+    "unpivot_observations": ["current_observations"],
+    "pivot_sky_categories": ["current_observations"],
+    "column_values_sky": ["current_observations"],
+    "column_profile": ["current_observations"],
+    "temperature_histogram": ["current_observations"],
+    "latest_observation_per_station": ["observation_history"],
+    "top_hottest_days": ["daily_summary"],
+    "safe_arithmetic": ["daily_forecast"],
+    "forecast_revisions": ["daily_forecast"],
+    "forecast_pairs": ["daily_forecast_with_position", "current_observations"],
+    "forecast_skill_by_lead": ["forecast_pairs"],
+    "forecast_bias_correction": ["forecast_pairs"],
+    "station_attributes_asof": ["current_observations"],
 }
 
 
