@@ -75,16 +75,21 @@ def newer_than_cursor(rows: DataFrame, keys: Sequence[str], cursor: str, stored:
 
 
 def upsert(spark: SparkSession, batch: DataFrame, target_path: str, keys: Sequence[str], partition_col: str,
-           version_cols: Sequence[str] | None = None) -> int:
+           version_cols: Sequence[str] | None = None, commit: bool = True) -> int:
     """Merges ``batch`` into the Parquet table at ``target_path`` on ``keys`` (NULLs equal).
 
     ``batch`` must hold one row per key and a ``partition_col`` that is a function of the key.
     Without ``version_cols`` a batch row replaces the stored row with its key; with them the row
     with the greatest version tuple wins, whichever side it is on, so replays and out-of-order
     batches converge. Returns the number of partitions rewritten (0 for an empty batch).
+    With ``commit=False`` the merged partitions are staged but never moved into the table, as
+    when a job stops before its commit.
     """
     target = read_if_exists(spark, target_path)
     if target is None:
+        if not commit:
+            batch.write.parquet(new_work_path(spark, "upsert-stage"))
+            return 0
         # Nothing is committed yet (at most an aborted attempt's temporary files): write it all.
         batch.write.mode("overwrite").partitionBy(partition_col).parquet(target_path)
         return -1
@@ -102,6 +107,8 @@ def upsert(spark: SparkSession, batch: DataFrame, target_path: str, keys: Sequen
     # The merged partitions are staged first: a table cannot be overwritten while it is read.
     staged = new_work_path(spark, "upsert-stage")
     merged.write.parquet(staged)
+    if not commit:
+        return 0
     (spark.read.parquet(staged).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(target_path))
     return len(touched)

@@ -75,7 +75,7 @@ def history_rows(observations: DataFrame) -> DataFrame:
 
 
 def load_observation_history(spark: SparkSession, observations: DataFrame, target_path: str,
-                             batch: str | None = None) -> int:
+                             batch: str | None = None, commit: bool = True) -> int:
     """Applies load batches to the history table at ``target_path``.
 
     Per station, only observations extracted strictly after the newest one the table holds
@@ -86,7 +86,15 @@ def load_observation_history(spark: SparkSession, observations: DataFrame, targe
     target = read_if_exists(spark, target_path, HISTORY_SCHEMA)
     cursor = stored_cursor(target, ["station_code"], "extracted_at")
     admitted = newer_than_cursor(observations, ["station_code"], "extracted_at", cursor, batch)
-    return upsert(spark, history_rows(admitted), target_path, HISTORY_KEY, HISTORY_PARTITION)
+    return upsert(spark, history_rows(admitted), target_path, HISTORY_KEY, HISTORY_PARTITION, commit=commit)
+
+
+def upsert_observations(spark: SparkSession, observations: DataFrame, target_path: str) -> int:
+    """Upserts typed observations (with lineage) into the history with no cursor: late rows are
+    accepted, and per key the copy with the highest generation, latest load and greatest raw
+    id wins across batches, so any batching, order or replay gives the same table."""
+    return upsert(spark, history_rows(observations), target_path, HISTORY_KEY, HISTORY_PARTITION,
+                  version_cols=HISTORY_VERSION)
 
 
 def read_history(spark: SparkSession, target_path: str) -> DataFrame:

@@ -7,6 +7,8 @@ folder (``spark.checkpoint.dir``) and return the table as read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,3 +114,40 @@ def daily_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary joined to the day's last observation from the history, written as a table."""
     history = observation_history_job(spark, data_dir)
     return write_table(spark, marts.daily_snapshot(build_summary(spark, data_dir), history), "daily_snapshot")
+
+
+def observation_history_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the history in three runs with stops in between, resuming from the stored table alone.
+
+    The first run commits the load days up to one third of the span; the second computes and
+    stages the next third but stops before its commit; the restart re-applies the last
+    committed day (a no-op, its rows are not newer than the cursor) and then loads the rest in
+    two runs. The result equals one uninterrupted run.
+    """
+    obs = raw_observations(spark, data_dir)
+    first, last = obs.agg(F.min("load_day"), F.max("load_day")).first()
+    target = new_work_path(spark, "observation_history")
+    if first is None:
+        marts.load_observation_history(spark, obs, target, batch="load_day")
+        return marts.read_history(spark, target)
+    span = (last - first).days
+    stop1 = first + dt.timedelta(days=span // 3)
+    stop2 = first + dt.timedelta(days=2 * span // 3)
+    day = F.col("load_day")
+    marts.load_observation_history(spark, obs.where(day <= stop1), target, batch="load_day")
+    marts.load_observation_history(spark, obs.where((day > stop1) & (day <= stop2)), target, batch="load_day",
+                                   commit=False)
+    marts.load_observation_history(spark, obs.where(day == stop1), target, batch="load_day")
+    marts.load_observation_history(spark, obs.where((day > stop1) & (day <= stop2)), target, batch="load_day")
+    marts.load_observation_history(spark, obs.where(day > stop2), target, batch="load_day")
+    return marts.read_history(spark, target)
+
+
+def daily_summary_append_new_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily summary as an insert-only table fed once per UTC load day, replayed in one job."""
+    from cirrus.plans.append_new import replay_append_new_summary
+
+    target = new_work_path(spark, "daily_summary_append_new")
+    raw = scan_raw(spark, data_dir).withColumn("load_day", utc_date("_loaded_at"))
+    replay_append_new_summary(raw, "load_day").write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)

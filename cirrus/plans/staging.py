@@ -80,17 +80,19 @@ def legacy_current_observations(raw_v1: DataFrame) -> DataFrame:
     )
 
 
-def forecast_days(raw: DataFrame, scalar_as_array: bool = False) -> DataFrame:
+def forecast_days(raw: DataFrame, scalar_as_array: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per element of the six-day forecast array, unfilled.
 
     Rain probability and sky are element 0 of their arrays; forecast days that carry a scalar
     there give NULL, unless ``scalar_as_array`` reads the scalar itself. ``position`` is the
     element's 0-based index; rows of malformed, NULL or non-array documents do not exist.
+    ``carry`` names raw columns to keep on every row.
     """
     days = raw.select(
         station_code().alias("station_code"),
         F.col("_extracted_at").alias("extracted_at"),
         F.col("_raw_id"),
+        *[F.col(c) for c in carry],
         F.posexplode(F.try_variant_get(F.try_parse_json("proximos_dias"), "$", "array<variant>")).alias("position", "day"),
     )
     if scalar_as_array:
@@ -98,7 +100,7 @@ def forecast_days(raw: DataFrame, scalar_as_array: bool = False) -> DataFrame:
     else:
         rain_text, sky_text = variant_text("day", "$.prob_precipitacion[0]"), variant_text("day", "$.estado_cielo_descripcion[0]")
     return days.select(
-        "station_code", "extracted_at", "_raw_id", "position",
+        "station_code", "extracted_at", "_raw_id", "position", *carry,
         variant_text("day", '$["@attributes"].fecha').alias("forecast_date"),
         leaf_decimal(variant_text("day", "$.temperatura.maxima")).alias("max_temp"),
         leaf_decimal(variant_text("day", "$.temperatura.minima")).alias("min_temp"),
