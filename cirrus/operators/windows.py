@@ -53,55 +53,69 @@ def nearest_non_null(
     keys: Sequence[str],
     segment: str,
     order_by: Sequence[str],
-    before: bool = True,
-    after: bool = True,
+    before: bool | Sequence[str] = True,
+    after: bool | Sequence[str] = True,
 ) -> DataFrame:
     """Adds ``prev_<c>`` and/or ``next_<c>``: nearest non-NULL value of ``c`` before / after each row.
 
     Rows of one series are ordered by ``segment`` (ascending, NULL first), then ``order_by``.
-    The row itself is excluded. Computed in two levels (see module docstring).
+    The row itself is excluded. ``before`` and ``after`` are True, False or the columns that
+    need that side. Computed in two levels (see module docstring): one window over
+    (keys, segment) gives each row its in-segment neighbours and each segment its first and last
+    non-NULL values; one row per segment then feeds a window over the segments of a series.
+    Both branches read the same shuffle, so the input is scanned once.
     """
+    need_prev = [c for c in value_cols if (before is True or (before and c in before))]
+    need_next = [c for c in value_cols if (after is True or (after and c in after))]
     df, key_parts = _null_safe_parts(df, list(keys), "k")
     df, seg_parts = _null_safe_parts(df, [segment], "s")
     local = Window.partitionBy(*key_parts, *seg_parts).orderBy(*[_col(c) for c in order_by])
-    out = df
-    for c in value_cols:
-        if before:
-            out = out.withColumn(f"{_PFX}lp_{c}", F.expr(f"lag(`{c}`) IGNORE NULLS").over(local))
-        if after:
-            out = out.withColumn(f"{_PFX}ln_{c}", F.expr(f"lead(`{c}`) IGNORE NULLS").over(local))
-
-    # One summary row per segment: its first and last non-NULL values in row order.
-    order_struct = F.struct(*[_col(c) for c in order_by])
-    aggs = []
-    for c in value_cols:
-        rank_if_set = F.when(F.col(c).isNotNull(), order_struct)
-        if after:
-            aggs.append(F.min_by(F.col(c), rank_if_set).alias(f"{_PFX}first_{c}"))
-        if before:
-            aggs.append(F.max_by(F.col(c), rank_if_set).alias(f"{_PFX}last_{c}"))
+    whole = local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    out = df.withColumn(f"{_PFX}rn", F.row_number().over(local))
+    for c in need_prev:
+        out = out.withColumn(f"{_PFX}lp_{c}", F.expr(f"lag(`{c}`) IGNORE NULLS").over(local))
+        out = out.withColumn(f"{_PFX}last_{c}", F.last(c, ignorenulls=True).over(whole))
+    for c in need_next:
+        out = out.withColumn(f"{_PFX}ln_{c}", F.expr(f"lead(`{c}`) IGNORE NULLS").over(local))
+        out = out.withColumn(f"{_PFX}first_{c}", F.first(c, ignorenulls=True).over(whole))
+
+    # One row per segment carries its boundary values across the segments of the series.
     seg_order = [F.col(f"{_PFX}s0n").desc(), F.col(f"{_PFX}s0v")]  # NULL segment first, then ascending
-    summary = df.groupBy(*key_parts, *seg_parts).agg(*aggs)
     across = Window.partitionBy(*key_parts).orderBy(*seg_order)
+    summary = out.where(F.col(f"{_PFX}rn") == 1)
     carried = []
-    for c in value_cols:
-        if before:
-            summary = summary.withColumn(f"{_PFX}cp_{c}", F.expr(f"lag(`{_PFX}last_{c}`) IGNORE NULLS").over(across))
-            carried.append(f"{_PFX}cp_{c}")
-        if after:
-            summary = summary.withColumn(f"{_PFX}cn_{c}", F.expr(f"lead(`{_PFX}first_{c}`) IGNORE NULLS").over(across))
-            carried.append(f"{_PFX}cn_{c}")
+    for c in need_prev:
+        summary = summary.withColumn(f"{_PFX}cp_{c}", F.expr(f"lag(`{_PFX}last_{c}`) IGNORE NULLS").over(across))
+        carried.append(f"{_PFX}cp_{c}")
+    for c in need_next:
+        summary = summary.withColumn(f"{_PFX}cn_{c}", F.expr(f"lead(`{_PFX}first_{c}`) IGNORE NULLS").over(across))
+        carried.append(f"{_PFX}cn_{c}")
     summary = summary.select(*key_parts, *seg_parts, *carried)
 
     out = out.join(summary, on=[*key_parts, *seg_parts], how="left")
-    for c in value_cols:
-        if before:
-            out = out.withColumn(f"prev_{c}", F.coalesce(F.col(f"{_PFX}lp_{c}"), F.col(f"{_PFX}cp_{c}")))
-        if after:
-            out = out.withColumn(f"next_{c}", F.coalesce(F.col(f"{_PFX}ln_{c}"), F.col(f"{_PFX}cn_{c}")))
+    for c in need_prev:
+        out = out.withColumn(f"prev_{c}", F.coalesce(F.col(f"{_PFX}lp_{c}"), F.col(f"{_PFX}cp_{c}")))
+    for c in need_next:
+        out = out.withColumn(f"next_{c}", F.coalesce(F.col(f"{_PFX}ln_{c}"), F.col(f"{_PFX}cn_{c}")))
     return out.drop(*[c for c in out.columns if c.startswith(_PFX)])
 
 
+def fill_gaps(df: DataFrame, mean_cols: dict[str, str], forward_cols: Sequence[str], keys: Sequence[str],
+              segment: str, order_by: Sequence[str], default: object = 0) -> DataFrame:
+    """Neighbour-mean fill for ``mean_cols`` and forward fill for ``forward_cols`` in one pass.
+
+    See ``fill_neighbor_mean`` and ``fill_forward`` for the rules.
+    """
+    cols = list(mean_cols) + [c for c in forward_cols if c not in mean_cols]
+    out = nearest_non_null(df, cols, keys, segment, order_by, before=True, after=list(mean_cols))
+    for c, dtype in mean_cols.items():
+        mean = (F.col(f"prev_{c}") + F.col(f"next_{c}")) / F.lit(2)
+        out = out.withColumn(c, F.coalesce(F.col(c).cast(dtype), mean.cast(dtype), F.lit(default).cast(dtype)))
+    for c in forward_cols:
+        out = out.withColumn(c, F.coalesce(F.col(c), F.col(f"prev_{c}")))
+    return out.drop(*[f"prev_{c}" for c in cols], *[f"next_{c}" for c in mean_cols])
+
+
 def fill_neighbor_mean(df: DataFrame, cols: dict[str, str], keys: Sequence[str], segment: str,
                        order_by: Sequence[str], default: object = 0) -> DataFrame:
     """Fills NULLs with the plain mean of the nearest non-NULL value before and after.

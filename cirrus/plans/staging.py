@@ -23,7 +23,7 @@ from cirrus.functions.values import (
     midnight_ntz,
     variant_text,
 )
-from cirrus.operators.windows import fill_forward, fill_neighbor_mean
+from cirrus.operators.windows import fill_gaps
 
 OBSERVATION_COLUMNS = ["station_code", "date_time", "temperature", "humidity", "wind_speed", "sky_condition", "extracted_at"]
 LINEAGE_COLUMNS = ["_raw_id", "_generation_id", "_loaded_at"]
@@ -121,11 +121,10 @@ def daily_forecast(raw: DataFrame, scalar_as_array: bool = False, with_position:
     """
     days = forecast_days(raw, scalar_as_array)
     order = ["extracted_at", "position", "_raw_id"]
-    filled = fill_neighbor_mean(
-        days, {"precipitation_probability": "decimal(19,1)", "uv_index": "decimal(19,1)"},
+    filled = fill_gaps(
+        days, {"precipitation_probability": "decimal(19,1)", "uv_index": "decimal(19,1)"}, ["sky_condition"],
         keys=["station_code"], segment="forecast_date", order_by=order,
     )
-    filled = fill_forward(filled, ["sky_condition"], keys=["station_code"], segment="forecast_date", order_by=order)
     cols = DAILY_COLUMNS + (["position"] if with_position else [])
     return filled.select(*cols)
 
@@ -136,6 +135,13 @@ def _hour_label(hour):
     )
 
 
+def _hourly_block_schema(block: str) -> str:
+    """Only the parts of the hourly document the model reads; the parser skips everything else."""
+    return (f"struct<`{block}`: struct<`@attributes`: struct<fecha: string>, temperatura: array<string>, "
+            "humedad_relativa: array<string>, estado_cielo_descripcion: array<string>, "
+            "viento: array<struct<`@attributes`: struct<periodo: string>, direccion: string, velocidad: string>>>>")
+
+
 def hourly_forecast(raw: DataFrame, block: str = "hoy", align: str = "position") -> DataFrame:
     """One row per element of a day block's temperature array.
 
@@ -144,37 +150,44 @@ def hourly_forecast(raw: DataFrame, block: str = "hoy", align: str = "position")
     ``align='clock'`` a block of n elements covers clock hours 24 - n .. 23 and the sky array,
     which may start earlier, is read from its end. Wind always attaches by its period label.
     Missing numbers become 0 and missing texts 'unknown'. Everything stays inside one document.
+
+    The document is parsed once with a schema holding only the needed fields (a field of an
+    unexpected shape reads as NULL); the sibling arrays are aligned to the temperature array per
+    document and zipped, so each generated row carries only its own values.
     """
     if align not in ("position", "clock"):
         raise ValueError("align must be 'position' or 'clock'")
     doc = raw.select(
         station_code().alias("station_code"),
         F.col("_extracted_at").alias("extracted_at"),
-        F.try_variant_get(F.try_parse_json("pronostico"), f"$.{block}", "variant").alias("blk"),
+        F.from_json("pronostico", _hourly_block_schema(block)).getField(block).alias("blk"),
     )
     doc = doc.select(
         "station_code", "extracted_at",
-        variant_text("blk", '$["@attributes"].fecha').alias("forecast_date"),
-        F.try_variant_get("blk", "$.temperatura", "array<string>").alias("temps"),
-        F.try_variant_get("blk", "$.humedad_relativa", "array<string>").alias("hums"),
-        F.try_variant_get("blk", "$.estado_cielo_descripcion", "array<string>").alias("skies"),
-        F.try_variant_get("blk", "$.viento", "array<variant>").alias("winds"),
+        F.col("blk.@attributes.fecha").alias("forecast_date"),
+        F.col("blk.temperatura").alias("temps"), F.col("blk.humedad_relativa").alias("hums"),
+        F.col("blk.estado_cielo_descripcion").alias("skies"), F.col("blk.viento").alias("winds"),
     )
-    rows = doc.select("*", F.posexplode("temps").alias("position", "temp_text"))
-    pos = F.col("position")
-    hour = pos if align == "position" else F.lit(24) - F.size("temps") + pos
-    sky_index = pos if align == "position" else F.size("skies") - F.lit(24) + hour
-    rows = rows.withColumn("hour_index", hour.cast("int"))
-    wind = F.get(
-        F.filter("winds", lambda w: F.try_variant_get(w, '$["@attributes"].periodo', "string").try_cast("decimal(38,10)") == F.col("hour_index")),
-        0,
+    n = F.size("temps")
+    positions = F.when(n > 0, F.sequence(F.lit(0), n - 1))
+    hours = positions if align == "position" else F.transform(positions, lambda i: F.lit(24) - n + i)
+    sky_at = (lambda i: i) if align == "position" else (lambda i: F.size("skies") - n + i)
+    periods = F.transform("winds", lambda w: w.getField("@attributes").getField("periodo").try_cast("decimal(38,10)"))
+    wind_at = F.transform(hours, lambda h: F.get("winds", F.array_position(periods, h.cast("decimal(38,10)")).cast("int") - 1))
+    zipped = F.arrays_zip(
+        hours.alias("hour_index"), F.col("temps").alias("temp_text"),
+        F.transform(positions, lambda i: F.get("hums", i)).alias("hum_text"),
+        F.transform(positions, lambda i: F.get("skies", sky_at(i))).alias("sky"),
+        wind_at.alias("wind"),
     )
+    rows = doc.select("station_code", "extracted_at", "forecast_date", F.inline(zipped))
+    hour = F.col("hour_index").cast("int")
     return rows.select(
-        "station_code", "extracted_at", "forecast_date", "hour_index",
-        _hour_label(F.col("hour_index")).alias("time_of_day"),
+        "station_code", "extracted_at", "forecast_date", hour.alias("hour_index"),
+        _hour_label(hour).alias("time_of_day"),
         F.coalesce(leaf_decimal("temp_text"), F.lit(0).cast("decimal(4,1)")).alias("temperature"),
-        F.coalesce(leaf_decimal(F.get("hums", pos)), F.lit(0).cast("decimal(4,1)")).alias("humidity"),
-        F.coalesce(F.get("skies", sky_index), F.lit("unknown")).alias("sky_condition"),
-        F.coalesce(F.try_variant_get(wind, "$.direccion", "string"), F.lit("unknown")).alias("wind_direction"),
-        F.coalesce(leaf_decimal(F.try_variant_get(wind, "$.velocidad", "string"), 18, 0), F.lit(0).cast("decimal(18,0)")).alias("wind_speed"),
+        F.coalesce(leaf_decimal("hum_text"), F.lit(0).cast("decimal(4,1)")).alias("humidity"),
+        F.coalesce(F.col("sky"), F.lit("unknown")).alias("sky_condition"),
+        F.coalesce(F.col("wind.direccion"), F.lit("unknown")).alias("wind_direction"),
+        F.coalesce(leaf_decimal("wind.velocidad", 18, 0), F.lit(0).cast("decimal(18,0)")).alias("wind_speed"),
     )
