@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StringType, StructField, StructType, TimestampNTZType, TimestampType, DateType, LongType
 
 from cirrus.functions.values import iso_date, utc_date
 from cirrus.operators.incremental import newer_than_cursor, read_if_exists, stored_cursor, upsert
+from cirrus.session import new_work_path
+from cirrus.operators.aggregates import distinct_list, exact_mean
 from cirrus.operators.joins import join_latest
 from cirrus.operators.windows import lag_delta, pick_max, top_by_any
 from cirrus.plans.staging import OBSERVATION_COLUMNS
@@ -23,15 +24,11 @@ from cirrus.plans.staging import OBSERVATION_COLUMNS
 HISTORY_KEY = ["station_code", "date_time", "extracted_at"]
 HISTORY_COLUMNS = ["station_code", "date_time", "extracted_at", "temperature", "humidity", "wind_speed", "sky_condition"]
 HISTORY_VERSION = ["_generation_id", "_loaded_at", "_raw_id"]
-HISTORY_PARTITION = "extracted_day"
-D41 = DecimalType(4, 1)
-HISTORY_SCHEMA = StructType([
-    StructField("station_code", StringType()), StructField("date_time", TimestampNTZType()),
-    StructField("extracted_at", TimestampType()), StructField("temperature", D41), StructField("humidity", D41),
-    StructField("wind_speed", D41), StructField("sky_condition", StringType()),
-    StructField("_generation_id", LongType()), StructField("_loaded_at", TimestampType()),
-    StructField("_raw_id", StringType()), StructField(HISTORY_PARTITION, DateType()),
-])
+# The cursor-loaded history only ever appends, so it is partitioned by extraction month (few
+# folders, whole months read by the cursor); the stream-fed history merges late rows into
+# stored partitions, so it is partitioned by extraction day to keep each rewrite small.
+CURSOR_PARTITION = "extracted_month"
+STREAM_PARTITION = "extracted_day"
 
 SUMMARY_COLUMNS = [
     "station_code", "date", "last_updated", "avg_max_temp", "avg_min_temp", "highest_temp", "lowest_temp",
@@ -51,27 +48,19 @@ EXTREME_COLUMNS = [
 ]
 
 
-def exact_mean(col: str):
-    """Mean as the exact decimal sum, converted once to double, over the non-NULL count."""
-    return F.try_divide(F.sum(col).cast("double"), F.count(col).cast("double"))
-
-
-def distinct_list(col: str, sep: str = ", "):
-    """Distinct non-NULL texts sorted by code point and joined; '' when there are none."""
-    return F.array_join(F.array_sort(F.collect_set(col)), sep)
-
-
 # ---------------------------------------------------------------- observation history
 
-def history_rows(observations: DataFrame) -> DataFrame:
+def history_rows(observations: DataFrame, partition: str = STREAM_PARTITION) -> DataFrame:
     """Typed observations (with lineage) shaped as history rows, one per key.
 
     Rows sharing a key resolve to the copy with the highest generation, then latest load, then
-    greatest raw id.
+    greatest raw id. ``partition`` names the partition column to add: the UTC extraction day or
+    month.
     """
     rest = [c for c in HISTORY_COLUMNS if c not in HISTORY_KEY] + HISTORY_VERSION
     best = pick_max(observations, HISTORY_KEY, HISTORY_VERSION, rest)
-    return best.withColumn(HISTORY_PARTITION, utc_date("extracted_at"))
+    day = utc_date("extracted_at")
+    return best.withColumn(partition, F.trunc(day, "month") if partition == CURSOR_PARTITION else day)
 
 
 def load_observation_history(spark: SparkSession, observations: DataFrame, target_path: str,
@@ -82,24 +71,35 @@ def load_observation_history(spark: SparkSession, observations: DataFrame, targe
     are admitted (late rows are dropped); admitted rows upsert on (station_code, date_time,
     extracted_at). ``batch`` names a column ordering several load batches, applied in one job
     with the same result as one job per batch. An absent or empty table loads everything.
+
+    An admitted row is newer than every stored row of its station, so its key can never be
+    stored yet: the upsert only ever inserts, and is written as an append of new files to the
+    touched months, committed by the job as a whole. Rerunning a committed load admits
+    nothing, so it is a no-op. With ``commit=False`` the rows are staged aside, as when a job
+    stops before its commit. Returns the number of months written to.
     """
-    target = read_if_exists(spark, target_path, HISTORY_SCHEMA)
+    target = read_if_exists(spark, target_path)
     cursor = stored_cursor(target, ["station_code"], "extracted_at")
     admitted = newer_than_cursor(observations, ["station_code"], "extracted_at", cursor, batch)
-    return upsert(spark, history_rows(admitted), target_path, HISTORY_KEY, HISTORY_PARTITION, commit=commit)
+    rows = history_rows(admitted, CURSOR_PARTITION)
+    if not commit:
+        rows.write.parquet(new_work_path(spark, "history-stage"))
+        return 0
+    rows.repartition(CURSOR_PARTITION).write.mode("append").partitionBy(CURSOR_PARTITION).parquet(target_path)
+    return -1
 
 
 def upsert_observations(spark: SparkSession, observations: DataFrame, target_path: str) -> int:
     """Upserts typed observations (with lineage) into the history with no cursor: late rows are
     accepted, and per key the copy with the highest generation, latest load and greatest raw
     id wins across batches, so any batching, order or replay gives the same table."""
-    return upsert(spark, history_rows(observations), target_path, HISTORY_KEY, HISTORY_PARTITION,
+    return upsert(spark, history_rows(observations, STREAM_PARTITION), target_path, HISTORY_KEY, STREAM_PARTITION,
                   version_cols=HISTORY_VERSION)
 
 
 def read_history(spark: SparkSession, target_path: str) -> DataFrame:
     """The history table's public columns."""
-    return spark.read.schema(HISTORY_SCHEMA).parquet(target_path).select(*HISTORY_COLUMNS)
+    return spark.read.parquet(target_path).select(*HISTORY_COLUMNS)
 
 
 # ---------------------------------------------------------------- daily marts
