@@ -99,3 +99,14 @@ def pivot(df: DataFrame, by: Sequence[str], column: str, values: Sequence, agg:
         name = f"{prefix}{v}{suffix}"
         aggs.append(expr.alias(name if quote_identifiers else slugify(name)))
     return df.groupBy(*by).agg(*aggs)
+
+
+def filter_rows(df: DataFrame, predicate: str | Column) -> DataFrame:
+    """Rows where the predicate is true (SQL text or a Column); NULL counts as false."""
+    return df.where(F.expr(predicate) if isinstance(predicate, str) else predicate)
+
+
+def ordered_output(df: DataFrame, by: Sequence[str], for_writing: bool = False) -> DataFrame:
+    """Rows sorted by ``by`` for presentation; for writing, sorted within each partition only,
+    which keeps files ordered without a global sort."""
+    return df.sortWithinPartitions(*by) if for_writing else df.orderBy(*by)

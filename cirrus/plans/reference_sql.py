@@ -44,6 +44,7 @@ DEPENDENCIES: dict[str, list[str]] = {
     "forecast_skill_by_lead": ["forecast_pairs"],
     "forecast_bias_correction": ["forecast_pairs"],
     "station_attributes_asof": ["current_observations"],
+    "legacy_observation_backfill": ["current_observations"],
 }
 
 

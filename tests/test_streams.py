@@ -94,3 +94,16 @@ def test_stream_marts_equal_full_rebuild(spark, landed_parts, tmp_path):
     for name, want in expected.items():
         got = spark.read.parquet(targets[name]).select(*want.columns)
         assert bag(got.collect()) == bag(want.collect()), name
+
+
+def test_history_difference_is_the_late_rows(spark, data_root):
+    from cirrus.plans import model_jobs, stream_jobs
+
+    data_dir = f"{data_root}/odd"
+    cols = marts.HISTORY_COLUMNS
+    diff = stream_jobs.history_symmetric_diff_job(spark, data_dir).collect()
+    cursor = {tuple(r) for r in model_jobs.observation_history_job(spark, data_dir).select(*cols).collect()}
+    streamed = {tuple(r) for r in stream_jobs.stream_observations_job(spark, data_dir).select(*cols).collect()}
+    assert {tuple(r)[1:] for r in diff if r.side == "a"} == cursor - streamed
+    assert {tuple(r)[1:] for r in diff if r.side == "b"} == streamed - cursor
+    assert cursor <= streamed   # the stream keeps every key the cursor load keeps, plus late rows
