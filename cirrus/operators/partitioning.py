@@ -1,0 +1,21 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spreads an input with fewer partitions than the cluster has cores round-robin.
+
+    A single large file with one row group is read by one task; before a CPU-heavy step such
+    as parsing documents it is spread over every core. Inputs with at least as many partitions
+    as cores (any large table) are returned unchanged, so no shuffle is added at scale.
+    Streaming inputs are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

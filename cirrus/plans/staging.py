@@ -23,6 +23,7 @@ from cirrus.functions.values import (
     midnight_ntz,
     variant_text,
 )
+from cirrus.operators.partitioning import spread_small_input
 from cirrus.operators.windows import fill_gaps
 
 OBSERVATION_COLUMNS = ["station_code", "date_time", "temperature", "humidity", "wind_speed", "sky_condition", "extracted_at"]
@@ -88,11 +89,11 @@ def forecast_days(raw: DataFrame, scalar_as_array: bool = False, carry: tuple[st
     element's 0-based index; rows of malformed, NULL or non-array documents do not exist.
     ``carry`` names raw columns to keep on every row.
     """
-    days = raw.select(
-        station_code().alias("station_code"),
-        F.col("_extracted_at").alias("extracted_at"),
-        F.col("_raw_id"),
-        *[F.col(c) for c in carry],
+    docs = spread_small_input(raw.select(
+        station_code().alias("station_code"), F.col("_extracted_at").alias("extracted_at"), "_raw_id", *carry,
+        "proximos_dias"))
+    days = docs.select(
+        "station_code", "extracted_at", "_raw_id", *carry,
         F.posexplode(F.try_variant_get(F.try_parse_json("proximos_dias"), "$", "array<variant>")).alias("position", "day"),
     )
     if scalar_as_array:
@@ -157,9 +158,10 @@ def hourly_forecast(raw: DataFrame, block: str = "hoy", align: str = "position")
     """
     if align not in ("position", "clock"):
         raise ValueError("align must be 'position' or 'clock'")
-    doc = raw.select(
-        station_code().alias("station_code"),
-        F.col("_extracted_at").alias("extracted_at"),
+    doc = spread_small_input(raw.select(
+        station_code().alias("station_code"), F.col("_extracted_at").alias("extracted_at"), "pronostico"))
+    doc = doc.select(
+        "station_code", "extracted_at",
         F.from_json("pronostico", _hourly_block_schema(block)).getField(block).alias("blk"),
     )
     doc = doc.select(
