@@ -5,6 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+def is_small_input(df: DataFrame) -> bool:
+    """True when a batch input has fewer partitions than the cluster has cores."""
+    if df.isStreaming:
+        return False
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+
+
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Spreads an input with fewer partitions than the cluster has cores round-robin.
 
@@ -13,9 +20,6 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     as cores (any large table) are returned unchanged, so no shuffle is added at scale.
     Streaming inputs are returned unchanged.
     """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if not is_small_input(df):
         return df
-    return df.repartition(cores)
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)

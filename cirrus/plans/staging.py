@@ -23,8 +23,9 @@ from cirrus.functions.values import (
     midnight_ntz,
     variant_text,
 )
-from cirrus.operators.partitioning import spread_small_input
+from cirrus.operators.partitioning import is_small_input, spread_small_input
 from cirrus.operators.windows import fill_gaps
+from cirrus.session import stage_table
 
 OBSERVATION_COLUMNS = ["station_code", "date_time", "temperature", "humidity", "wind_speed", "sky_condition", "extracted_at"]
 LINEAGE_COLUMNS = ["_raw_id", "_generation_id", "_loaded_at"]
@@ -113,14 +114,25 @@ def forecast_days(raw: DataFrame, scalar_as_array: bool = False, carry: tuple[st
     )
 
 
-def daily_forecast(raw: DataFrame, scalar_as_array: bool = False, with_position: bool = False) -> DataFrame:
+def daily_forecast(raw: DataFrame, scalar_as_array: bool = False, with_position: bool = False,
+                   stage: bool | None = None) -> DataFrame:
     """Flattened daily forecast with gaps filled per station.
 
     Rows of a station are ordered by forecast date, extraction time and position. A missing
     rain probability or UV index takes the mean of the nearest known values before and after,
     or 0 when either is missing; a missing sky takes the nearest known sky before.
+
+    The fill reads the flattened rows twice (rows and per-date boundary values). With
+    ``stage`` they are parsed once and written to the shared folder first (see
+    ``cirrus.session.stage_table``), which runs a job when the model is built; otherwise each
+    branch parses the documents. By default large inputs are staged and inputs with fewer
+    partitions than cores, where a second parse costs less than a write, are not.
     """
     days = forecast_days(raw, scalar_as_array)
+    if stage is None:
+        stage = not is_small_input(raw)
+    if stage:
+        days = stage_table(days, "forecast_days")
     order = ["extracted_at", "position", "_raw_id"]
     filled = fill_gaps(
         days, {"precipitation_probability": "decimal(19,1)", "uv_index": "decimal(19,1)"}, ["sky_condition"],

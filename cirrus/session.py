@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "cirrus") -> SparkSession:
@@ -64,3 +64,15 @@ def new_work_path(spark: SparkSession, name: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Location of a named Parquet table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` as a Parquet table below the shared folder and returns the table.
+
+    Used where a costly intermediate (such as rows parsed out of documents) feeds more than
+    one branch of a plan: it is computed once, lineage is cut, and a lost executor re-reads
+    the table instead of re-parsing. The folder is scratch space of this run.
+    """
+    path = new_work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -28,3 +28,13 @@ def test_model_matches_reference(spark, data_root, name, folder):
     df = getattr(model_jobs, f"{name}_job")(spark, data_dir)
     cols, rows = duck(data_dir, reference_sql(name))
     assert_same(df, cols, rows)
+
+
+@pytest.mark.parametrize("stage", [True, False])
+def test_daily_forecast_same_with_and_without_staging(spark, data_root, stage):
+    from cirrus.plans import staging
+    from cirrus.sources.tables import scan_raw
+
+    data_dir = f"{data_root}/odd"
+    cols, rows = duck(data_dir, reference_sql("daily_forecast"))
+    assert_same(staging.daily_forecast(scan_raw(spark, data_dir), stage=stage), cols, rows)
