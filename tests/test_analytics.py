@@ -105,3 +105,17 @@ def test_build_skips_downstream_of_failed_checks(spark, data_root, tmp_path):
         written = (tmp_path / "marts" / model).exists()
         if model in quality_jobs.MARTS:
             assert written == (run[model].status == "success"), model
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_station_pairs_within_distance_match_all_pairs(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    pts = {r.station_id: (r.latitude, r.longitude) for r in read_table(spark, data_dir, "stations").collect()
+           if r.latitude is not None and r.longitude is not None}
+    ids = sorted(pts)
+    want = {(a, b): _km(pts[a], pts[b]) for i, a in enumerate(ids) for b in ids[i + 1:] if _km(pts[a], pts[b]) <= 25}
+    got = {(r.station_id_a, r.station_id_b): (r.distance_km, r.distance_mi)
+           for r in analytics_jobs.station_pairs_within_distance_job(spark, data_dir).collect()}
+    assert set(got) == set(want)
+    for k, (km, mi) in got.items():
+        assert km == pytest.approx(want[k], rel=1e-9) and mi == pytest.approx(want[k] / 1.60934, rel=1e-9)
