@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cirrus.functions.values import iso_date
 from cirrus.operators import checks
 from cirrus.plans import marts, staging
-from cirrus.plans.model_jobs import build_summary, observation_history_job
+from cirrus.plans.model_jobs import history_of
 from cirrus.sources.tables import read_table, scan_raw
 
 # Sync-run statuses the service is expected to report.
@@ -104,7 +104,7 @@ def recency_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def equal_rowcount_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-station row counts of the typed observations against the observation history."""
-    return checks.equal_rowcount(_observations(spark, data_dir), observation_history_job(spark, data_dir),
+    return checks.equal_rowcount(_observations(spark, data_dir), history_of(spark, data_dir),
                                  ["station_code"])
 
 

@@ -89,6 +89,14 @@ def load_observation_history(spark: SparkSession, observations: DataFrame, targe
     return -1
 
 
+def replayed_history(observations: DataFrame, batch: str) -> DataFrame:
+    """The history an empty table holds after every load batch of ``observations`` is applied,
+    as a DataFrame (the same rows ``load_observation_history`` writes), for readers that only
+    need the result."""
+    admitted = newer_than_cursor(observations, ["station_code"], "extracted_at", None, batch)
+    return history_rows(admitted, CURSOR_PARTITION).select(*HISTORY_COLUMNS)
+
+
 def upsert_observations(spark: SparkSession, observations: DataFrame, target_path: str) -> int:
     """Upserts typed observations (with lineage) into the history with no cursor: late rows are
     accepted, and per key the copy with the highest generation, latest load and greatest raw

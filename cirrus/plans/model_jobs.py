@@ -91,6 +91,11 @@ def observation_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.read_history(spark, target)
 
 
+def history_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observation history after replaying every load day, without writing it."""
+    return marts.replayed_history(raw_observations(spark, data_dir), "load_day")
+
+
 def build_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.daily_summary(staging.daily_forecast(scan_raw(spark, data_dir)))
 
@@ -112,8 +117,8 @@ def extreme_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary joined to the day's last observation from the history, written as a table."""
-    history = observation_history_job(spark, data_dir)
-    return write_table(spark, marts.daily_snapshot(build_summary(spark, data_dir), history), "daily_snapshot")
+    return write_table(spark, marts.daily_snapshot(build_summary(spark, data_dir), history_of(spark, data_dir)),
+                       "daily_snapshot")
 
 
 def observation_history_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:

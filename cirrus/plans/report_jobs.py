@@ -12,7 +12,7 @@ from cirrus.operators.aggregates import column_profile, column_values
 from cirrus.operators.reshape import nullcheck_table, pivot, star, unpivot
 from cirrus.operators.windows import pick_max
 from cirrus.plans import staging
-from cirrus.plans.model_jobs import build_summary, observation_history_job
+from cirrus.plans.model_jobs import build_summary, history_of
 from cirrus.sources.tables import RAW_EXTRACTS, read_table, scan_raw
 
 # Sky categories of the sky-code lookup, one output column each.
@@ -125,7 +125,7 @@ def temperature_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_observation_per_station_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's most recently extracted history row (ties: the latest observation date)."""
-    history = observation_history_job(spark, data_dir)
+    history = history_of(spark, data_dir)
     rest = ["date_time", "extracted_at", "temperature", "humidity", "wind_speed", "sky_condition"]
     return pick_max(history, ["station_code"], ["extracted_at", "date_time"], rest)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cirrus.operators.sets import symmetric_diff
 from cirrus.plans import marts
-from cirrus.plans.model_jobs import observation_history_job
+from cirrus.plans.model_jobs import history_of
 from cirrus.session import new_work_path
 from cirrus.sources.tables import RAW_EXTRACTS
 from cirrus.streaming import observations, requests
@@ -49,7 +49,7 @@ def stream_fetch_status_windows_job(spark: SparkSession, data_dir: str) -> DataF
 
 def history_symmetric_diff_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows found in only one of the cursor-loaded history and the stream-fed history."""
-    return symmetric_diff(observation_history_job(spark, data_dir).select(*_DIFF_COLUMNS),
+    return symmetric_diff(history_of(spark, data_dir).select(*_DIFF_COLUMNS),
                           stream_observations_job(spark, data_dir).select(*_DIFF_COLUMNS))
 
 

@@ -89,3 +89,9 @@ def test_append_new_summary_equals_day_by_day_replay(spark, data_root, folder):
     want = replay_append_new(data_dir)
     assert len(got) == len(want)
     assert bag(got) == bag(want)
+
+
+def test_unwritten_history_equals_written_history(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    written = model_jobs.observation_history_job(spark, data_dir).collect()
+    assert bag(model_jobs.history_of(spark, data_dir).collect()) == bag(written)
