@@ -68,7 +68,7 @@ def late_arrival_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(delay > F.lit(86_400.0)).alias("n_late"),
         (F.count(F.lit(1)) - F.count_distinct("_raw_id")).alias("n_replays"),
-        F.floor(F.max(delay)).cast("long").alias("max_delay_s"),
+        F.max(delay).cast("long").alias("max_delay_s"),  # truncated toward zero
     )
 
 
