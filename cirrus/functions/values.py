@@ -86,3 +86,10 @@ def variant_scalar_text(v: Column | str, path: str) -> Column:
 def first_or_scalar_text(v: Column | str, field: str) -> Column:
     """Element 0 of an array field, or the field itself when it holds a scalar."""
     return F.coalesce(variant_text(v, f"$.{field}[0]"), variant_scalar_text(v, f"$.{field}"))
+
+
+def hour_label(hour: Column | str) -> Column:
+    """Clock label of an hour: 0, 6, 12 and 18 padded to two digits ('06:00'), others plain ('7:00')."""
+    h = _c(hour)
+    return F.when(h.isin(0, 6, 12, 18), F.concat(F.lpad(h.cast("string"), 2, "0"), F.lit(":00"))).otherwise(
+        F.concat(h.cast("string"), F.lit(":00")))

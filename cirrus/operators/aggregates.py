@@ -66,3 +66,14 @@ def column_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFram
                               F.col(f"__nn{i}").alias("n_non_null"), F.col(f"__nd{i}").alias("n_distinct"))
                      for i, c in enumerate(cols)])
     return wide.select(F.inline(rows))
+
+
+def column_counts(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
+    """Per group: ``n_rows``, ``n_non_null`` and exact ``n_distinct`` non-NULL values of ``col``."""
+    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("n_rows"), F.count(col).alias("n_non_null"),
+                               F.count_distinct(col).alias("n_distinct"))
+
+
+def top_k(df: DataFrame, order_by: Sequence[Column], k: int) -> DataFrame:
+    """The first ``k`` rows under ``order_by`` (each task keeps its own top k; no full sort)."""
+    return df.orderBy(*order_by).limit(k)

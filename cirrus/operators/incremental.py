@@ -126,3 +126,11 @@ def append_new_per_series(spark: SparkSession, candidates: DataFrame, target_pat
     if partition_col:
         writer = writer.partitionBy(partition_col)
     writer.parquet(target_path)
+
+
+def full_refresh(df: DataFrame, target_path: str, partition_col: str | None = None) -> None:
+    """First or forced build of a table: replaces whatever the target holds (no cursor)."""
+    writer = df.write.mode("overwrite")
+    if partition_col:
+        writer = writer.partitionBy(partition_col)
+    writer.parquet(target_path)

@@ -208,3 +208,9 @@ def global_row_number(df: DataFrame, order_by: Sequence[Column], name: str = "ro
         "__offset", F.coalesce(F.sum("__size").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     out = local.join(offsets.select("__part", "__offset"), "__part")
     return out.withColumn(name, (F.col("__offset") + F.col("__local")).cast("int")).drop("__part", "__local", "__offset")
+
+
+def latest_per_day(df: DataFrame, time_col: str, order_by: str, keys: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
+    """Per series and calendar date of ``time_col``: the values of the row with the greatest
+    ``order_by`` (column ``day`` holds the date)."""
+    return pick_max(df.withColumn("day", F.to_date(time_col)), [*keys, "day"], [order_by], list(value_cols))

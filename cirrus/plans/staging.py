@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cirrus.functions.values import (
     double_decimal,
+    hour_label,
     first_or_scalar_text,
     json_text,
     leaf_decimal,
@@ -142,12 +143,6 @@ def daily_forecast(raw: DataFrame, scalar_as_array: bool = False, with_position:
     return filled.select(*cols)
 
 
-def _hour_label(hour):
-    return F.when(hour.isin(0, 6, 12, 18), F.concat(F.lpad(hour.cast("string"), 2, "0"), F.lit(":00"))).otherwise(
-        F.concat(hour.cast("string"), F.lit(":00"))
-    )
-
-
 def _hourly_block_schema(block: str) -> str:
     """Only the parts of the hourly document the model reads; the parser skips everything else."""
     return (f"struct<`{block}`: struct<`@attributes`: struct<fecha: string>, temperatura: array<string>, "
@@ -198,7 +193,7 @@ def hourly_forecast(raw: DataFrame, block: str = "hoy", align: str = "position")
     hour = F.col("hour_index").cast("int")
     return rows.select(
         "station_code", "extracted_at", "forecast_date", hour.alias("hour_index"),
-        _hour_label(hour).alias("time_of_day"),
+        hour_label(hour).alias("time_of_day"),
         F.coalesce(leaf_decimal("temp_text"), F.lit(0).cast("decimal(4,1)")).alias("temperature"),
         F.coalesce(leaf_decimal("hum_text"), F.lit(0).cast("decimal(4,1)")).alias("humidity"),
         F.coalesce(F.col("sky"), F.lit("unknown")).alias("sky_condition"),
