@@ -43,6 +43,7 @@ DEPENDENCIES: dict[str, list[str]] = {
     "forecast_pairs": ["daily_forecast_with_position", "current_observations"],
     "forecast_skill_by_lead": ["forecast_pairs"],
     "forecast_bias_correction": ["forecast_pairs"],
+    "forecast_skill_by_station_month": ["forecast_pairs"],
     "station_attributes_asof": ["current_observations"],
     "legacy_observation_backfill": ["current_observations"],
 }
