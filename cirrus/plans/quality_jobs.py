@@ -20,7 +20,7 @@ from cirrus.functions.values import DECIMAL_NUMERAL, iso_date
 from cirrus.operators.checks import quality_report
 from cirrus.plans import marts, staging
 from cirrus.plans.model_jobs import write_table
-from cirrus.session import new_work_path
+from cirrus.session import new_work_path, stage_table
 from cirrus.sources.tables import scan_raw
 
 CURRENT_TEXT_COLUMNS = ["temperatura_actual", "humedad", "viento"]
@@ -162,8 +162,9 @@ def _models(spark: SparkSession, data_dir: str, history_path: str) -> dict[str,
     raw = scan_raw(spark, data_dir)
     obs = staging.current_observations(raw, lineage=True)
     marts.load_observation_history(spark, obs, history_path)
-    daily = staging.daily_forecast(raw)
-    summary = marts.daily_summary(daily)
+    # The forecast and its summary each feed several checks and models: computed once.
+    daily = stage_table(staging.daily_forecast(raw), "daily_forecast")
+    summary = stage_table(marts.daily_summary(daily), "daily_summary")
     return {
         "current_observations": staging.current_observations(raw),
         "daily_forecast": daily,
@@ -227,7 +228,8 @@ def build_weather_marts(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
         if name == "current_observations":
             return staging.current_observations(raw)
         if name == "daily_forecast":
-            return staging.daily_forecast(raw)
+            # Read by its checks and by the summary: computed once.
+            return stage_table(staging.daily_forecast(raw), "daily_forecast")
         if name == "hourly_forecast":
             return staging.hourly_forecast(raw)
         if name == "observation_history":
