@@ -134,6 +134,11 @@ def daily_forecast(raw: DataFrame, scalar_as_array: bool = False, with_position:
         stage = not is_small_input(raw)
     if stage:
         days = stage_table(days, "forecast_days")
+    return fill_forecast_days(days, with_position)
+
+
+def fill_forecast_days(days: DataFrame, with_position: bool = False) -> DataFrame:
+    """The gap fills of ``daily_forecast`` over rows shaped like ``forecast_days``' output."""
     order = ["extracted_at", "position", "_raw_id"]
     filled = fill_gaps(
         days, {"precipitation_probability": "decimal(19,1)", "uv_index": "decimal(19,1)"}, ["sky_condition"],

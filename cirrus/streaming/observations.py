@@ -84,21 +84,24 @@ def stream_marts(spark: SparkSession, stream: DataFrame, targets: dict[str, str]
     """Keeps the history, daily summary, snapshot, trends and extremes current as extracts land.
 
     ``targets`` names folders for 'landed', 'history', 'daily_summary', 'daily_snapshot',
-    'daily_trends' and 'extreme_days'. Each micro-batch is stored in the landed table (its own
-    partition per batch id, overwritten on replay), upserted into the history, and the marts of
-    every station it touches are recomputed from all of that station's landed rows, so after
-    each batch every mart equals its full rebuild.
+    'daily_trends' and 'extreme_days'. Each micro-batch's forecast days are parsed once and
+    stored, unfilled, in the landed table (station bucket and batch id partitions, overwritten
+    on replay); the batch is upserted into the history; and the marts of every station it
+    touches are recomputed from that station's stored forecast rows (no document is parsed
+    again), so after each batch every mart equals its full rebuild.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        coded = _with_bucket(batch.withColumn("station_code", staging.station_code()))
-        (coded.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+        days = _with_bucket(staging.forecast_days(batch))
+        (days.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET, "batch_id").parquet(targets["landed"]))
         marts.upsert_observations(spark, staging.current_observations(batch, lineage=True), targets["history"])
-        touched = coded.select("station_code", BUCKET).distinct()
-        landed = spark.read.parquet(targets["landed"]).join(touched.select(BUCKET).distinct(), BUCKET, "left_semi")
+        touched = _with_bucket(batch.select(staging.station_code().alias("station_code"))).distinct()
+        landed = read_if_exists(spark, targets["landed"])
+        if landed is None:  # no forecast row has landed yet: there is nothing to summarise
+            return
+        landed = landed.join(touched.select(BUCKET).distinct(), BUCKET, "left_semi")
         landed = landed.join(touched.select("station_code"), landed["station_code"].eqNullSafe(touched["station_code"]), "left_semi")
-        raw = landed.select(*RAW_EXTRACTS.fieldNames())
-        summary = marts.daily_summary(staging.daily_forecast(raw))
+        summary = marts.daily_summary(staging.fill_forecast_days(landed.drop(BUCKET, "batch_id")))
         history = marts.read_history(spark, targets["history"]).join(
             touched.select("station_code"), "station_code", "left_semi")
         replace_stations(spark, summary, touched, targets["daily_summary"])

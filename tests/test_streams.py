@@ -107,3 +107,15 @@ def test_history_difference_is_the_late_rows(spark, data_root):
     assert {tuple(r)[1:] for r in diff if r.side == "a"} == cursor - streamed
     assert {tuple(r)[1:] for r in diff if r.side == "b"} == streamed - cursor
     assert cursor <= streamed   # the stream keeps every key the cursor load keeps, plus late rows
+
+
+def test_stream_marts_tolerate_batches_without_forecasts(spark, data_root, tmp_path):
+    data_dir = f"{data_root}/odd"
+    raw = read_table(spark, data_dir, "weather_extracts")
+    inbox = str(tmp_path / "inbox")
+    targets = {n: str(tmp_path / n) for n in
+               ("landed", "history", "daily_summary", "daily_snapshot", "daily_trends", "extreme_days")}
+    raw.limit(3).withColumn("proximos_dias", F.lit(None).cast("string")).write.parquet(inbox)
+    stream = observations.read_landed_stream(spark, inbox)
+    observations.stream_marts(spark, stream, targets, str(tmp_path / "ckpt")).awaitTermination()
+    assert spark.read.parquet(targets["history"]).count() > 0
