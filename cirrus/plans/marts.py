@@ -19,7 +19,6 @@ from cirrus.session import new_work_path
 from cirrus.operators.aggregates import distinct_list, exact_mean
 from cirrus.operators.joins import join_latest
 from cirrus.operators.windows import lag_delta, pick_max, top_by_any
-from cirrus.plans.staging import OBSERVATION_COLUMNS
 
 HISTORY_KEY = ["station_code", "date_time", "extracted_at"]
 HISTORY_COLUMNS = ["station_code", "date_time", "extracted_at", "temperature", "humidity", "wind_speed", "sky_condition"]
@@ -174,6 +173,6 @@ def extreme_days(summary: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "OBSERVATION_COLUMNS", "HISTORY_COLUMNS", "daily_summary", "daily_snapshot", "daily_trends", "extreme_days",
+    "HISTORY_COLUMNS", "daily_summary", "daily_snapshot", "daily_trends", "extreme_days",
     "load_observation_history", "read_history", "history_rows",
 ]
