@@ -131,19 +131,30 @@ def recency(df: DataFrame, field: str, datepart: str, interval: int, now: Column
     return agg.where(F.col("most_recent") < threshold)
 
 
-def equal_rowcount(a: DataFrame, b: DataFrame, group_by: Sequence[str]) -> DataFrame:
+def equal_rowcount(a: DataFrame, b: DataFrame, group_by: Sequence[str], strict: bool = False) -> DataFrame:
     """Row counts per group of both sides and their absolute ``difference``.
 
     A group missing on one side has a NULL count and a NULL difference (it scores no failure);
-    a NULL group key never matches. The check's failure count is the sum of ``difference``.
+    a NULL group key never matches. With ``strict``, NULL keys match each other and a missing
+    side counts as 0 rows, so every difference scores. The failure count is the sum of
+    ``difference``.
     """
-    counts = reconcile_counts(a, b, group_by)
+    counts = reconcile_counts(a, b, group_by, null_safe=strict)
+    if strict:
+        counts = counts.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast("long")) for c in ("count_a", "count_b")})
     return counts.withColumn("difference", F.abs(F.col("count_a") - F.col("count_b")))
 
 
-def fewer_rows_than(a: DataFrame, b: DataFrame, group_by: Sequence[str]) -> DataFrame:
-    """Per group present on both sides: ``failures`` = a's excess, 1 when equal, 0 when fewer."""
-    counts = reconcile_counts(a, b, group_by).where(F.col("count_a").isNotNull() & F.col("count_b").isNotNull())
+def fewer_rows_than(a: DataFrame, b: DataFrame, group_by: Sequence[str], strict: bool = False) -> DataFrame:
+    """Per group present on both sides: ``failures`` = a's excess, 1 when equal, 0 when fewer.
+
+    With ``strict``, NULL keys match each other and a group on one side only counts the other
+    side as 0 rows.
+    """
+    counts = reconcile_counts(a, b, group_by, null_safe=strict)
+    if strict:
+        counts = counts.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast("long")) for c in ("count_a", "count_b")})
+    counts = counts.where(F.col("count_a").isNotNull() & F.col("count_b").isNotNull())
     diff = F.col("count_a") - F.col("count_b")
     return counts.withColumn("failures", F.when(diff > 0, diff).when(diff == 0, F.lit(1)).otherwise(F.lit(0)).cast("long"))
 
