@@ -176,3 +176,20 @@ def union_tables_by_prefix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     database = "weather_feed_" + hashlib.md5(data_dir.encode()).hexdigest()[:10]
     register_tables(spark, data_dir, database)
     return union_by_prefix(spark, database, "WEATHER_EXTRACTS")
+
+
+def sync_generation_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync runs whose generation id is higher than the connection's previous run (a reset),
+    with the previous generation and the records the run moved.
+
+    Runs of a connection are ordered by creation time, then job id. The previous run is found
+    per (connection, creation day) with each day's last run carried across days, so the
+    connection that runs all day is not windowed in one task.
+    """
+    from cirrus.operators.windows import nearest_non_null
+
+    jobs = read_table(spark, data_dir, "sync_jobs").withColumn("__day", utc_date("created_at"))
+    prev = nearest_non_null(jobs, ["generation_id"], ["connection_id"], "__day", ["created_at", "job_id"], after=False)
+    rises = prev.where(F.col("generation_id") > F.col("prev_generation_id"))
+    return rises.select("job_id", "connection_id", "created_at", F.col("prev_generation_id").alias("previous_generation"),
+                        "generation_id", "records_emitted")
