@@ -4,40 +4,80 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cirrus.functions.arithmetic import EARTH_RADIUS_MI, KM_PER_MILE, haversine_distance
-from cirrus.session import shared_dir
+from cirrus.session import discard, new_work_path, stage_at
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id", src: str = "src", dst: str = "dst",
-                         max_rounds: int = 64) -> DataFrame:
-    """Labels every node with the smallest node id of its connected component (``component``).
+class _Steps:
+    """Tables of an iteration: each is written and read back, and replaced ones are deleted.
 
-    Each round, a node takes the smallest label among itself and its neighbours, then jumps to
-    its label's label, which roughly halves path lengths, so the number of rounds grows with the
-    logarithm of the component diameter. Labels are checkpointed every round (to the session's
-    shared checkpoint folder) so lineage stays short and a lost executor recomputes one round.
+    Reading a written table keeps lineage short and gives the optimiser true sizes.
     """
-    shared_dir(nodes.sparkSession)
-    both = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).unionByName(
-        edges.select(F.col(dst).alias("u"), F.col(src).alias("v"))).distinct()
-    labels = nodes.select(F.col(node).alias("u"), F.col(node).alias("label")).distinct()
-    for _ in range(max_rounds):
-        via = both.join(labels.select(F.col("u").alias("v"), F.col("label").alias("lv")), "v").groupBy("u").agg(
-            F.min("lv").alias("nbr"))
-        step = labels.join(via, "u", "left").select("u", F.least("label", F.coalesce("nbr", "label")).alias("label"))
-        jump = step.select(F.col("u").alias("j"), F.col("label").alias("jl"))
-        step = step.join(jump, step["label"] == jump["j"], "left").select(
-            "u", F.least("label", F.coalesce("jl", "label")).alias("label")).checkpoint()
-        changed = step.join(labels.select("u", F.col("label").alias("old")), "u").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = step
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("u").alias(node), F.col("label").alias("component"))
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._paths: dict[str, str] = {}
+
+    def put(self, name: str, df: DataFrame) -> DataFrame:
+        path = new_work_path(self._spark, f"components-{name}")
+        table = stage_at(df, path)
+        old = self._paths.get(name)
+        self._paths[name] = path
+        if old:
+            discard(self._spark, old)
+        return table
+
+    def drop(self, *names: str) -> None:
+        discard(self._spark, *[self._paths.pop(n) for n in names if n in self._paths])
+
+
+def link_labels(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``id`` and ``component`` (the smallest id reachable) of every node that has a link.
+
+    Each round hooks every node to its smallest neighbour, follows those hooks to their roots by
+    pointer jumping, and replaces the links by links between different roots. After two rounds
+    each remaining root has taken in another one, so rounds grow with the logarithm of the
+    number of nodes, whatever the shape of the graph. Joins read written tables on both sides,
+    which lets adaptive execution split the rows of a hub. Self-links and NULL ends are ignored.
+    """
+    steps = _Steps(edges.sparkSession)
+
+    def between(a: Column, b: Column) -> list[Column]:
+        return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+    links = steps.put("links", edges.where(F.col(src) != F.col(dst)).select(*between(F.col(src), F.col(dst))).distinct())
+    labels = None
+    while labels is None or not links.isEmpty():
+        ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        hooks = steps.put("hooks", ends.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("to")).select(
+            "id", F.least("id", "to").alias("component"), F.lit(True).alias("moved")))
+        while not hooks.where("moved").isEmpty():
+            above = hooks.select(F.col("id").alias("component"), F.col("component").alias("next"))
+            hooks = steps.put("hooks", hooks.join(above, "component").select(
+                "id", F.col("next").alias("component"), (F.col("next") != F.col("component")).alias("moved")))
+        roots = hooks.select("id", "component")
+        if labels is None:
+            labels = steps.put("labels", roots)
+        else:
+            onward = roots.select(F.col("id").alias("component"), F.col("component").alias("next"))
+            labels = steps.put("labels", labels.join(onward, "component", "left").select(
+                "id", F.coalesce("next", "component").alias("component")))
+        left = roots.select(F.col("id").alias("a"), F.col("component").alias("ra"))
+        right = roots.select(F.col("id").alias("b"), F.col("component").alias("rb"))
+        links = steps.put("links", links.join(left, "a").join(right, "b").where("ra != rb").select(
+            *between(F.col("ra"), F.col("rb"))).distinct())
+    steps.drop("links", "hooks")
+    return labels
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id", src: str = "src", dst: str = "dst") -> DataFrame:
+    """Labels every node with the smallest node id of its connected component (``component``)."""
+    labels = link_labels(edges, src, dst).withColumnRenamed("id", node)
+    return nodes.select(node).distinct().join(labels, node, "left").select(
+        node, F.coalesce("component", node).alias("component"))
 
 
 def _unit_grid(lat: Column, lon: Column, cell_km: float) -> list[Column]:

@@ -56,9 +56,32 @@ def shared_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+_made: set[str] = set()
+
+
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path below the shared folder for one run's table or checkpoint."""
-    return f"{shared_dir(spark)}/cirrus-work/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/cirrus-work/{name}-{uuid.uuid4().hex[:12]}"
+    _made.add(path)
+    return path
+
+
+def discard(spark: SparkSession, *paths: str) -> None:
+    """Deletes working tables that nothing reads any more.
+
+    Only paths handed out by :func:`new_work_path` in this process are accepted.
+    """
+    for path in paths:
+        if path not in _made:
+            raise ValueError(f"not a working path of this run: {path}")
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+        _made.discard(path)
+
+
+def discard_all(spark: SparkSession) -> None:
+    """Deletes every working table of this process; call it once the results are stored elsewhere."""
+    discard(spark, *list(_made))
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -73,6 +96,10 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     one branch of a plan: it is computed once, lineage is cut, and a lost executor re-reads
     the table instead of re-parsing. The folder is scratch space of this run.
     """
-    path = new_work_path(df.sparkSession, name)
+    return stage_at(df, new_work_path(df.sparkSession, name))
+
+
+def stage_at(df: DataFrame, path: str) -> DataFrame:
+    """Like :func:`stage_table`, at a path from :func:`new_work_path` that the caller will discard."""
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
