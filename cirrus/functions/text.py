@@ -27,14 +27,11 @@ def url_host(url: Column | str) -> Column:
 def url_path(url: Column | str) -> Column:
     """Path of a URL without its leading slash or query; a fragment stays.
 
-    After dropping ``http://`` and ``https://``, the path starts after the first '/'; with no
-    '/', at the first '?'; with neither, the whole text is returned.
+    What follows the first '/' after the scheme, up to a '?'. Without a '/', a URL with a query has an empty path, and
+    any other text is returned whole.
     """
-    s = F.replace(F.replace(_c(url), F.lit("http://"), F.lit("")), F.lit("https://"), F.lit(""))
-    slash = F.instr(s, "/")
-    cut = F.when(slash > 0, slash).otherwise(F.instr(s, "?") - 1)
-    tail = F.when(cut < 0, s).otherwise(F.right(s, F.length(s) - cut))
-    return F.split_part(tail, F.lit("?"), F.lit(1))
+    bare = F.regexp_replace(_c(url), "https?://", "")
+    return F.when(bare.contains("/"), F.regexp_extract(bare, "/([^?]*)", 1)).when(bare.contains("?"), "").otherwise(bare)
 
 
 def url_parameter(url: Column | str, name: str) -> Column:

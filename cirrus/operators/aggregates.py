@@ -20,17 +20,6 @@ def distinct_list(col: str, sep: str = ", ") -> Column:
     return F.array_join(F.array_sort(F.collect_set(col)), sep)
 
 
-def grouped_stats(df: DataFrame, by: Sequence[str], measures: dict[str, tuple[str, str]]) -> DataFrame:
-    """``{output: (function, column)}`` aggregates per group; function is avg, min, max, sum or count."""
-    fns = {"avg": exact_mean, "min": F.min, "max": F.max, "sum": F.sum, "count": F.count}
-    return df.groupBy(*by).agg(*[fns[fn](c).alias(out) for out, (fn, c) in measures.items()])
-
-
-def group_by_first(df: DataFrame, n: int, aggs: Sequence[Column]) -> DataFrame:
-    """Groups by the first ``n`` columns."""
-    return df.groupBy(*df.columns[:n]).agg(*aggs)
-
-
 def column_values(df: DataFrame, column: str, max_records: int | None = None, default: object = None,
                   where: str | None = None) -> DataFrame:
     """Distinct values with their row counts (``value``, ``n``, ``rank``), most frequent first.

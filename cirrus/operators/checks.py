@@ -23,11 +23,6 @@ def _pre(df: DataFrame, where: str | Column | None) -> DataFrame:
     return df.where(F.expr(where) if isinstance(where, str) else where)
 
 
-def not_null(df: DataFrame, col: str, where=None) -> DataFrame:
-    """Rows where ``col`` is NULL."""
-    return _pre(df, where).where(F.col(col).isNull())
-
-
 def null_columns(df: DataFrame, cols: Sequence[str], keep: Sequence[str], where=None) -> DataFrame:
     """One row per (row, column) for every listed column that is NULL in that row, in one scan.
 

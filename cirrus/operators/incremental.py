@@ -114,20 +114,6 @@ def upsert(spark: SparkSession, batch: DataFrame, target_path: str, keys: Sequen
     return len(touched)
 
 
-def append_new_per_series(spark: SparkSession, candidates: DataFrame, target_path: str, keys: Sequence[str],
-                          cursor: str, partition_col: str | None = None) -> None:
-    """Insert-only load: appends candidate rows whose cursor is above their series' stored maximum.
-
-    Stored rows are never changed; a series the target lacks appends all of its rows.
-    """
-    target = read_if_exists(spark, target_path)
-    new_rows = newer_than_cursor(candidates, keys, cursor, stored_cursor(target, keys, cursor))
-    writer = new_rows.write.mode("append")
-    if partition_col:
-        writer = writer.partitionBy(partition_col)
-    writer.parquet(target_path)
-
-
 def full_refresh(df: DataFrame, target_path: str, partition_col: str | None = None) -> None:
     """First or forced build of a table: replaces whatever the target holds (no cursor)."""
     writer = df.write.mode("overwrite")

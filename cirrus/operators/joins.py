@@ -30,11 +30,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return joined.drop(*renamed.values())
 
 
-def attach_parent(children: DataFrame, parents: DataFrame, on: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """Inner equi-join that gives each child row the named columns of its parent."""
-    return children.join(parents.select(*on, *cols), on=list(on), how="inner")
-
-
 def join_latest(left: DataFrame, right: DataFrame, left_on: Sequence[Column], right_on: Sequence[str],
                 order_by: str, cols: dict[str, str]) -> DataFrame:
     """Left join to the newest ``right`` row with the same key (not an as-of join).

@@ -1,10 +1,8 @@
-"""Reshaping operators: typed projections, defaults, column selection, NULL-ing empty text,
-wide-to-long and long-to-wide."""
+"""Reshaping operators: column selection, NULL-ing empty text, wide-to-long and long-to-wide."""
 
 from __future__ import annotations
 
 import re
-import unicodedata
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,16 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
 
-def typed_projection(df: DataFrame, mapping: dict[str, tuple[str, str]]) -> DataFrame:
-    """Selects ``{output: (input column, type)}`` with strict casts."""
-    return df.select(*[F.col(src).cast(t).alias(out) for out, (src, t) in mapping.items()])
-
-
-def fill_defaults(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
-    """Replaces NULL with a constant per column, keeping each column's type."""
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v).cast(df.schema[c].dataType)) for c, v in defaults.items()})
-
-
 def star(df: DataFrame, exclude: Sequence[str] = (), prefix: str = "", suffix: str = "",
          relation_alias: str | None = None) -> DataFrame:
     """All columns except ``exclude`` (matched case-insensitively), in table order, optionally
@@ -64,14 +52,14 @@ def unpivot(df: DataFrame, cast_to: str = "string", exclude: Sequence[str] = (),
     return typed.unpivot(ids, measures, field_name, value_name)
 
 
-def slugify(text: str) -> str:
-    """Column-name form of a value: accents stripped, lower case, non-word runs as '_', no
-    apostrophes, and a leading digit prefixed with '_'."""
-    s = unicodedata.normalize("NFKD", text).encode("ascii", "ignore").decode("ascii")
-    s = s.lower().replace("'", "")
-    s = re.sub(r"[ -]+", "_", s)
-    s = re.sub(r"[^a-z0-9_]+", "", s)
-    return f"_{s}" if re.match(r"^[0-9]", s) else s
+def column_name(value: str) -> str:
+    """A value as an unquoted column name: its words in lower case joined by '_'.
+
+    Only ASCII letters, digits and '_' stay, and a name never starts with a digit.
+    """
+    words = ("".join(c for c in word if c.isascii() and (c.isalnum() or c == "_")) for word in re.split("[ -]+", value.lower()))
+    name = "_".join(words)
+    return f"_{name}" if name[:1].isdigit() else name
 
 
 def pivot(df: DataFrame, by: Sequence[str], column: str, values: Sequence, agg: str = "sum", cmp: str = "=",
@@ -81,7 +69,7 @@ def pivot(df: DataFrame, by: Sequence[str], column: str, values: Sequence, agg:
 
     Column ``<prefix><value><suffix>`` holds ``agg(CASE WHEN column <cmp> value THEN then_value
     ELSE else_value END)``; rows that do not match feed ``else_value`` into the aggregate, which
-    matters for avg, min and count. Unquoted names are slugified. Values are passed in, never
+    matters for avg, min and count. Unquoted names follow :func:`column_name`. Values are passed in, never
     collected from the data, so the plan is fixed before it runs.
     """
     ops = {"=": lambda a, b: a == b, "!=": lambda a, b: a != b, "<>": lambda a, b: a != b, "<": lambda a, b: a < b,
@@ -97,16 +85,5 @@ def pivot(df: DataFrame, by: Sequence[str], column: str, values: Sequence, agg:
         else:
             expr = fn(expr)
         name = f"{prefix}{v}{suffix}"
-        aggs.append(expr.alias(name if quote_identifiers else slugify(name)))
+        aggs.append(expr.alias(name if quote_identifiers else column_name(name)))
     return df.groupBy(*by).agg(*aggs)
-
-
-def filter_rows(df: DataFrame, predicate: str | Column) -> DataFrame:
-    """Rows where the predicate is true (SQL text or a Column); NULL counts as false."""
-    return df.where(F.expr(predicate) if isinstance(predicate, str) else predicate)
-
-
-def ordered_output(df: DataFrame, by: Sequence[str], for_writing: bool = False) -> DataFrame:
-    """Rows sorted by ``by`` for presentation; for writing, sorted within each partition only,
-    which keeps files ordered without a global sort."""
-    return df.sortWithinPartitions(*by) if for_writing else df.orderBy(*by)

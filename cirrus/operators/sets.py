@@ -25,10 +25,14 @@ def _to_text(c: Column, source: DataType) -> Column:
     digit, never in exponent notation (12 gives '12.0', 1e7 gives '10000000.0')."""
     if not isinstance(source, (DoubleType, FloatType)):
         return c.cast("string")
-    plain = c.cast("string")
-    digits = F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), r"(\.[0-9]*?)0+$", "$1")
-    digits = F.regexp_replace(digits, r"\.$", ".0")
-    return F.when(plain.contains("E"), digits).otherwise(plain)
+    plain, form = c.cast("string"), r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+    digits = F.concat(F.regexp_extract(plain, form, 2), F.regexp_replace(F.regexp_extract(plain, form, 3), "^0$", ""))
+    power = F.regexp_extract(plain, form, 4).try_cast("int")
+    whole = F.rpad(F.substring(digits, F.lit(1), power + 1), power + 1, "0")
+    rest = F.substring(digits, power + 2, F.length(digits))
+    large = F.concat(whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(plain.rlike(form), F.concat(F.regexp_extract(plain, form, 1), F.when(power >= 0, large).otherwise(small))).otherwise(plain)
 
 
 def _conform(c: str, source: DataType, target: DataType) -> Column:

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cirrus.session import stage_table
+
 _PFX = "__nb_"
 
 
@@ -197,17 +199,16 @@ def pick_max(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], value_
 def global_row_number(df: DataFrame, order_by: Sequence[Column], name: str = "row_number") -> DataFrame:
     """Adds a 1-based position under a total order without moving all rows into one task.
 
-    The rows are range-partitioned by a distributed sort; each partition numbers its rows
-    locally, and the row counts of the partitions (one small row each) give every partition
-    its offset.
+    The distributed sort is written once as a table. Each sorted partition numbers its rows locally, and the row counts of
+    the partitions (one small row each) give every partition its offset. Both read the same stored partition numbers.
     """
-    sorted_df = df.orderBy(*order_by).withColumn("__part", F.spark_partition_id())
-    local = sorted_df.withColumn("__local", F.row_number().over(Window.partitionBy("__part").orderBy(*order_by)))
-    sizes = local.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"))
-    offsets = sizes.withColumn(
-        "__offset", F.coalesce(F.sum("__size").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    out = local.join(offsets.select("__part", "__offset"), "__part")
-    return out.withColumn(name, (F.col("__offset") + F.col("__local")).cast("int")).drop("__part", "__local", "__offset")
+    stored = stage_table(df.orderBy(*order_by).withColumn("__part", F.spark_partition_id()), "ranked")
+    local = stored.withColumn("__local", F.row_number().over(Window.partitionBy("__part").orderBy(*order_by)))
+    sizes = stored.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"))
+    offsets = sizes.select("__part", F.coalesce(
+        F.sum("__size").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__offset"))
+    return local.join(offsets, "__part").withColumn(name, (F.col("__offset") + F.col("__local")).cast("int")).drop(
+        "__part", "__local", "__offset")
 
 
 def latest_per_day(df: DataFrame, time_col: str, order_by: str, keys: Sequence[str], value_cols: Sequence[str]) -> DataFrame:

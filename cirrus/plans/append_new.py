@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from cirrus.functions.values import iso_date
 from cirrus.operators.joins import join_null_safe
 from cirrus.plans import marts, staging
-from cirrus.operators.partitioning import is_small_input
 from cirrus.session import stage_table
 
 _ORDER = ["forecast_date", "extracted_at", "position", "_raw_id"]
@@ -34,9 +33,7 @@ def replay_append_new_summary(raw: DataFrame, batch: str, scalar_as_array: bool
     ``batch`` names a column of ``raw`` whose order is the load order (for example the UTC load
     day). Returns rows with the daily summary's columns.
     """
-    days = staging.forecast_days(raw, scalar_as_array, carry=(batch,))
-    if not is_small_input(raw):
-        days = stage_table(days, "forecast_days")  # read by two branches below; parse once
+    days = stage_table(staging.forecast_days(raw, scalar_as_array, carry=(batch,)), "forecast_days")  # read by two branches below
     days = days.withColumn("date", iso_date("forecast_date"))
     order = F.struct(*[F.col(c) for c in _ORDER])
     tagged = days

@@ -33,6 +33,11 @@ def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.daily_forecast(scan_raw(spark, data_dir))
 
 
+def _unfilled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast rows for checks of columns that no gap fill changes."""
+    return staging.forecast_days(scan_raw(spark, data_dir))
+
+
 def not_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per observation and required column that is NULL in it."""
     return checks.null_columns(_observations(spark, data_dir), REQUIRED_OBSERVATION_COLUMNS,
@@ -71,7 +76,7 @@ def not_empty_string_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def expression_is_true_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily forecast rows whose minimum temperature or humidity exceeds the maximum."""
     return checks.expression_is_true(
-        _daily(spark, data_dir), "min_temp <= max_temp AND min_humidity <= max_humidity",
+        _unfilled(spark, data_dir).select(*staging.DAILY_COLUMNS), "min_temp <= max_temp AND min_humidity <= max_humidity",
     ).select("station_code", "extracted_at", "forecast_date", "max_temp", "min_temp", "max_humidity", "min_humidity")
 
 
@@ -110,7 +115,7 @@ def equal_rowcount_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fewer_rows_than_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station, the daily summary must have fewer rows than the forecast it summarises."""
-    daily = _daily(spark, data_dir)
+    daily = _unfilled(spark, data_dir)
     return checks.fewer_rows_than(marts.daily_summary(daily), daily, ["station_code"])
 
 
@@ -130,7 +135,7 @@ def cardinality_equality_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequential_values_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast days that do not follow the extract's previous forecast day by one day."""
-    daily = _daily(spark, data_dir).select("station_code", "extracted_at", iso_date("forecast_date").alias("forecast_date"))
+    daily = _unfilled(spark, data_dir).select("station_code", "extracted_at", iso_date("forecast_date").alias("forecast_date"))
     out = checks.sequential_values(daily, "forecast_date", 1, "day", ["station_code", "extracted_at"])
     return out.select("station_code", "extracted_at", "forecast_date", F.col("previous_forecast_date").alias("previous_date"))
 

@@ -84,7 +84,7 @@ def load_observation_history(spark: SparkSession, observations: DataFrame, targe
     if not commit:
         rows.write.parquet(new_work_path(spark, "history-stage"))
         return 0
-    rows.repartition(CURSOR_PARTITION).write.mode("append").partitionBy(CURSOR_PARTITION).parquet(target_path)
+    rows.hint("rebalance", CURSOR_PARTITION).write.mode("append").partitionBy(CURSOR_PARTITION).parquet(target_path)
     return -1
 
 

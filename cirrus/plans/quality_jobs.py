@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from cirrus.functions.values import DECIMAL_NUMERAL, iso_date
 from cirrus.operators.checks import quality_report
 from cirrus.plans import marts, staging
-from cirrus.plans.model_jobs import write_table
+from cirrus.plans.model_jobs import raw_observations, write_table
 from cirrus.session import new_work_path, stage_table
 from cirrus.sources.tables import scan_raw
 
@@ -160,8 +160,7 @@ def check_failures(model_name: str, df: DataFrame, checks: list[DeclaredCheck])
 
 def _models(spark: SparkSession, data_dir: str, history_path: str) -> dict[str, DataFrame]:
     raw = scan_raw(spark, data_dir)
-    obs = staging.current_observations(raw, lineage=True)
-    marts.load_observation_history(spark, obs, history_path)
+    marts.load_observation_history(spark, raw_observations(spark, data_dir), history_path, batch="load_day")
     # The forecast and its summary each feed several checks and models: computed once.
     daily = stage_table(staging.daily_forecast(raw), "daily_forecast")
     summary = stage_table(marts.daily_summary(daily), "daily_summary")
@@ -234,7 +233,7 @@ def build_weather_marts(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
             return staging.hourly_forecast(raw)
         if name == "observation_history":
             path = f"{out_dir}/observation_history"
-            marts.load_observation_history(spark, staging.current_observations(raw, lineage=True), path)
+            marts.load_observation_history(spark, raw_observations(spark, data_dir), path, batch="load_day")
             return marts.read_history(spark, path)
         if name == "daily_summary":
             return write_table(spark, marts.daily_summary(built["daily_forecast"]), name, f"{out_dir}/{name}")

@@ -17,9 +17,7 @@ _HERE = Path(__file__).parent
 DEPENDENCIES: dict[str, list[str]] = {
     "daily_summary": ["daily_forecast"],
     "daily_trends": ["daily_summary"],
-    "extreme_days": ["daily_summary"],
     "observation_history": ["current_observations_lineage"],
-    "daily_snapshot": ["daily_summary", "observation_history"],
     "not_null_check": ["current_observations"],
     "accepted_range_check": ["current_observations"],
     "not_empty_string_check": ["daily_forecast"],

@@ -11,8 +11,8 @@ from cirrus.functions.values import seconds_between, utc_date, utc_text
 from cirrus.operators.aggregates import column_profile, column_values
 from cirrus.operators.reshape import nullcheck_table, pivot, star, unpivot
 from cirrus.operators.windows import pick_max
-from cirrus.plans import staging
-from cirrus.plans.model_jobs import build_summary, history_of
+from cirrus.plans import marts, staging
+from cirrus.plans.model_jobs import history_of
 from cirrus.sources.tables import RAW_EXTRACTS, read_table, scan_raw
 
 # Sky categories of the sky-code lookup, one output column each.
@@ -132,7 +132,7 @@ def latest_observation_per_station_job(spark: SparkSession, data_dir: str) -> Da
 
 def top_hottest_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten station-days with the highest mean forecast maximum (a distributed top-k)."""
-    summary = build_summary(spark, data_dir).where(F.col("avg_max_temp").isNotNull())
+    summary = marts.daily_summary(staging.forecast_days(scan_raw(spark, data_dir))).where(F.col("avg_max_temp").isNotNull())
     top = summary.orderBy(F.col("avg_max_temp").desc(), "station_code", "date").limit(10)
     w = Window.orderBy(F.col("avg_max_temp").desc(), "station_code", "date")
     return top.select(F.row_number().over(w).alias("rank"), "station_code", "date", "avg_max_temp")

@@ -24,7 +24,6 @@ from cirrus.functions.values import (
     midnight_ntz,
     variant_text,
 )
-from cirrus.operators.partitioning import is_small_input, spread_small_input
 from cirrus.operators.windows import fill_gaps
 from cirrus.session import stage_table
 
@@ -91,9 +90,9 @@ def forecast_days(raw: DataFrame, scalar_as_array: bool = False, carry: tuple[st
     element's 0-based index; rows of malformed, NULL or non-array documents do not exist.
     ``carry`` names raw columns to keep on every row.
     """
-    docs = spread_small_input(raw.select(
+    docs = raw.select(
         station_code().alias("station_code"), F.col("_extracted_at").alias("extracted_at"), "_raw_id", *carry,
-        "proximos_dias"))
+        "proximos_dias")
     days = docs.select(
         "station_code", "extracted_at", "_raw_id", *carry,
         F.posexplode(F.try_variant_get(F.try_parse_json("proximos_dias"), "$", "array<variant>")).alias("position", "day"),
@@ -115,26 +114,17 @@ def forecast_days(raw: DataFrame, scalar_as_array: bool = False, carry: tuple[st
     )
 
 
-def daily_forecast(raw: DataFrame, scalar_as_array: bool = False, with_position: bool = False,
-                   stage: bool | None = None) -> DataFrame:
+def daily_forecast(raw: DataFrame, scalar_as_array: bool = False, with_position: bool = False) -> DataFrame:
     """Flattened daily forecast with gaps filled per station.
 
     Rows of a station are ordered by forecast date, extraction time and position. A missing
     rain probability or UV index takes the mean of the nearest known values before and after,
     or 0 when either is missing; a missing sky takes the nearest known sky before.
 
-    The fill reads the flattened rows twice (rows and per-date boundary values). With
-    ``stage`` they are parsed once and written to the shared folder first (see
-    ``cirrus.session.stage_table``), which runs a job when the model is built; otherwise each
-    branch parses the documents. By default large inputs are staged and inputs with fewer
-    partitions than cores, where a second parse costs less than a write, are not.
+    The fill reads the flattened rows twice, so building the model parses the documents once into a table in the
+    shared folder. Readers that need no filled column should use :func:`forecast_days`.
     """
-    days = forecast_days(raw, scalar_as_array)
-    if stage is None:
-        stage = not is_small_input(raw)
-    if stage:
-        days = stage_table(days, "forecast_days")
-    return fill_forecast_days(days, with_position)
+    return fill_forecast_days(stage_table(forecast_days(raw, scalar_as_array), "forecast_days"), with_position)
 
 
 def fill_forecast_days(days: DataFrame, with_position: bool = False) -> DataFrame:
@@ -170,8 +160,8 @@ def hourly_forecast(raw: DataFrame, block: str = "hoy", align: str = "position")
     """
     if align not in ("position", "clock"):
         raise ValueError("align must be 'position' or 'clock'")
-    doc = spread_small_input(raw.select(
-        station_code().alias("station_code"), F.col("_extracted_at").alias("extracted_at"), "pronostico"))
+    doc = raw.select(
+        station_code().alias("station_code"), F.col("_extracted_at").alias("extracted_at"), "pronostico")
     doc = doc.select(
         "station_code", "extracted_at",
         F.from_json("pronostico", _hourly_block_schema(block)).getField(block).alias("blk"),

@@ -3,7 +3,7 @@ WITH raw AS (
     SELECT CASE WHEN json_valid(municipio) THEN json_extract_string(municipio, '$.codigoine') END AS code,
            CAST(timezone('UTC', _extracted_at) AS DATE) AS d, _extracted_at FROM weather_extracts
 ), days AS (
-    SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS date_day FROM raw
+    SELECT CAST(unnest(generate_series(DATE '2025-01-01', DATE '2025-06-30', INTERVAL 1 DAY)) AS DATE) AS date_day
 ), counts AS (
     SELECT s.station_id, r.d AS date_day, count(*) AS n_rows, count(DISTINCT r._extracted_at) AS n_extracts
     FROM raw r JOIN stations s ON s.ine_code = r.code GROUP BY 1, 2

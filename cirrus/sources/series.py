@@ -34,9 +34,3 @@ def date_spine(spark: SparkSession, datepart: str, start: dt.date | dt.datetime,
     if isinstance(start, dt.date) and not isinstance(start, dt.datetime) and unit not in ("HOUR", "MINUTE", "SECOND"):
         out = out.select(F.to_date("v").alias("v"))
     return out.select(F.col("v").alias(f"date_{datepart.lower()}"))
-
-
-def date_spine_bounds(df: DataFrame, col: str) -> tuple[dt.date, dt.date]:
-    """First and last value of a date column (one aggregate; two scalars reach the driver)."""
-    row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
-    return row["lo"], row["hi"]

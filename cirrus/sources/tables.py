@@ -85,5 +85,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def scan_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed extracts (one row per extract, replays and re-synced copies included)."""
-    return read_table(spark, data_dir, "weather_extracts")
+    """The landed extracts (one row per extract, replays and re-synced copies included).
+
+    A Parquet file with one row group is read by one task. Where the feed lies in a few such files, the session setting
+    ``spark.cirrus.scanPartitions`` spreads the rows over that many tasks before their documents are parsed.
+    """
+    raw = read_table(spark, data_dir, "weather_extracts")
+    spread = spark.conf.get("spark.cirrus.scanPartitions", None)
+    return raw.repartition(int(spread)) if spread else raw

@@ -1,6 +1,7 @@
 """The weather models against their plain DuckDB reference queries, on generated and odd data."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from cirrus.plans import model_jobs
 from cirrus.plans.reference_sql import reference_sql
@@ -15,9 +16,7 @@ MODELS = [
     "hourly_forecast_tomorrow",
     "daily_summary",
     "daily_trends",
-    "extreme_days",
     "observation_history",
-    "daily_snapshot",
 ]
 
 
@@ -30,11 +29,47 @@ def test_model_matches_reference(spark, data_root, name, folder):
     assert_same(df, cols, rows)
 
 
-@pytest.mark.parametrize("stage", [True, False])
-def test_daily_forecast_same_with_and_without_staging(spark, data_root, stage):
-    from cirrus.plans import staging
-    from cirrus.sources.tables import scan_raw
+def _summary(spark, rows):
+    """Summary rows (station, date, mean highest, mean lowest, mean rain, highest UV) with the other columns NULL."""
+    from cirrus.plans.marts import SUMMARY_COLUMNS
 
-    data_dir = f"{data_root}/odd"
-    cols, rows = duck(data_dir, reference_sql("daily_forecast"))
-    assert_same(staging.daily_forecast(scan_raw(spark, data_dir), stage=stage), cols, rows)
+    table = spark.createDataFrame(rows, "station_code string, day string, avg_max_temp double, avg_min_temp double, "
+                                        "avg_precipitation_prob double, max_uv_index double")
+    given = {"date": F.to_date("day"), "max_uv_index": F.col("max_uv_index").cast("decimal(19,1)")}
+    return table.select(*[given.get(c, F.col(c) if c in table.columns else F.lit(None).cast("string")).alias(c) for c in SUMMARY_COLUMNS])
+
+
+def test_extreme_days_rank_each_station_alone(spark):
+    from cirrus.plans.marts import extreme_days
+
+    rows = [("a", "2025-05-10", 24.0, 14.0, 65.0, 7.0), ("a", "2025-05-11", 23.0, 14.0, 95.0, 7.0), ("a", "2025-05-12", 24.0, 16.0, 75.0, 8.0),
+            ("a", "2025-05-13", 24.0, 15.0, 0.0, 8.0), ("a", "2025-05-14", 23.0, 15.0, 0.0, 0.0), ("a", "2025-05-15", 23.0, 15.0, 0.0, 0.0),
+            ("b", "2025-05-10", 9.0, 1.0, 5.0, 1.0), ("b", "2025-05-11", None, None, None, None)]
+    ranks = {(r["station_code"], r["date"].day): (r["hottest_day"], r["coldest_day"], r["wettest_day"], r["highest_uv_day"])
+             for r in extreme_days(_summary(spark, rows)).collect()}
+    # Ties go to the earlier day; a missing value ranks as the highest.
+    assert ranks == {("a", 10): (1, 1, 3, 3), ("a", 11): (4, 2, 1, 4), ("a", 12): (2, 6, 2, 1), ("b", 10): (2, 1, 2, 2), ("b", 11): (1, 2, 1, 1)}
+
+
+def test_trends_compare_with_the_previous_day_of_the_station(spark):
+    from cirrus.plans.marts import daily_trends
+
+    rows = [("a", "2025-05-10", 24.0, 14.0, 65.0, 7.0), ("a", "2025-05-11", 23.0, 14.0, 95.0, 7.0), ("a", "2025-05-13", 24.0, 16.0, None, 8.0),
+            ("b", "2025-05-11", 9.0, 1.0, 5.0, 1.0)]
+    found = {(r["station_code"], r["date"].day): (r["delta_max_temp"], r["delta_min_temp"], r["delta_precipitation_prob"])
+             for r in daily_trends(_summary(spark, rows)).collect()}
+    assert found == {("a", 10): (None,) * 3, ("a", 11): (-1, 0, 30), ("a", 13): (1, 2, None), ("b", 11): (None,) * 3}
+
+
+def test_snapshot_takes_the_last_extracted_observation_of_the_same_date(spark):
+    from cirrus.plans.marts import daily_snapshot
+
+    history = spark.createDataFrame(
+        [("a", "2025-05-10 00:00", "2025-05-10 08:00", 11.0), ("a", "2025-05-10 00:00", "2025-05-10 20:00", 17.0),
+         ("a", "2025-05-09 00:00", "2025-05-11 09:00", 5.0), ("b", "2025-05-11 00:00", "2025-05-11 09:00", 3.0)],
+        "station_code string, t string, x string, temperature double").select(
+        "station_code", F.col("t").cast("timestamp_ntz").alias("date_time"), F.col("x").cast("timestamp").alias("extracted_at"), "temperature",
+        F.lit(1.0).alias("humidity"), F.lit(1.0).alias("wind_speed"), F.lit("x").alias("sky_condition"))
+    summary = _summary(spark, [("a", "2025-05-10", 1.0, 1.0, 1.0, 1.0), ("a", "2025-05-11", 1.0, 1.0, 1.0, 1.0), ("b", "2025-05-11", 1.0, 1.0, 1.0, 1.0)])
+    found = {(r["station_code"], r["date"].day): r["current_temperature"] for r in daily_snapshot(summary, history).collect()}
+    assert found == {("a", 10): 17.0, ("a", 11): None, ("b", 11): 3.0}

@@ -24,14 +24,10 @@ def test_no_python_evaluation_in_models(spark, raw):
 
 
 def test_hourly_flattening_does_not_shuffle_by_key(spark, raw):
-    # A single-file input smaller than the core count is spread round-robin before parsing;
-    # nothing is ever shuffled by key.
-    small = raw.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
     for df in (staging.hourly_forecast(raw), staging.hourly_forecast(raw, align="clock"),
                staging.hourly_forecast(raw, block="manana")):
         plan = _plan(df)
-        assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
-        assert ("RoundRobinPartitioning" in plan) == small
+        assert "Exchange" not in plan
 
 
 def test_series_windows_are_partitioned(spark, raw, data_root):

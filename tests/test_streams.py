@@ -119,3 +119,13 @@ def test_stream_marts_tolerate_batches_without_forecasts(spark, data_root, tmp_p
     stream = observations.read_landed_stream(spark, inbox)
     observations.stream_marts(spark, stream, targets, str(tmp_path / "ckpt")).awaitTermination()
     assert spark.read.parquet(targets["history"]).count() > 0
+
+
+def test_stream_jobs_read_tables_stored_as_folders(spark, data_root, tmp_path):
+    from cirrus.plans import stream_jobs
+
+    for name in ("weather_extracts", "fetch_log"):
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").repartition(4).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (stream_jobs.stream_dedup_extracts_job, stream_jobs.stream_fetch_status_windows_job, stream_jobs.stream_observations_job):
+        one, many = job(spark, f"{data_root}/sf0.001"), job(spark, str(tmp_path))
+        assert one.count() == many.count() > 0
