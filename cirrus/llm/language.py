@@ -131,8 +131,11 @@ def train_language_model(docs: DataFrame, usable: Column | None = None, id_col:
     """
     rows = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull() & (F.lit(True) if usable is None else usable)).select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    chosen = rows.select("id", "lang").withColumn("turn", turn).where(F.col("turn") <= rows_per_language).select("id", "lang").distinct()
+    chosen = rows.select("id", "lang", F.xxhash64("id").alias("hash"))
+    for parts in ([F.col("lang"), F.pmod("hash", F.lit(256))], [F.col("lang")]):  # first within shares, so that no task gets a whole language
+        turn = F.row_number().over(Window.partitionBy(*parts).orderBy("hash", "id"))
+        chosen = chosen.withColumn("turn", turn).where(F.col("turn") <= rows_per_language).drop("turn")
+    chosen = chosen.select("id", "lang").distinct()
 
     def count(batch: pa.RecordBatch) -> list:
         names, found, times = [], [], []
