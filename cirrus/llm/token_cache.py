@@ -42,7 +42,7 @@ class WordCache:
     memory stays bounded on any vocabulary.
     """
 
-    def __init__(self, encode_parts: Callable[[list[str]], list[list[int]]], special: dict[str, int], limit: int = 1_000_000) -> None:
+    def __init__(self, encode_parts: Callable[[list[str]], list[list[int]]], special: dict[str, int], limit: int = 700_000) -> None:
         self._encode, self._special, self._limit = encode_parts, special, limit
         self._known: dict[str, bytes] = {}
         self._marks = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
