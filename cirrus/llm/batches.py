@@ -7,12 +7,14 @@ from collections.abc import Callable, Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+ROWS = 500
+
 
 def map_batches(df: DataFrame, convert: Callable[[pa.RecordBatch], list], schema: str) -> DataFrame:
     """Applies ``convert`` to every record batch of ``df``; it returns one array or list per column of ``schema``.
 
-    Batches are bounded in rows and bytes by the session, so memory does not follow the size of
-    a partition. Lists may be longer or shorter than the batch.
+    The session bounds the bytes of a batch, and ``convert`` gets at most ``ROWS`` rows of it at a time, so memory does not
+    follow the size of a partition. Lists may be longer or shorter than the batch.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
@@ -20,8 +22,8 @@ def map_batches(df: DataFrame, convert: Callable[[pa.RecordBatch], list], schema
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = [c if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(convert(batch), arrow)]
+        for part in (b.slice(at, ROWS) for b in batches for at in range(0, b.num_rows, ROWS)):
+            columns = [c if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(convert(part), arrow)]
             yield pa.RecordBatch.from_arrays(columns, schema=arrow)
 
     return df.mapInArrow(run, schema)

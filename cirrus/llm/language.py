@@ -189,7 +189,7 @@ def keep_known_languages(docs: DataFrame, model: LanguageModel, text_col: str =
 
     def run(batches):
         for batch in batches:
-            found = [describe(t or "", model) for t in batch.column(place).to_pylist()]
+            found = [describe(t.as_py() or "", model) for t in batch.column(place)]
             yield batch.filter(pa.array([name != UNKNOWN and bits < 8 for name, _, bits in found], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
