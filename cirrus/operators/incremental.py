@@ -8,7 +8,8 @@
 * ``upsert`` replaces rows with matching keys and inserts the rest. The table is partitioned
   by a function of its key, so only touched partitions are rewritten, each with Spark's
   dynamic partition overwrite (staged, then moved into place when the job commits). A job
-  that stops before its commit leaves the table as it was; rerunning it gives the same table.
+  that stops before its commit leaves the table as it was; rerunning it gives the same table. Where a crash during
+  the commit must be harmless too, use :mod:`cirrus.operators.commits`.
 """
 
 from __future__ import annotations

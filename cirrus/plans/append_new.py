@@ -27,11 +27,11 @@ _ORDER = ["forecast_date", "extracted_at", "position", "_raw_id"]
 _FILLED = {"precipitation_probability": "mean", "uv_index": "mean", "sky_condition": "forward"}
 
 
-def replay_append_new_summary(raw: DataFrame, batch: str, scalar_as_array: bool = False) -> DataFrame:
+def replay_append_new_summary(raw: DataFrame, batch: str, scalar_as_array: bool = False, keep_batch: bool = False) -> DataFrame:
     """The insert-only summary target after applying every load batch of ``raw`` in order.
 
     ``batch`` names a column of ``raw`` whose order is the load order (for example the UTC load
-    day). Returns rows with the daily summary's columns.
+    day). Returns rows with the daily summary's columns, and with ``keep_batch`` the batch that inserted each.
     """
     days = stage_table(staging.forecast_days(raw, scalar_as_array, carry=(batch,)), "forecast_days")  # read by two branches below
     days = days.withColumn("date", iso_date("forecast_date"))
@@ -64,4 +64,5 @@ def replay_append_new_summary(raw: DataFrame, batch: str, scalar_as_array: bool
                                                  F.lit(0).cast("decimal(19,1)")))
         else:
             rows = rows.withColumn(c, F.coalesce(F.col(c), prev))
-    return marts.daily_summary(rows.select(*staging.DAILY_COLUMNS))
+    kept = [batch] if keep_batch else []
+    return marts.daily_summary(rows.select(*staging.DAILY_COLUMNS, *kept), carry=kept)

@@ -10,24 +10,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cirrus.functions.values import iso_date, utc_date
-from cirrus.operators.incremental import newer_than_cursor, read_if_exists, stored_cursor, upsert
-from cirrus.session import new_work_path
 from cirrus.operators.aggregates import distinct_list, exact_mean
+from cirrus.operators.commits import read_loads, write_load
+from cirrus.operators.incremental import newer_than_cursor, stored_cursor
 from cirrus.operators.joins import join_latest
 from cirrus.operators.windows import lag_delta, pick_max, top_by_any
 
 HISTORY_KEY = ["station_code", "date_time", "extracted_at"]
 HISTORY_COLUMNS = ["station_code", "date_time", "extracted_at", "temperature", "humidity", "wind_speed", "sky_condition"]
 HISTORY_VERSION = ["_generation_id", "_loaded_at", "_raw_id"]
-# The cursor-loaded history only ever appends, so it is partitioned by extraction month (few
-# folders, whole months read by the cursor); the stream-fed history merges late rows into
-# stored partitions, so it is partitioned by extraction day to keep each rewrite small.
-CURSOR_PARTITION = "extracted_month"
-STREAM_PARTITION = "extracted_day"
+HISTORY_MONTH = "extracted_month"  # partition of the stored history
+HISTORY_SCHEMA = (
+    "station_code string, date_time timestamp_ntz, extracted_at timestamp, temperature decimal(4,1), humidity decimal(4,1), "
+    "wind_speed decimal(4,1), sky_condition string, _generation_id long, _loaded_at timestamp, _raw_id string, extracted_month date")
 
 SUMMARY_COLUMNS = [
     "station_code", "date", "last_updated", "avg_max_temp", "avg_min_temp", "highest_temp", "lowest_temp",
@@ -49,43 +50,32 @@ EXTREME_COLUMNS = [
 
 # ---------------------------------------------------------------- observation history
 
-def history_rows(observations: DataFrame, partition: str = STREAM_PARTITION) -> DataFrame:
+def history_rows(observations: DataFrame) -> DataFrame:
     """Typed observations (with lineage) shaped as history rows, one per key.
 
     Rows sharing a key resolve to the copy with the highest generation, then latest load, then
-    greatest raw id. ``partition`` names the partition column to add: the UTC extraction day or
-    month.
+    greatest raw id. The UTC extraction month is added as the partition column.
     """
     rest = [c for c in HISTORY_COLUMNS if c not in HISTORY_KEY] + HISTORY_VERSION
     best = pick_max(observations, HISTORY_KEY, HISTORY_VERSION, rest)
-    day = utc_date("extracted_at")
-    return best.withColumn(partition, F.trunc(day, "month") if partition == CURSOR_PARTITION else day)
+    return best.withColumn(HISTORY_MONTH, F.trunc(utc_date("extracted_at"), "month"))
 
 
 def load_observation_history(spark: SparkSession, observations: DataFrame, target_path: str,
-                             batch: str | None = None, commit: bool = True) -> int:
+                             batch: str | None = None, commit: bool = True) -> None:
     """Applies load batches to the history table at ``target_path``.
 
     Per station, only observations extracted strictly after the newest one the table holds
-    are admitted (late rows are dropped); admitted rows upsert on (station_code, date_time,
-    extracted_at). ``batch`` names a column ordering several load batches, applied in one job
+    are admitted (late rows are dropped). ``batch`` names a column ordering several load batches, applied in one job
     with the same result as one job per batch. An absent or empty table loads everything.
 
     An admitted row is newer than every stored row of its station, so its key can never be
-    stored yet: the upsert only ever inserts, and is written as an append of new files to the
-    touched months, committed by the job as a whole. Rerunning a committed load admits
-    nothing, so it is a no-op. With ``commit=False`` the rows are staged aside, as when a job
-    stops before its commit. Returns the number of months written to.
+    stored yet and loads only ever add rows. They become visible together: after a stop at any point the load can simply be
+    run again, and rerunning a committed load admits nothing. ``commit=False`` stops just before the commit.
     """
-    target = read_if_exists(spark, target_path)
-    cursor = stored_cursor(target, ["station_code"], "extracted_at")
+    cursor = stored_cursor(read_loads(spark, target_path, HISTORY_SCHEMA), ["station_code"], "extracted_at")
     admitted = newer_than_cursor(observations, ["station_code"], "extracted_at", cursor, batch)
-    rows = history_rows(admitted, CURSOR_PARTITION)
-    if not commit:
-        rows.write.parquet(new_work_path(spark, "history-stage"))
-        return 0
-    rows.hint("rebalance", CURSOR_PARTITION).write.mode("append").partitionBy(CURSOR_PARTITION).parquet(target_path)
-    return -1
+    write_load(history_rows(admitted), target_path, partition_by=[HISTORY_MONTH], commit=commit)
 
 
 def replayed_history(observations: DataFrame, batch: str) -> DataFrame:
@@ -93,29 +83,34 @@ def replayed_history(observations: DataFrame, batch: str) -> DataFrame:
     as a DataFrame (the same rows ``load_observation_history`` writes), for readers that only
     need the result."""
     admitted = newer_than_cursor(observations, ["station_code"], "extracted_at", None, batch)
-    return history_rows(admitted, CURSOR_PARTITION).select(*HISTORY_COLUMNS)
+    return history_rows(admitted).select(*HISTORY_COLUMNS)
 
 
-def upsert_observations(spark: SparkSession, observations: DataFrame, target_path: str) -> int:
-    """Upserts typed observations (with lineage) into the history with no cursor: late rows are
-    accepted, and per key the copy with the highest generation, latest load and greatest raw
-    id wins across batches, so any batching, order or replay gives the same table."""
-    return upsert(spark, history_rows(observations, STREAM_PARTITION), target_path, HISTORY_KEY, STREAM_PARTITION,
-                  version_cols=HISTORY_VERSION)
+def read_history(spark: SparkSession, target_path: str) -> DataFrame:
+    """The public columns of a history filled by :func:`load_observation_history`."""
+    return read_loads(spark, target_path, HISTORY_SCHEMA).select(*HISTORY_COLUMNS)
 
 
-def read_history(spark: SparkSession, target_path: str) -> DataFrame:
-    """The history table's public columns."""
-    return spark.read.parquet(target_path).select(*HISTORY_COLUMNS)
+def add_observations(observations: DataFrame, target_path: str) -> None:
+    """Adds typed observations (with lineage) to a history with no cursor; late and repeated rows are accepted."""
+    write_load(history_rows(observations), target_path, partition_by=[HISTORY_MONTH])
+
+
+def read_merged_history(spark: SparkSession, target_path: str) -> DataFrame:
+    """The public columns of a history filled by :func:`add_observations`, one row per key.
+
+    The copy with the highest generation, latest load and greatest raw id wins, so any batching, order or replay gives the same rows.
+    """
+    return history_rows(read_loads(spark, target_path, HISTORY_SCHEMA)).select(*HISTORY_COLUMNS)
 
 
 # ---------------------------------------------------------------- daily marts
 
-def daily_summary(daily: DataFrame) -> DataFrame:
+def daily_summary(daily: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Per station and forecast date, statistics over every forecast row of that date.
 
     Rows whose forecast date is not a valid date are dropped. Aggregates ignore NULLs;
-    repeated rows count each time.
+    repeated rows count each time. Columns named in ``carry`` keep their smallest value.
     """
     d = daily.withColumn("date", iso_date("forecast_date")).where(F.col("date").isNotNull())
     return d.groupBy("station_code", "date").agg(
@@ -128,7 +123,8 @@ def daily_summary(daily: DataFrame) -> DataFrame:
         F.max("precipitation_probability").alias("max_precipitation_prob"),
         F.max("uv_index").alias("max_uv_index"),
         distinct_list("sky_condition").alias("weather_conditions"),
-    ).select(*SUMMARY_COLUMNS)
+        *[F.min(c).alias(c) for c in carry],
+    ).select(*SUMMARY_COLUMNS, *carry)
 
 
 def daily_snapshot(summary: DataFrame, history: DataFrame) -> DataFrame:
@@ -147,13 +143,16 @@ def daily_snapshot(summary: DataFrame, history: DataFrame) -> DataFrame:
     return joined.select(*SNAPSHOT_COLUMNS)
 
 
-def daily_trends(summary: DataFrame) -> DataFrame:
-    """Each summary day with the previous stored day's four metrics and the change from them."""
+def daily_trends(summary: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Each summary day with the previous stored day's four metrics and the change from them.
+
+    The previous day must agree in the columns named in ``within``.
+    """
     out = lag_delta(
         summary,
         {"avg_max_temp": "delta_max_temp", "avg_min_temp": "delta_min_temp",
          "avg_precipitation_prob": "delta_precipitation_prob", "max_uv_index": "delta_uv_index"},
-        keys=["station_code"], order_by=["date"],
+        keys=["station_code", *within], order_by=["date"],
     )
     return out.select(*TREND_COLUMNS)
 
@@ -171,8 +170,3 @@ def extreme_days(summary: DataFrame) -> DataFrame:
     }
     return top_by_any(summary, orderings, keys=["station_code"]).select(*EXTREME_COLUMNS)
 
-
-__all__ = [
-    "HISTORY_COLUMNS", "daily_summary", "daily_snapshot", "daily_trends", "extreme_days",
-    "load_observation_history", "read_history", "history_rows",
-]

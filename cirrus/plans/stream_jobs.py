@@ -27,7 +27,7 @@ def stream_observations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     target, checkpoint = new_work_path(spark, "stream_history"), new_work_path(spark, "stream_history-ckpt")
     stream = observations.read_landed_stream(spark, _stream_path(data_dir, "weather_extracts"))
     observations.stream_observations(spark, stream, target, checkpoint).awaitTermination()
-    return marts.read_history(spark, target)
+    return marts.read_merged_history(spark, target)
 
 
 def stream_marts_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Both read the landed raw table as a file stream with its declared schema and process each
 micro-batch with ``foreachBatch``. The checkpoint records consumed files; the target tables are
-the only other state. Every batch write is idempotent (keyed upserts, or replacement of the
+the only other state. Every batch write is idempotent (keyed rows that are merged on reading, or replacement of the
 touched stations' rows), so a batch replayed after a failure changes nothing.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cirrus.operators.incremental import read_if_exists
 from cirrus.plans import marts, staging
+from cirrus.session import new_work_path, stage_table
 from cirrus.sources.tables import RAW_EXTRACTS
 
 STATION_BUCKETS = 64
@@ -47,7 +48,7 @@ def stream_observations(spark: SparkSession, stream: DataFrame, target: str, che
     Late rows are accepted (no cursor, no watermark); per key the most recent copy wins.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        marts.upsert_observations(spark, staging.current_observations(batch, lineage=True), target)
+        marts.add_observations(staging.current_observations(batch, lineage=True), target)
 
     return _run(stream, apply, checkpoint, available_now)
 
@@ -62,8 +63,6 @@ def replace_stations(spark: SparkSession, rows: DataFrame, touched: DataFrame, t
     Only the buckets holding touched stations are rewritten (dynamic partition overwrite, staged
     first because the table cannot be overwritten while it is read).
     """
-    from cirrus.session import new_work_path
-
     rows = _with_bucket(rows)
     existing = read_if_exists(spark, target)
     if existing is None:
@@ -94,15 +93,15 @@ def stream_marts(spark: SparkSession, stream: DataFrame, targets: dict[str, str]
         days = _with_bucket(staging.forecast_days(batch))
         (days.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET, "batch_id").parquet(targets["landed"]))
-        marts.upsert_observations(spark, staging.current_observations(batch, lineage=True), targets["history"])
+        marts.add_observations(staging.current_observations(batch, lineage=True), targets["history"])
         touched = _with_bucket(batch.select(staging.station_code().alias("station_code"))).distinct()
         landed = read_if_exists(spark, targets["landed"])
         if landed is None:  # no forecast row has landed yet: there is nothing to summarise
             return
         landed = landed.join(touched.select(BUCKET).distinct(), BUCKET, "left_semi")
         landed = landed.join(touched.select("station_code"), landed["station_code"].eqNullSafe(touched["station_code"]), "left_semi")
-        summary = marts.daily_summary(staging.fill_forecast_days(landed.drop(BUCKET, "batch_id")))
-        history = marts.read_history(spark, targets["history"]).join(
+        summary = stage_table(marts.daily_summary(staging.fill_forecast_days(landed.drop(BUCKET, "batch_id"))), "summary")  # read four times
+        history = marts.read_merged_history(spark, targets["history"]).join(
             touched.select("station_code"), "station_code", "left_semi")
         replace_stations(spark, summary, touched, targets["daily_summary"])
         replace_stations(spark, marts.daily_snapshot(summary, history), touched, targets["daily_snapshot"])

@@ -6,8 +6,9 @@ import os
 import duckdb
 import pytest
 
-from cirrus.plans import model_jobs
+from cirrus.plans import mart_loads, marts, model_jobs, staging
 from cirrus.plans.reference_sql import reference_sql
+from cirrus.sources.tables import scan_raw
 from tests.support import bag
 
 
@@ -95,3 +96,96 @@ def test_unwritten_history_equals_written_history(spark, data_root):
     data_dir = f"{data_root}/odd"
     written = model_jobs.observation_history_job(spark, data_dir).collect()
     assert bag(model_jobs.history_of(spark, data_dir).collect()) == bag(written)
+
+
+def test_an_interrupted_load_stays_invisible_and_can_be_repeated(spark, data_root, tmp_path):
+    from cirrus.operators.commits import read_loads, write_load
+
+    path, rows = str(tmp_path / "t"), spark.range(5)
+    assert read_loads(spark, path, rows.schema) is None
+    write_load(rows, path, "a")
+    write_load(rows, path, "b", commit=False)
+    assert read_loads(spark, path, rows.schema).count() == 5
+    before = read_loads(spark, path, rows.schema)
+    write_load(rows.where("id < 2"), path, "b")
+    write_load(rows.where("id < 3"), path, "a")
+    assert sorted(r.id for r in read_loads(spark, path, rows.schema).collect()) == [0, 0, 1, 1, 2]
+    assert before.count() == 5  # a reader keeps the version it opened
+    write_load(rows.where("false"), path, "a")
+    assert read_loads(spark, path, rows.schema).count() == 2
+
+
+def test_restated_marts_equal_full_rebuild_and_repeat_changes_nothing(spark, data_root, tmp_path):
+    raw, store = scan_raw(spark, f"{data_root}/odd"), str(tmp_path / "store")
+    early = marts.utc_date("_loaded_at") < "2025-03-10"
+    mart_loads.restate_marts(spark, raw.where(early), store, "early")
+    changes = {r.mart: r for r in mart_loads.restate_marts(spark, raw.where(~early), store, "late").collect()}
+    summary = marts.daily_summary(staging.daily_forecast(raw))
+    want = {"daily_summary": summary, "daily_snapshot": marts.daily_snapshot(summary, model_jobs.history_of(spark, f"{data_root}/odd")),
+            "daily_trends": marts.daily_trends(summary), "extreme_days": marts.extreme_days(summary)}
+    for name, mart in want.items():
+        stored = mart_loads.read_loads(spark, f"{store}/{name}", mart.schema)
+        assert bag(stored.collect()) == bag(mart.collect()), name
+        assert changes[name].stored == mart.count() and changes[name].inserted > 0
+    again = mart_loads.restate_marts(spark, raw.where(~early), store, "late").collect()
+    assert [(r.inserted, r.changed, r.removed) for r in again] == [(0, 0, 0)] * 4
+
+
+def replay_append_marts(data_dir):
+    """Applies one load day at a time to four tables, each adding only dates after its own newest one."""
+    con = _duck(data_dir)
+    con.execute("CREATE VIEW weather_extracts AS SELECT * FROM raw_all")
+    cur = con.execute(f"SELECT *, CAST(timezone('UTC', _loaded_at) AS DATE) AS load_day FROM ({reference_sql('current_observations_lineage')})")
+    cols = [d[0] for d in cur.description]
+    observed = [dict(zip(cols, r)) for r in cur.fetchall()]
+    measures = ["avg_max_temp", "avg_min_temp", "avg_precipitation_prob", "max_uv_index"]
+    summary, history, trends, snapshot, extremes = {}, {}, {}, {}, {}
+    for day in sorted({r["load_day"] for r in observed}):
+        newest = {}
+        for st, _, at in history:
+            newest[st] = max(newest.get(st, at), at)
+        today = [r for r in observed if r["load_day"] == day and (r["station_code"] not in newest or r["extracted_at"] > newest[r["station_code"]])]
+        for r in sorted(today, key=lambda r: (r["_generation_id"], r["_loaded_at"], r["_raw_id"])):
+            history[r["station_code"], r["date_time"], r["extracted_at"]] = r
+        con.execute(f"CREATE OR REPLACE VIEW weather_extracts AS SELECT * FROM raw_all WHERE CAST(timezone('UTC', _loaded_at) AS DATE) <= DATE '{day}'")
+        cur = con.execute(reference_sql("daily_summary"))
+        names = [d[0] for d in cur.description]
+        whole = {(r[0], r[1]): dict(zip(names, r)) for r in cur.fetchall()}
+
+        def later(table, keys):
+            last = {}
+            for st, date in table:
+                last[st] = max(last.get(st, date), date)
+            return sorted((k for k in keys if k[0] not in last or k[1] > last[k[0]]), key=lambda k: (k[0] or "", k[1]))
+
+        summary |= {k: whole[k] for k in later(summary, whole)}
+        for k in later(snapshot, summary):
+            same = [r for (st, at, _), r in history.items() if st == k[0] and at is not None and at.date() == k[1]]
+            best = max(same, key=lambda r: r["extracted_at"], default={})
+            snapshot[k] = (best.get("temperature"), best.get("extracted_at"))
+        previous = None
+        for k in later(trends, summary):
+            base = summary[previous] if previous and previous[0] == k[0] else dict.fromkeys(measures)
+            trends[k] = tuple(None if base[m] is None or summary[k][m] is None else summary[k][m] - base[m] for m in measures)
+            previous = k
+        ranks = {}
+        for st in {k[0] for k in summary}:
+            mine = [k for k in summary if k[0] == st]
+            for i, m in enumerate(measures):
+                def place(k, m=m, sign=1 if m == "avg_min_temp" else -1):
+                    return (sign * float("inf") if summary[k][m] is None else sign * float(summary[k][m]), k[1])
+                for n, k in enumerate(sorted(mine, key=place), 1):
+                    ranks.setdefault(k, [0] * 4)[i] = n
+        extremes |= {k: tuple(ranks[k]) for k in later(extremes, [k for k in ranks if 1 in ranks[k]])}
+    shown = ["last_updated", *measures, "weather_conditions"]
+    return [(*k, *[row[c] for c in shown], *snapshot[k], *trends[k], *extremes.get(k, [None] * 4)) for k, row in summary.items()]
+
+
+def _rounded(rows):
+    return bag([tuple(round(v, 6) + 0.0 if isinstance(v, float) else v for v in r) for r in rows])
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_appended_marts_equal_day_by_day_replay(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    assert _rounded(mart_loads.marts_append_new_job(spark, data_dir).collect()) == _rounded(replay_append_marts(data_dir))

@@ -39,7 +39,7 @@ def test_stream_observations_restart_equals_batch(spark, landed_parts, tmp_path)
         _arrive(chunk, inbox)
         stream = observations.read_landed_stream(spark, inbox, max_files_per_trigger=1)
         observations.stream_observations(spark, stream, target, ckpt).awaitTermination()
-    got = marts.read_history(spark, target)
+    got = marts.read_merged_history(spark, target)
     obs = staging.current_observations(read_table(spark, data_dir, "weather_extracts"), lineage=True)
     want = marts.history_rows(obs).select(*marts.HISTORY_COLUMNS)
     assert bag(got.collect()) == bag(want.collect())
@@ -84,7 +84,7 @@ def test_stream_marts_equal_full_rebuild(spark, landed_parts, tmp_path):
         observations.stream_marts(spark, stream, targets, str(tmp_path / "ckpt")).awaitTermination()
     raw = read_table(spark, data_dir, "weather_extracts")
     summary = marts.daily_summary(staging.daily_forecast(raw))
-    history = marts.read_history(spark, targets["history"])
+    history = marts.read_merged_history(spark, targets["history"])
     expected = {
         "daily_summary": summary,
         "daily_snapshot": marts.daily_snapshot(summary, history),
@@ -118,7 +118,7 @@ def test_stream_marts_tolerate_batches_without_forecasts(spark, data_root, tmp_p
     raw.limit(3).withColumn("proximos_dias", F.lit(None).cast("string")).write.parquet(inbox)
     stream = observations.read_landed_stream(spark, inbox)
     observations.stream_marts(spark, stream, targets, str(tmp_path / "ckpt")).awaitTermination()
-    assert spark.read.parquet(targets["history"]).count() > 0
+    assert marts.read_merged_history(spark, targets["history"]).count() > 0
 
 
 def test_stream_jobs_read_tables_stored_as_folders(spark, data_root, tmp_path):
