@@ -23,11 +23,11 @@ WITH days AS (
              THEN TRY_CAST(round(TRY_CAST(trim(json_extract_string(day, '$.humedad_relativa.minima')) AS DECIMAL(38,10)), 1) AS DECIMAL(4,1)) END AS min_humidity,
         CASE WHEN json_type(day, '$.prob_precipitacion') = 'ARRAY'
               AND regexp_full_match(trim(json_extract_string(day, '$.prob_precipitacion[0]')), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
-             THEN TRY_CAST(round(TRY_CAST(trim(json_extract_string(day, '$.prob_precipitacion[0]')) AS DECIMAL(38,10)), 0) AS DECIMAL(18,0)) END AS p,
+             THEN TRY_CAST(round(TRY_CAST(trim(json_extract_string(day, '$.prob_precipitacion[0]')) AS DECIMAL(38,10)), 1) AS DECIMAL(19,1)) END AS p,
         CASE WHEN json_type(day, '$.estado_cielo_descripcion') = 'ARRAY'
              THEN json_extract_string(day, '$.estado_cielo_descripcion[0]') END AS sky,
         CASE WHEN regexp_full_match(trim(json_extract_string(day, '$.uv_max')), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
-             THEN TRY_CAST(round(TRY_CAST(trim(json_extract_string(day, '$.uv_max')) AS DECIMAL(38,10)), 0) AS DECIMAL(18,0)) END AS uv
+             THEN TRY_CAST(round(TRY_CAST(trim(json_extract_string(day, '$.uv_max')) AS DECIMAL(38,10)), 1) AS DECIMAL(19,1)) END AS uv
     FROM days
 ), neighbours AS (
     SELECT *,

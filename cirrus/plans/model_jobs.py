@@ -25,9 +25,12 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def write_table(spark: SparkSession, df: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Writes a model as a Parquet table (a fresh folder unless ``path`` is given) and reads it back."""
+    """Writes a daily mart as a Parquet table (a fresh folder unless ``path`` is given) and reads it back.
+
+    Files are sorted by station and date, so a lookup skips most of each file.
+    """
     path = path or new_work_path(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    df.sortWithinPartitions("station_code", "date").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

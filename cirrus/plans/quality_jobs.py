@@ -54,22 +54,19 @@ def validation_reason(raw: DataFrame) -> F.Column:
 def validate_extracts(spark: SparkSession, raw: DataFrame, target_dir: str) -> DataFrame:
     """Tags every raw row and writes ``clean`` (valid rows) and ``quarantine`` (rows with reason).
 
-    Both parts come from one pass over the raw table, written as two partitions of one
-    tagged table. Returns per-row verdicts: _raw_id, station_code, _extracted_at, valid, reason.
+    Both parts come from one pass over the raw table, written as two partitions of the table ``extracts`` below
+    ``target_dir``; the table ``reason_counts`` beside it reports the rows per reason (NULL for clean rows).
+    Returns per-row verdicts: _raw_id, station_code, _extracted_at, valid, reason.
     """
     tagged = raw.withColumn("reason", validation_reason(raw)).withColumn(
         "status", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
-    tagged.write.mode("overwrite").partitionBy("status").parquet(target_dir)
-    stored = spark.read.parquet(target_dir)
+    tagged.write.mode("overwrite").partitionBy("status").parquet(f"{target_dir}/extracts")
+    stored = spark.read.schema(tagged.schema).parquet(f"{target_dir}/extracts")
+    stored.groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows")).coalesce(1).write.mode("overwrite").parquet(f"{target_dir}/reason_counts")
     return stored.select("_raw_id", staging.station_code().alias("station_code"), "_extracted_at",
                          F.col("reason").isNull().alias("valid"), "reason")
 
 
-def validation_counts(spark: SparkSession, target_dir: str) -> DataFrame:
-    """Rows per reason in a validated table (NULL reason = clean rows)."""
-    return spark.read.parquet(target_dir).groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
-
-
 def validate_extracts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validates the landed extracts into clean and quarantine tables and returns the verdicts."""
     return validate_extracts(spark, scan_raw(spark, data_dir), new_work_path(spark, "validated_extracts"))

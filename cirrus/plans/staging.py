@@ -108,9 +108,9 @@ def forecast_days(raw: DataFrame, scalar_as_array: bool = False, carry: tuple[st
         leaf_decimal(variant_text("day", "$.temperatura.minima")).alias("min_temp"),
         leaf_decimal(variant_text("day", "$.humedad_relativa.maxima")).alias("max_humidity"),
         leaf_decimal(variant_text("day", "$.humedad_relativa.minima")).alias("min_humidity"),
-        leaf_decimal(rain_text, 18, 0).alias("precipitation_probability"),
+        leaf_decimal(rain_text, 19, 1).alias("precipitation_probability"),
         sky_text.alias("sky_condition"),
-        leaf_decimal(variant_text("day", "$.uv_max"), 18, 0).alias("uv_index"),
+        leaf_decimal(variant_text("day", "$.uv_max"), 19, 1).alias("uv_index"),
     )
 
 

@@ -1,7 +1,7 @@
 """Approximate, graph and report jobs against brute-force computations."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -80,19 +80,34 @@ def test_station_clusters_match_all_pairs_union_find(spark, data_root, folder):
     assert got == want
 
 
-def test_model_checks_report_counts(spark, data_root):
-    data_dir = f"{data_root}/odd"
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_model_checks_report_counts(spark, data_root, folder):
+    """Every count equals that over the models' reference queries, rows that landed late included."""
+    data_dir = f"{data_root}/{folder}"
     report = {r.check: r for r in quality_jobs.model_checks_report_job(spark, data_dir).collect()}
-    assert len(report) == 43
-    _, rows = duck(data_dir, f"SELECT count(*) FILTER (WHERE temperature IS NULL), count(*) FILTER (WHERE sky_condition IS NULL) "
-                             f"FROM ({reference_sql('current_observations')})")
-    assert report["not_null_current_observations_temperature"].failures == rows[0][0]
-    assert report["not_null_current_observations_sky_condition"].failures == rows[0][1]
-    assert report["unique_daily_summary_date"].failures == 0
-    assert report["unique_combination_observation_history"].failures == 0
+    declared = quality_jobs.declared_checks()
+    assert len(report) == 43 and set(report) == {c.name for c in declared}
+    want = {"not_null_extreme_days_highest_uv_day": 0}  # ranks are never missing
+    for model in {c.model for c in declared} - {"extreme_days"}:
+        mine = [c for c in declared if c.model == model and c.test == "not_null"]
+        counts = ", ".join(f"count(*) FILTER (WHERE {c.column} IS NULL)" for c in mine)
+        want |= dict(zip([c.name for c in mine], duck(data_dir, f"SELECT {counts} FROM ({reference_sql(model)})")[1][0]))
+    for check in (c for c in declared if c.key):
+        keys = ", ".join(check.key)
+        query = f"SELECT count(*) FROM (SELECT 1 FROM ({reference_sql(check.model)}) GROUP BY {keys} HAVING count(*) > 1)"
+        want[check.name] = duck(data_dir, query)[1][0][0]
+    assert {name: r.failures for name, r in report.items()} == want
     assert all(r.status == ("pass" if r.failures == 0 else "fail") for r in report.values())
 
 
+def test_validation_splits_the_table_and_counts_reasons(spark, data_root, tmp_path):
+    raw = scan_raw(spark, f"{data_root}/odd")
+    verdicts = Counter(r.reason for r in quality_jobs.validate_extracts(spark, raw, str(tmp_path)).collect())
+    assert {r.reason: r.n_rows for r in spark.read.parquet(f"{tmp_path}/reason_counts").collect()} == verdicts
+    parts = {r.status: r["count"] for r in spark.read.parquet(f"{tmp_path}/extracts").groupBy("status").count().collect()}
+    assert parts == {"clean": verdicts[None], "quarantine": verdicts.total() - verdicts[None]}
+
+
 def test_build_skips_downstream_of_failed_checks(spark, data_root, tmp_path):
     data_dir = f"{data_root}/odd"
     out = str(tmp_path / "marts")
