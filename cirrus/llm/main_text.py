@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,7 +29,7 @@ UNWANTED = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|commen
                       r"pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 
 
-@dataclass
+@dataclass(eq=False)
 class Element:
     name: str
     parent: Element | None = None
@@ -92,11 +93,12 @@ def _walk(root: Element):
             stack += [(c, None) if isinstance(c, Element) else (node, c) for c in reversed(node.children) if isinstance(c, str) or not c.dropped]
 
 
-def _best(root: Element) -> list[Element]:
-    """The container with the highest score and the siblings that belong to it.
+def _best(root: Element) -> Element:
+    """The element that holds the whole article.
 
     A paragraph gives one point, one per comma and one per hundred letters (three at most) to its parent and half to the
-    grandparent. A container's points are discounted by the share of its letters inside links.
+    grandparent. A container's points are discounted by the share of its letters inside links. The article or main element around the
+    best container counts as a whole, or the whole page where there is none. Beside the text, lines and blocks that are mostly links go.
     """
     links = 0
     containers = []
@@ -133,15 +135,25 @@ def _best(root: Element) -> list[Element]:
     best = max(containers, key=value, default=root)
     while best.parent is not None and (best.name not in BLOCKS or best.name in ("p", "ul", "ol", "li") or best.name in HEADINGS):
         best = best.parent
-    if best.parent is None or best.name in ("article", "main", "body"):
-        return [best]
-    bar = max(10.0, 0.2 * value(best))
-
-    def belongs(node: Element) -> bool:
-        density = node.linked / max(node.letters, 1)
-        return node is best or not node.dropped and (value(node) >= bar or node.name in HEADINGS or node.name == "p" and density < 0.25 and node.letters > 0)
-
-    return [c for c in best.parent.children if isinstance(c, Element) and belongs(c)]
+    around = [best]
+    while around[-1].parent is not None:
+        around.append(around[-1].parent)
+    declared = [n for n in around if n.name in ("article", "main")]
+    top = declared[-1] if declared else around[-1]
+    inner = next((n for n in reversed(declared) if n.name == "article"), top if declared else best)
+    while inner is not top:
+        outer = inner.parent
+        lines = groupby(outer.children, lambda c: id(c) if isinstance(c, Element) and c.name in BLOCKS else 0)
+        outer.children = [c for line in (list(group) for _, group in lines) if inner in line or not _mostly_links(line) for c in line]
+        inner = outer
+    return top
+
+
+def _mostly_links(line: list) -> bool:
+    """Whether over half of the letters of neighbouring elements and strings are inside links; headings never count as such."""
+    elements = [c for c in line if isinstance(c, Element)]
+    letters = sum(c.letters for c in elements) + sum(len(c.strip()) for c in line if isinstance(c, str))
+    return 2 * sum(c.linked for c in elements) > letters and elements[0].name not in HEADINGS
 
 
 def main_text(page: str | None) -> str:
@@ -155,14 +167,13 @@ def main_text(page: str | None) -> str:
             blocks.append(line)
         parts.clear()
 
-    for top in _best(parse(page)):
-        for node, what in _walk(top):
-            if isinstance(what, str):
-                parts.append(what)
-            elif node.name in BLOCKS:
-                close()
-            elif node.name == "br":
-                parts.append(" ")
+    for node, what in _walk(_best(parse(page))):
+        if isinstance(what, str):
+            parts.append(what)
+        elif node.name in BLOCKS:
+            close()
+        elif node.name == "br":
+            parts.append(" ")
     close()
     return "\n".join(blocks)
 

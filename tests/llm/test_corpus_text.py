@@ -170,6 +170,17 @@ def test_main_text_leaves_page_furniture_out(spark):
     assert {r["id"]: r["text"] for r in extract_main_text(pages).collect()} == {1: "", 2: "", 3: "", 4: "plain <text>", 5: "deep"}
 
 
+def test_main_text_keeps_short_parts_beside_long_ones():
+    long, short = "The river, the stones and the light. " * 9, "One short part, with a comma."
+    parts = f"<section>{f'<p>{long}</p>' * 10}</section><section><p>{short}</p></section><ul><li>first</li></ul><table><tr><td>cell</td></tr></table>"
+    whole = "\n".join(["Title", *[long.strip()] * 10, short, "first", "cell"])
+    links = "<div><a href=/a>Another page</a> <a href=/b>One more page</a></div>"
+    assert main_text(f"<body>{links}<article><h1>Title</h1>{parts}</article></body>") == whole
+    assert main_text(f"<body>{links}<main><h1>Title</h1><article>{parts}</article>{links}</main></body>") == whole
+    apart = parts.replace("<section>", "<div><div>").replace("</section>", "</div></div>")
+    assert main_text(f"<body><a href=/>Home</a> | <a href=/c>Contact</a>{links}<div><h1>Title</h1>{apart}</div></body>") == whole
+
+
 def test_empty_tables(spark):
     none = _docs(spark, ["x"]).where("false")
     for frame in (find_personal_data(none), redact_personal_data(none), encode_texts(none), find_licenses(none)):
