@@ -22,27 +22,34 @@ FURNITURE = set("nav header footer aside form button menu dialog head".split())
 BLOCKS = set("address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
              "header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+ANCHORS = set("main article h1".split())  # elements that tell where the text of a page is
 # An opening tag on the left ends an open element on the right, as browsers do for omitted end tags.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
         "option": {"option"}} | {b: {"p"} for b in BLOCKS - {"li", "dt", "dd", "tr", "td", "th", "html", "body"}}
 UNWANTED = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|menu|modal|nav\w*|newsletter|notice|"
                       r"pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+LAYOUT = re.compile(r"(?<!\S)(?:no|has|with|without|elementor)[_-]\S*", re.I)  # names that tell how a page is built, not what an element is
+DISCUSSION = re.compile(r"(?<!\S)(?:comments?|disqus|replies|respond)(?![^\s_-])", re.I)
 
 
 @dataclass(eq=False)
 class Element:
     name: str
     parent: Element | None = None
-    dropped: bool = False
+    dropped: bool = False  # furniture by its name or marks
+    discussion: bool = False
     children: list = field(default_factory=list)  # elements and strings in page order
     score: float = 0.0
     letters: int = 0
     linked: int = 0
+    plain: int = 0  # letters outside links, furniture included
+    holds: set = field(default_factory=set)  # which of ANCHORS are inside
 
 
 def parse(page: str) -> Element:
     """Element tree of a page; missing and stray end tags are tolerated, raw text elements are skipped whole."""
     root = here = Element("html")
+    elements = []
     at = 0
     while match := MARKUP.search(page, at):
         if match.start() > at:
@@ -67,15 +74,45 @@ def parse(page: str) -> Element:
                 here = node.parent
             node = node.parent
         marks = " ".join(a.strip("\"'") for a in ATTRIBUTE.findall(match["rest"])) if match["rest"] else ""
-        child = Element(name, here, here.dropped or name in FURNITURE and not (name == "header" and _inside(here, "article"))
-                        or bool(marks and name not in ("html", "body", "article", "main") and UNWANTED.search(marks)))
+        named = bool(marks and name not in ("html", "body", "article", "main") and UNWANTED.search(LAYOUT.sub("", marks)))
+        child = Element(name, here, (named or name in FURNITURE) and not (name == "header" and _inside(here, "article")),
+                        bool(marks and DISCUSSION.search(marks)))
+        elements.append(child)
         here.children.append(child)
         if name not in EMPTY and not match[0].endswith("/>"):
             here = child
     here.children.append(page[at:])
+    _spare_wrappers(root, elements)
     return root
 
 
+def _spare_wrappers(root: Element, elements: list[Element]) -> None:
+    """Keeps elements that look like furniture but enclose the text of the page, such as a form around everything.
+
+    These hold the main element, or a heading of the first rank or most of the letters outside links. Where an article or main element
+    stands free of furniture, only parts of such an element can enclose text; elsewhere, so does what holds an article.
+    ``elements`` are in page order.
+    """
+    for node in reversed(elements):
+        up = node.parent
+        if node.name != "a":
+            node.plain += sum(len(c.strip()) for c in node.children if isinstance(c, str))
+            up.plain += node.plain
+        up.holds |= node.holds
+        if node.name in ANCHORS and not (node.name == "article" and node.discussion):
+            up.holds.add(node.name)
+    root.plain += sum(len(c.strip()) for c in root.children if isinstance(c, str))
+    covered, inside = {id(root): False}, {id(root): False}
+    for node in elements:
+        covered[id(node)] = covered[id(node.parent)] or node.dropped
+        inside[id(node)] = inside[id(node.parent)] or node.parent.name in ("article", "main")
+    free = any(n.name in ("article", "main") and not n.discussion and not covered[id(n)] for n in elements)
+    for node in elements:
+        if node.dropped and ("main" in node.holds or not free and "article" in node.holds
+                             or (inside[id(node)] or not free) and ("h1" in node.holds or 2 * node.plain > root.plain and not node.discussion)):
+            node.dropped = False
+
+
 def _inside(node: Element | None, name: str) -> bool:
     while node is not None and node.name != name:
         node = node.parent

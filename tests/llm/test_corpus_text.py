@@ -181,6 +181,17 @@ def test_main_text_keeps_short_parts_beside_long_ones():
     assert main_text(f"<body><a href=/>Home</a> | <a href=/c>Contact</a>{links}<div><h1>Title</h1>{apart}</div></body>") == whole
 
 
+@pytest.mark.parametrize("wrapper", ["div class='layout no-sidebar'", "div class='post has-comments'", "form id=page method=post", "div class=widget", "div id=header-and-menu"])
+def test_main_text_survives_wrappers_that_look_like_furniture(wrapper):
+    text, end = "The river, the stones and the morning light. " * 5, wrapper.split()[0]
+    around = "<nav><a href=/>Home</a></nav>{}<div class=comments><article class=comment-body><p>" + text * 9 + "reader</p></article></div><footer>Imprint</footer>"
+    for body in (f"<article><header class=entry-header><h1>Title</h1></header><p>{text}</p></article>", f"<main><h1>Title</h1><p>{text}</p></main>",
+                 f"<div class=content-header><h1>Title</h1></div><div><p>{text}</p></div>"):
+        assert main_text(f"<body><{wrapper}>{around.format(body)}</{end}></body>") == f"Title\n{text.strip()}"
+    widgets = "".join(f"<div class='elementor-widget elementor-widget-text'><p>{n} {text}</p></div>" for n in "abc")
+    assert main_text(f"<body><{wrapper}>{widgets}</{end}></body>") == "\n".join(f"{n} {text.strip()}" for n in "abc")
+
+
 def test_empty_tables(spark):
     none = _docs(spark, ["x"]).where("false")
     for frame in (find_personal_data(none), redact_personal_data(none), encode_texts(none), find_licenses(none)):
