@@ -17,7 +17,7 @@ MARKUP = re.compile(r"<!--.*?(?:-->|$)|<(?P<close>/?)(?P<name>[A-Za-z][A-Za-z0-9
 ATTRIBUTE = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
-OPAQUE = set("script style noscript template svg iframe object canvas textarea select title math".split())  # never text of the article
+OPAQUE = set("script style noscript template svg iframe object canvas textarea select title annotation annotation-xml".split())  # never text of the article
 FURNITURE = set("nav header footer aside form button menu dialog head".split())
 BLOCKS = set("address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
              "header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())

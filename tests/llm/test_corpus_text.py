@@ -192,6 +192,12 @@ def test_main_text_survives_wrappers_that_look_like_furniture(wrapper):
     assert main_text(f"<body><{wrapper}>{widgets}</{end}></body>") == "\n".join(f"{n} {text.strip()}" for n in "abc")
 
 
+def test_main_text_keeps_formulas_without_their_annotations():
+    formula = ("<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation encoding='application/x-tex'>x = {2}</annotation>"
+               "<annotation-xml><ci>x</ci></annotation-xml></semantics></math>")
+    assert main_text(f"<article><p>So {formula} holds, as shown.</p></article>") == "So x=2 holds, as shown."
+
+
 def test_empty_tables(spark):
     none = _docs(spark, ["x"]).where("false")
     for frame in (find_personal_data(none), redact_personal_data(none), encode_texts(none), find_licenses(none)):
