@@ -14,6 +14,27 @@ SPELLINGS = {
     "recognised": "recognized", "utilisation": "utilization", "whilst": "while", "wilful": "willful", "noninfringement": "non infringement",
     "https": "http", "cancelled": "canceled", "centre": "center", "analogue": "analog", "artefact": "artifact",
 }
+# First words of licences and of the notes they tell users to add; names of copyright holders stand before them.
+OPENINGS = "|".join(words.replace(" ", r"[^\p{L}\p{N}]+") for words in (
+    "permission is hereby granted", "permission to use copy", "redistribution and use in source", "everyone is permitted to copy",
+    "licensed under the apache license", "this program is free software", "this library is free software"))
+NOTICE = r"(?:copyright\s*(?:\(c\)|[©<\[{\d])|©|\(c\)\s*\d|all\s+rights\s+reserved)"
+# One or more notices, wrapped in any way, up to an opening.
+NOTICES = rf"(?is){NOTICE}(?:(?!{OPENINGS}).){{0,200}}+(?:{NOTICE}(?:(?!{OPENINGS}).){{0,200}}+){{0,100}}+(?={OPENINGS})"
+# Short lines with a notice at the start of a paragraph.
+NOTICE_LINES = (r"(?i)(\A|\n[^\S\n]*\n)(?:[\s*#/;]*+(?:copyright\b(?!\s+(?:holders?|owners?|notices?|laws?|licen[cs]es?|and)\b)|©|\(c\)\s*\d|all rights reserved)"
+                r"[^\n]{0,200}+(?=\n|\z))++")
+# Titles of the licences, in normalised words.
+TITLES = (r"^ *(?:(?:the )?(?:mit|expat|isc|(?:new |modified |revised )?bsd|bsd 3 clause|3 clause bsd)(?: new or revised)? license(?: mit| expat| isc| bsd 3 clause)? "
+          r"|apache license version 2 0(?: january 2004)?(?: http www apache org licenses)? |gnu (?:lesser )?general public license version [23](?: 1)?(?: \d+)? (?:june|february) \d{4} "
+          r"|mozilla public license version 2 0 |(?:creative commons )?(?:legal code )?cc0 1 0 universal )+(?=\S)")
+# Names and list marks that differ between copies of the BSD licence.
+BSD_PARTS = {
+    r" \w (?=redistributions (?:of source|in binary)|neither the name)": " ",
+    r"(?<=neither the name of ).{1,200}?(?= nor the names of )": "holder",
+    r"(?<=this software is provided by ).{1,200}?(?= and contributors as is )": "holder",
+    r"(?<=in no event shall ).{1,200}?(?= or contributors be liable )": "holder",
+}
 TEXTS = Path(__file__).with_name("license_texts")
 
 
@@ -26,14 +47,17 @@ def known_licenses(spark: SparkSession) -> DataFrame:
 def normalised(text: Column) -> Column:
     """A text without what may differ between copies of one licence.
 
-    Copyright lines and "all rights reserved" go, letters become lower case, equivalent spellings become one, and each run of
-    other characters than letters and digits becomes one space.
+    Copyright notices and titles go, letters become lower case, equivalent spellings become one, and each run of other characters
+    than letters and digits becomes one space. How lines are wrapped makes no difference.
     """
-    lines = F.regexp_replace(text, r"(?im)^[^\p{L}\n]*(?:copyright|\(c\)|©)[^\n]*$|^[^\p{L}\n]*all rights reserved[^\p{L}\n]*$", "")
-    words = F.concat(F.lit(" "), F.regexp_replace(F.lower(lines), r"[^\p{L}\p{N}]+", "  "), F.lit(" "))
+    plain = F.regexp_replace(F.regexp_replace(text, NOTICES, " "), NOTICE_LINES, "$1")
+    words = F.concat(F.lit(" "), F.regexp_replace(F.lower(plain), r"[^\p{L}\p{N}]+", "  "), F.lit(" "))
     for other, usual in SPELLINGS.items():
         words = F.replace(words, F.lit(f" {other} "), F.lit(f" {usual} "))
-    return F.trim(F.regexp_replace(words, " +", " "))
+    words = F.regexp_replace(F.regexp_replace(words, " +", " "), TITLES, "")
+    for other, usual in BSD_PARTS.items():
+        words = F.regexp_replace(words, other, usual)
+    return F.trim(words)
 
 
 def find_licenses(docs: DataFrame, licenses: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -159,6 +160,23 @@ def test_licenses_ignore_layout_and_spelling(spark):
     assert [rows[i]["digest"] is None for i in range(6)] == [False] * 3 + [True] * 3
 
 
+def test_licenses_match_wrapped_titled_and_signed_copies(spark):
+    known = {r["license"]: r["text"] for r in known_licenses(spark).collect()}
+    copies = [(name, "\n\n".join(textwrap.fill(" ".join(part.split()), width) for part in re.split(r"\n\s*\n", text)))
+              for name, text in known.items() for width in (40, 61, 62, 80, 81, 10 ** 6)]
+    copies += [(name, " ".join(text.split())) for name, text in known.items()]
+    notice = "Copyright (c) 2031 Somebody with a long name and others\nCopyright 2032 Another\n\n"
+    copies += [("MIT", "MIT License\n\n" + notice + known["MIT"]), ("MIT", "The MIT License (MIT)\n" + known["MIT"]), ("ISC", "ISC License\n\n" + notice + known["ISC"]),
+               ("MIT", "Copyright Somebody, Inc. and others.\n\n" + known["MIT"]),
+               ("Apache-2.0", known["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2031 Somebody"))]
+    holder = known["BSD-3-Clause"].replace("The Regents of the University of California", "2031, Somebody").replace("the University", "the copyright holder")
+    holder = holder.replace("REGENTS AND", "COPYRIGHT HOLDERS AND").replace("REGENTS OR", "COPYRIGHT HOLDER OR")
+    copies += [("BSD-3-Clause", "BSD 3-Clause License\n\n" + holder), ("BSD-3-Clause", re.sub(r"(?m)^\d\.", "*", holder))]
+    copies += [(None, known["MIT"].replace("free of charge", "for a fee")), (None, notice + "An essay. " * 40 + "\n\n" + known["MIT"]), (None, "MIT License")]
+    found = {r["id"]: r["license"] for r in find_licenses(_docs(spark, [text for _, text in copies])).collect()}
+    assert [(found[i], text[:60]) for i, (_, text) in enumerate(copies)] == [(name, text[:60]) for name, text in copies]
+
+
 def test_main_text_leaves_page_furniture_out(spark):
     long = "A long sentence, with commas, that tells of the river, the stones and the morning light on them."
     page = f"""<html><head><title>t</title><script>if (a<b) x("</p>")</script></head><body><nav><ul><li><a href=/>Home</a></ul></nav>
