@@ -100,6 +100,8 @@ def build_model(counts: dict[str, tuple[np.ndarray, np.ndarray]], order: int) ->
     the escape ``q / (n + q)``.
     """
     languages, levels = sorted(counts), []
+    if not languages:
+        return LanguageModel([], [])
     for length in range(order + 1):
         mask, each = np.uint64((1 << 8 * (length + 1)) - 1), []
         for name in languages:
@@ -183,13 +185,18 @@ def describe(text: str, model: LanguageModel) -> tuple[str, float, float | None]
 def keep_known_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """Rows, with all their columns, whose text some learned language codes in fewer than 8 bits a byte.
 
-    Others (no letters, or no resemblance to any learned language) go.
+    Others (no letters, or no resemblance to any learned language) go. If no language was learned, every text with a letter stays.
     """
     place = docs.columns.index(text_col)
 
+    def known(text: str) -> bool:
+        if not model.languages:
+            return LETTER.search(text) is not None
+        name, _, bits = describe(text, model)
+        return name != UNKNOWN and bits < 8
+
     def run(batches):
         for batch in batches:
-            found = [describe(t.as_py() or "", model) for t in batch.column(place)]
-            yield batch.filter(pa.array([name != UNKNOWN and bits < 8 for name, _, bits in found], pa.bool_()))
+            yield batch.filter(pa.array([known(t.as_py() or "") for t in batch.column(place)], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cirrus.llm.jobs import held_out
 from cirrus.llm.language import keep_known_languages, train_language_model
 from cirrus.llm.packing import pack_documents
 from cirrus.llm.personal_data import redact_personal_data
@@ -24,8 +23,8 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents in which no learned language is recognised."""
-    return keep_known_languages(docs, train_language_model(docs, ~held_out(F.col("doc_id"))))
+    """Drops documents in which no language of the labelled ones is recognised."""
+    return keep_known_languages(docs, train_language_model(docs))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

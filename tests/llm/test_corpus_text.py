@@ -5,6 +5,7 @@ import os
 import random
 import re
 import textwrap
+import zlib
 
 import numpy as np
 import pytest
@@ -16,6 +17,7 @@ from cirrus.llm.language import keep_known_languages, predict_language, train_la
 from cirrus.llm.licenses import find_licenses, known_licenses
 from cirrus.llm.main_text import extract_main_text, main_text
 from cirrus.llm.personal_data import KINDS, find_personal_data, redact_personal_data
+from corpus_pipeline import known_language
 
 WORDS = ["river", "stone", "light", "morning", "paper", "green", "walk", "under", "seven", "cloud"]
 
@@ -97,6 +99,15 @@ def test_language_on_held_out_rows_and_odd_texts(spark, data_root):
     assert kept.columns == odd.columns and [r["doc_id"] for r in kept.collect()] == [4]
 
 
+def test_pipeline_keeps_rare_and_unlabelled_languages(spark):
+    english = [(i, "the river and the morning light " * 5, "en") for i in range(40)]
+    rare = next(i for i in range(100, 200) if zlib.crc32(str(i).encode()) % 4 == 2)
+    docs = spark.createDataFrame([*english, (rare, "река и утренний свет " * 5, "ru"), (300, "123 ...", None)], "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in known_language(spark, docs, "").collect()} == {*range(40), rare}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r["doc_id"] for r in known_language(spark, unlabelled, "").collect()} == {*range(40), rare}
+
+
 def test_code_length_is_that_of_a_plain_context_tree(spark):
     docs = spark.createDataFrame([(1, "abracadabra", "x"), (2, "abba baab", "x"), (3, "zzz top", "y")], "doc_id long, text string, lang string")
     model = train_language_model(docs, order=2)
