@@ -103,18 +103,22 @@ class LineModel:
         return labels
 
 
-def fit_line_model(texts: list[tuple[np.ndarray, int]], steps: int = 100, rate: float = 1.5, decay: float = 0.01) -> LineModel:
-    """Maximum likelihood by gradient ascent, from line features of texts whose lines all have one known label."""
+def fit_line_model(texts: list[tuple[np.ndarray, int]], steps: int = 100, rate: float = 1.5, decay: float = 0.01, max_lines: int = 60) -> LineModel:
+    """Maximum likelihood by gradient ascent, from line features of texts whose lines all have one known label.
+
+    Longer texts are read in runs of ``max_lines`` lines.
+    """
     emissions, transitions = np.zeros((len(FEATURES), 2)), np.zeros((2, 2))
     texts = [(x, y) for x, y in texts if len(x)]
     if len({y for _, y in texts}) < 2:
         return LineModel(emissions, transitions)
-    longest = max(len(x) for x, _ in texts)
-    lines, live = np.zeros((len(texts), longest, len(FEATURES))), np.zeros((len(texts), longest), bool)
-    for i, (x, _) in enumerate(texts):
+    runs = [(x[i:i + max_lines], y, 1 / len(x) / len(texts)) for x, y in texts for i in range(0, len(x), max_lines)]
+    longest = max(len(x) for x, _, _ in runs)
+    lines, live = np.zeros((len(runs), longest, len(FEATURES))), np.zeros((len(runs), longest), bool)
+    for i, (x, _, _) in enumerate(runs):
         lines[i, :len(x)], live[i, :len(x)] = x, True
-    truth = np.eye(2)[[y for _, y in texts]]
-    weight = 1 / np.maximum(live.sum(axis=1), 1) / len(texts)  # each text counts the same
+    truth = np.eye(2)[[y for _, y, _ in runs]]
+    weight = np.array([w for _, _, w in runs])  # each text counts the same
     for _ in range(steps):
         scores = lines @ emissions
         ahead, behind = np.zeros_like(scores), np.zeros_like(scores)
@@ -138,7 +142,7 @@ def fit_line_model(texts: list[tuple[np.ndarray, int]], steps: int = 100, rate:
 
 def train_line_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", quality_col: str = "quality",
                      rows_per_class: int = 300, max_lines: int = 60) -> LineModel:
-    """Learns from at most ``rows_per_class`` texts marked good (1) and bad (0) with up to ``max_lines`` lines each.
+    """Learns from at most ``rows_per_class`` whole texts marked good (1) and bad (0), in runs of up to ``max_lines`` lines.
 
     Lines of good texts count as content, lines of bad ones as boilerplate. The sample takes the smallest hashes of the ids. Without rows of both
     classes the model calls every line content.
@@ -150,13 +154,12 @@ def train_line_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
         chosen = some if chosen is None else chosen.unionByName(some)
 
     def convert(batch: pa.RecordBatch) -> list:
-        lines = [describe_text(t).lines for t in text_bytes(batch.column(0))]
-        short = [x if len(x) <= max_lines else x[:0] for x in lines]
-        return [[x.ravel() for x in short], batch.column(1)]
+        return [[describe_text(t).lines.ravel() for t in text_bytes(batch.column(0))], batch.column(1)]
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id").select("text", "quality")
     found = map_batches(rows, convert, f"lines array<double>, quality {labels.schema[quality_col].dataType.simpleString()}").collect()
-    return fit_line_model([(np.array(r["lines"], float).reshape(-1, len(FEATURES)), CONTENT if r["quality"] == 1 else BOILERPLATE) for r in found])
+    return fit_line_model([(np.array(r["lines"], float).reshape(-1, len(FEATURES)), CONTENT if r["quality"] == 1 else BOILERPLATE) for r in found],
+                          max_lines=max_lines)
 
 
 def judge_quality(docs: DataFrame, model: LineModel, id_col: str = "doc_id", text_col: str = "text", min_words: int = 20,

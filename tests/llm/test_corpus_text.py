@@ -163,6 +163,15 @@ def test_quality_separates_labelled_documents(spark, data_root):
     assert (untrained.label(np.ones((3, len(model.emissions)))) == CONTENT).all() and BOILERPLATE != CONTENT
 
 
+def test_quality_learns_from_long_texts(spark):
+    good, bad = "The river and the stones lay in the morning light.\n" * 3, "".join(f"LOGIN {i} | MENU\n" for i in range(150))
+    docs = _docs(spark, [good, bad] * 5)
+    labels = docs.select("doc_id", (1 - F.col("doc_id") % 2).cast("int").alias("quality"))
+    model = train_line_model(docs, labels)
+    assert (model.label(describe_text(bad.encode()).lines) == BOILERPLATE).all()
+    assert (model.label(describe_text(good.encode()).lines) == CONTENT).all()
+
+
 def test_licenses_ignore_layout_and_spelling(spark):
     mit = next(r["text"] for r in known_licenses(spark).collect() if r["license"] == "MIT")
     other = "Copyright (c) 2031 Somebody\n\n" + mit.upper().replace(",", " ,\n").replace("SUBLICENSE", "sublicence")
