@@ -8,17 +8,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cirrus.llm.alignment import align_tokens, score_links
 from cirrus.llm.boilerplate import judge_quality, train_line_model
 from cirrus.llm.byte_pairs import decode_ids, encode_texts
 from cirrus.llm.language import predict_language, train_language_model
 from cirrus.llm.licenses import find_licenses
 from cirrus.llm.main_text import extract_main_text
+from cirrus.llm.mixing import mix_sources
 from cirrus.llm.packing import pack_documents
 from cirrus.llm.personal_data import KINDS, find_personal_data
 from cirrus.llm.repeated_passages import remove_repeated_passages
 from cirrus.llm.simhash import near_duplicate_groups
 from cirrus.llm.vectors import near_duplicate_vectors
-from cirrus.session import table_path
+from cirrus.session import stage_table, table_path
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -101,3 +103,17 @@ def packing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document piece in training sequences of 2,048 tokens."""
     return pack_documents(_read(spark, data_dir, "documents"), with_ids=False).withColumnRenamed("id", "doc_id").select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def token_alignment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the byte-level tokens and the word pieces of every document line up, and how usual the tokens are that end together."""
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = align_tokens(_read(spark, data_dir, "documents")).select(F.col("id").alias("doc_id"), "n_a", "n_b", digest.alias("groups_sha256"), "links")
+    return score_links(stage_table(aligned, "alignment")).select(
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def source_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix takes in which the sources have set shares of one and a half times all words."""
+    parts = mix_sources(_read(spark, data_dir, "documents"))
+    return parts.groupBy(F.col("id").alias("doc_id"), "row", "size", "source_size", "target").agg(F.sum("taken").alias("taken")).drop("row")
