@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 from itertools import accumulate
 
@@ -38,58 +39,62 @@ def _piece_bytes(piece: str) -> bytes:
     return bytes([int(byte[1], 16)]) if byte else piece.replace("▁", " ").encode()
 
 
-class Aligner(dict):
-    """Alignment of each word with the white space before it, worked out once: (groups, links, byte-level tokens, pieces).
+class Aligner:
+    """Aligns whole texts word by word, each with the white space before it, keeping the alignments of the words met before.
 
-    ``groups`` is written as ``a1,a2|b1;a3|b2,b3`` with the ids in order. A link is the pair of tokens that end together, as
-    ``byte-level id * number of pieces + piece id`` in 64 bits. A word whose tokens do not spell it gives None. Starts
-    over when it holds ``limit`` words.
+    An alignment is (groups, links, number of byte-level tokens, number of pieces). ``groups`` is written as ``a1,a2|b1;a3|b2,b3`` with
+    the ids in order. A link is the pair of tokens that end together, as ``byte-level id * number of pieces + piece id`` in 64 bits. The
+    store starts over when it holds ``limit`` words.
     """
 
-    def __init__(self, vocabulary: str, model: str, limit: int = 300_000) -> None:
-        super().__init__()
+    def __init__(self, vocabulary: str, model: str, limit: int = 200_000) -> None:
         tokens = read_vocabulary(vocabulary)["tokens"]
         self._coder = tiktoken.Encoding("alignment", pat_str=SPLIT, mergeable_ranks=tokens, special_tokens={})
         self._pieces = sentencepiece.SentencePieceProcessor(model_file=model)
+        self._count = self._pieces.vocab_size()
         self._token_bytes = {i: t for t, i in tokens.items()}
-        self.piece_count = self._pieces.vocab_size()
-        self._piece_bytes = [_piece_bytes(self._pieces.id_to_piece(i)) for i in range(self.piece_count)]
+        self._piece_bytes = [_piece_bytes(self._pieces.id_to_piece(i)) for i in range(self._count)]
         self._limit = limit
+        self._known: dict[str, tuple[str, bytes, int, int]] = {}
 
-    def _pieces_of(self, word: str) -> list[int]:
-        # The model puts a space before every text: it stands for the word's own, or is left out again.
-        return self._pieces.encode(word[1:]) if word[0] == " " else self._pieces.encode(word)[1:]
-
-    def _align(self, word: str) -> tuple[str, bytes, int, int] | None:
-        a, b = self._coder.encode_ordinary(word), self._pieces_of(word)
-        spelled_a, spelled_b = [self._token_bytes[i] for i in a], [self._piece_bytes[i] for i in b]
+    def _align(self, word: str, a: list[int], b: list[int]) -> tuple[str, bytes, int, int]:
+        """The alignment of one word from its ids; no groups if the tokens do not spell it."""
+        spelled_a, spelled_b = list(map(self._token_bytes.__getitem__, a)), list(map(self._piece_bytes.__getitem__, b))
         if not b"".join(spelled_a) == b"".join(spelled_b) == word.encode():
-            return None
-        ends_a = {end: i for i, end in enumerate(accumulate(map(len, spelled_a)), 1)}
-        ends_b = {end: i for i, end in enumerate(accumulate(map(len, spelled_b)), 1)}
-        groups, links, from_a, from_b = [], [], 0, 0
+            return "", b"", 0, 0
+        ends_a = dict(zip(accumulate(map(len, spelled_a)), range(1, len(a) + 1)))
+        ends_b = dict(zip(accumulate(map(len, spelled_b)), range(1, len(b) + 1)))
+        groups, links, from_a, from_b = [], array("q"), 0, 0
         for end in sorted(ends_a.keys() & ends_b.keys()):
             to_a, to_b = ends_a[end], ends_b[end]
-            groups.append(",".join(map(str, a[from_a:to_a])) + "|" + ",".join(map(str, b[from_b:to_b])))
-            links.append(a[to_a - 1] * self.piece_count + b[to_b - 1])  # no token is empty, so one of each ends here
+            last_a, last_b = a[to_a - 1], b[to_b - 1]
+            if to_a - from_a == to_b - from_b == 1:
+                groups.append(f"{last_a}|{last_b}")
+            else:
+                groups.append(",".join(map(str, a[from_a:to_a])) + "|" + ",".join(map(str, b[from_b:to_b])))
+            links.append(last_a * self._count + last_b)  # no token is empty, so one of each ends here
             from_a, from_b = to_a, to_b
-        return ";".join(groups), np.array(links, np.int64).tobytes(), len(a), len(b)
+        return ";".join(groups), links.tobytes(), len(a), len(b)
 
-    def __missing__(self, word: str) -> tuple[str, bytes, int, int] | None:
-        found = self._align(word)
-        if len(word) <= 64:
-            if len(self) >= self._limit:
-                self.clear()
-            self[word] = found
-        return found
+    def _learn(self, words: list[str]) -> dict[str, tuple[str, bytes, int, int]]:
+        # The model puts a space before every text: it stands for the word's own, or is left out again.
+        pieces = self._pieces.encode([w[1:] if w[0] == " " else w for w in words], num_threads=1)
+        return {w: self._align(w, self._coder.encode_ordinary(w), b if w[0] == " " else b[1:]) for w, b in zip(words, pieces)}
 
     def align(self, text: str | None) -> tuple[str, bytes, int, int]:
         """The alignment of a whole text; all empty if there is no text or its tokens do not spell it."""
-        words = list(map(self.__getitem__, WORD_BORDER.split(" " + text))) if text else [None]
-        if None in words:
+        if not text:
             return "", b"", 0, 0
-        groups, links, count_a, count_b = zip(*words)
-        return ";".join(groups), b"".join(links), sum(count_a), sum(count_b)
+        words = WORD_BORDER.split(" " + text)
+        found = list(map(self._known.get, words))
+        if None in found:
+            fresh = self._learn(list({w for w, known in zip(words, found) if known is None}))
+            found = [known or fresh[w] for w, known in zip(words, found)]
+            if len(self._known) + len(fresh) > self._limit:
+                self._known.clear()
+            self._known.update((w, new) for w, new in fresh.items() if len(w) <= 64)
+        groups, links, count_a, count_b = zip(*found)
+        return (";".join(groups), b"".join(links), sum(count_a), sum(count_b)) if all(count_a) else ("", b"", 0, 0)
 
 
 @lru_cache(maxsize=1)
