@@ -18,6 +18,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cirrus.functions.values import DECIMAL_NUMERAL, iso_date
 from cirrus.operators.checks import quality_report
+from cirrus.operators.documents import document_shapes
 from cirrus.plans import marts, staging
 from cirrus.plans.model_jobs import raw_observations, write_table
 from cirrus.session import new_work_path, stage_table
@@ -72,6 +73,12 @@ def validate_extracts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_extracts(spark, scan_raw(spark, data_dir), new_work_path(spark, "validated_extracts"))
 
 
+def payload_shape_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paths and kinds of values in all landed documents, with the time each was first and last seen."""
+    documents = ["_meta", "statesky", "proximos_dias", "pronostico", "municipio", "temperaturas", "origin", "breadcrumb"]
+    return document_shapes(scan_raw(spark, data_dir), documents, "_extracted_at")
+
+
 def extract_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failure counts and pass / warn / error status of row checks over the raw table.
 

@@ -44,12 +44,12 @@ def station_code(municipio: str = "municipio"):
     return json_text(municipio, "$.codigoine")
 
 
-def current_observations(raw: DataFrame, lineage: bool = False) -> DataFrame:
+def current_observations(raw: DataFrame, lineage: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """Types the current observation of every extract.
 
     ``date_time`` is the bare observation date at midnight, the three measures are
     ``decimal(4,1)`` read from text leaves, ``sky_condition`` is the sky description.
-    With ``lineage`` the raw id, generation and load time are kept for keyed loads.
+    With ``lineage`` the raw id, generation and load time are kept for keyed loads. ``carry`` names further columns to keep.
     """
     cols = [
         station_code().alias("station_code"),
@@ -62,7 +62,7 @@ def current_observations(raw: DataFrame, lineage: bool = False) -> DataFrame:
     ]
     if lineage:
         cols += [F.col(c) for c in LINEAGE_COLUMNS]
-    return raw.select(*cols)
+    return raw.select(*cols, *carry)
 
 
 def legacy_current_observations(raw_v1: DataFrame) -> DataFrame:

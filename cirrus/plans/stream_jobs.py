@@ -10,7 +10,7 @@ from cirrus.plans import marts
 from cirrus.plans.model_jobs import history_of
 from cirrus.session import new_work_path, table_path
 from cirrus.sources.tables import RAW_EXTRACTS
-from cirrus.streaming import observations, requests
+from cirrus.streaming import alerts, observations, requests
 
 
 def _stream_path(data_dir: str, name: str) -> str:
@@ -56,6 +56,14 @@ def stream_fetch_status_windows_job(spark: SparkSession, data_dir: str) -> DataF
     return spark.read.parquet(target).select("window_start", "status_class", "n")
 
 
+def stream_weather_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams every landed extract through the heat and frost alerts and returns their last state."""
+    target, checkpoint = new_work_path(spark, "weather_alerts"), new_work_path(spark, "weather_alerts-ckpt")
+    stream = observations.read_landed_stream(spark, _stream_path(data_dir, "weather_extracts"))
+    alerts.stream_alerts(spark, stream, target, checkpoint).awaitTermination()
+    return alerts.read_alerts(spark, target)
+
+
 def history_symmetric_diff_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows found in only one of the cursor-loaded history and the stream-fed history."""
     return symmetric_diff(history_of(spark, data_dir).select(*_DIFF_COLUMNS),
