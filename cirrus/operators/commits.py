@@ -1,31 +1,51 @@
 """Tables that grow by whole loads, on plain Parquet.
 
 A load writes its rows to a folder of their own and becomes visible by one further file that names the folder. A job that dies at
-any point before that leaves the table as it was, and its stray rows are never read.
+any point before that leaves the table as it was, and its stray rows are never read. One such file can also add several loads and take away others, all at once.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cirrus.operators.incremental import read_if_exists
-
 ATTEMPT = "attempt"
 
 
+def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = None, base: str | None = None) -> DataFrame | None:
+    """The table at ``path``, or None when nothing has been written there yet. ``base`` is the folder from which partitions are named."""
+    try:
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        df = (reader.option("basePath", base) if base else reader).parquet(path)
+        if schema is None:
+            df.schema  # resolves the files now, so a missing path is reported here
+        return df
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+
+
 def _folder(path: str, attempt: str) -> str:
     return f"{path}/rows/{ATTEMPT}={attempt}"
 
 
+def _commit(spark: SparkSession, path: str, folders: dict[str, str | None]) -> None:
+    """Makes each load show the rows of its folder from now on, or none, by writing a single file."""
+    now = time.time_ns()
+    rows = [(load, attempt, now) for load, attempt in folders.items()]
+    spark.createDataFrame(rows, "load string, attempt string, committed long").coalesce(1).write.mode("append").parquet(f"{path}/commits")
+
+
 def write_load(rows: DataFrame, path: str, load: str | None = None, partition_by: Sequence[str] = (),
-               order_by: Sequence[str] = (), commit: bool = True) -> None:
-    """Adds ``rows`` to the table at ``path``, all at once.
+               order_by: Sequence[str] = (), replaces: Collection[str] = (), commit: bool = True) -> None:
+    """Adds ``rows`` to the table at ``path`` and takes away the loads named in ``replaces``, all at once.
 
     A named ``load`` replaces the earlier load of that name, so repeating it does not double its rows; a table
     written under one name only is replaced as a whole. ``order_by`` lays the files out by those columns. With ``commit=False`` the
@@ -38,23 +58,60 @@ def write_load(rows: DataFrame, path: str, load: str | None = None, partition_by
         placed = rows.hint("rebalance", *partition_by)
     placed.write.partitionBy(*partition_by).parquet(_folder(path, attempt))
     if commit:
-        rows.sparkSession.range(0, 1, 1, 1).select(
-            F.lit(load or attempt).alias("load"), F.lit(attempt).alias(ATTEMPT), F.lit(time.time_ns()).alias("committed"),
-        ).write.mode("append").parquet(f"{path}/commits")
+        _commit(rows.sparkSession, path, dict.fromkeys(replaces) | {load or attempt: attempt})
 
 
-def read_loads(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
-    """The visible rows of the table at ``path`` as of now, or None if nothing was ever committed to it.
+def write_loads(rows: DataFrame, path: str, by: str, partition_by: Sequence[str] = (), replaces: Collection[str] = (), commit: bool = True) -> None:
+    """Adds ``rows`` as one load for each value of the column ``by``, which names it, and takes away the loads named in ``replaces``, all at once.
 
-    Only the names of the visible loads reach the driver. Reading exactly their folders also keeps two versions of a table apart
-    within one query, where Spark would take two readers of the same folder for one.
+    The values must be such that they can name a folder, like numbers and dates, and not NULL.
     """
+    spark, prefix = rows.sparkSession, f"a{uuid.uuid4().hex}-"
+    named = rows.withColumn(ATTEMPT, F.concat(F.lit(prefix), F.col(by).cast("string")))
+    named.hint("rebalance", ATTEMPT, *partition_by).write.mode("append").partitionBy(ATTEMPT, *partition_by).parquet(f"{path}/rows")
+    if commit:
+        written = read_if_exists(spark, _folder(path, f"{prefix}*"), StructType([StructField(ATTEMPT, StringType())]), base=f"{path}/rows")
+        attempts = [] if written is None else [r[0] for r in written.distinct().collect()]
+        _commit(spark, path, dict.fromkeys(replaces) | {a.removeprefix(prefix): a for a in attempts})
+
+
+def merge_loads(spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str] = (), keep: str | None = None, most: int = 50) -> None:
+    """Merges loads, except ``keep``, whenever there are ``most`` that went through equally many merges.
+
+    Called after each load, it keeps the number of loads small however many were added, and writes each row again only a few times in all.
+    """
+    levels: dict[int, list[str]] = {}
+    for load in visible_loads(spark, path).keys() - {keep}:
+        levels.setdefault(int(load.split("-")[1]) if load.startswith("merged-") else 0, []).append(load)
+    for level, loads in levels.items():
+        if len(loads) >= most:
+            write_load(read_loads(spark, path, schema, loads), path, f"merged-{level + 1}-{uuid.uuid4().hex}", partition_by, replaces=loads)
+
+
+def visible_loads(spark: SparkSession, path: str) -> dict[str, str]:
+    """The name of every visible load of the table at ``path``, with that of its folder."""
     commits = read_if_exists(spark, f"{path}/commits", StructType.fromDDL("load string, attempt string, committed long"))
     if commits is None:
-        return None
-    newest = [r[0] for r in commits.groupBy("load").agg(F.max_by(ATTEMPT, "committed").alias(ATTEMPT)).select(ATTEMPT).collect()]
-    if not newest:
+        return {}
+    newest = commits.groupBy("load").agg(F.max(F.struct("committed", ATTEMPT)).alias("last")).where(f"last.{ATTEMPT} IS NOT NULL")
+    return {r[0]: r[1] for r in newest.select("load", f"last.{ATTEMPT}").collect()}
+
+
+def read_loads(spark: SparkSession, path: str, schema: StructType | str | None = None, loads: Collection[str] | Callable[[str], bool] | None = None,
+               with_folder: bool = False) -> DataFrame | None:
+    """The visible rows of the table at ``path`` as of now, or None if there are none.
+
+    ``loads`` restricts them to the loads of these names, or to those whose names it accepts; only their folders are read. ``with_folder`` keeps the column that tells loads apart.
+    Only the names of the visible loads reach the driver. Reading exactly their folders also keeps two versions of a table apart
+    within one query, where Spark would take two readers of the same folder for one.
+    """
+    wanted = loads if callable(loads) else lambda load: loads is None or load in loads
+    folders = [_folder(path, a) for load, a in visible_loads(spark, path).items() if wanted(load)]
+    if not folders:
         return None
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    rows = spark.read.schema(StructType([*schema.fields, StructField(ATTEMPT, StringType())])).option("basePath", f"{path}/rows")
-    return rows.parquet(*[_folder(path, attempt) for attempt in newest]).select(*schema.names)
+    reader = spark.read.option("basePath", f"{path}/rows")
+    if schema is not None:
+        reader = reader.schema(StructType([*schema.fields, StructField(ATTEMPT, StringType())]))
+    rows = reader.parquet(*folders)
+    return rows if with_folder else rows.drop(ATTEMPT) if schema is None else rows.select(*schema.names)

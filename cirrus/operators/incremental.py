@@ -5,39 +5,19 @@
   applying them one after another: a batch's cursor is the stored cursor raised by the
   highest value of every earlier batch (a row of a batch is admitted only if it is above all
   of those, and the highest row of a batch always raises the cursor to its own value).
-* ``upsert`` replaces rows with matching keys and inserts the rest. The table is partitioned
-  by a function of its key, so only touched partitions are rewritten, each with Spark's
-  dynamic partition overwrite (staged, then moved into place when the job commits). A job
-  that stops before its commit leaves the table as it was; rerunning it gives the same table. Where a crash during
-  the commit must be harmless too, use :mod:`cirrus.operators.commits`.
+* ``upsert`` replaces rows with matching keys and inserts the rest. The table consists of slices by a function of its key, so only
+  touched slices are written again, and all of them change in one step.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from cirrus.operators.commits import read_loads, write_loads
 from cirrus.operators.joins import join_null_safe
-from cirrus.operators.windows import pick_max
-from cirrus.session import new_work_path
-
-
-def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
-    """The table at ``path``, or None when nothing has been written there yet."""
-    try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        df = reader.parquet(path)
-        if schema is None:
-            df.schema  # resolves the files now, so a missing path is reported here
-        return df
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
 
 
 def stored_cursor(target: DataFrame | None, keys: Sequence[str], cursor: str) -> DataFrame | None:
@@ -75,44 +55,22 @@ def newer_than_cursor(rows: DataFrame, keys: Sequence[str], cursor: str, stored:
     return joined.filter(F.col(seen_col).isNull() | (F.col(cursor) > F.col(seen_col))).drop(seen_col)
 
 
-def upsert(spark: SparkSession, batch: DataFrame, target_path: str, keys: Sequence[str], partition_col: str,
-           version_cols: Sequence[str] | None = None, commit: bool = True) -> int:
-    """Merges ``batch`` into the Parquet table at ``target_path`` on ``keys`` (NULLs equal).
+def replace_rows(rows: DataFrame, touched: DataFrame, target_path: str, keys: Sequence[str], slice_by: str, commit: bool = True) -> None:
+    """Replaces every stored row of the ``touched`` keys by ``rows``, all at once (NULL keys are equal).
 
-    ``batch`` must hold one row per key and a ``partition_col`` that is a function of the key.
-    Without ``version_cols`` a batch row replaces the stored row with its key; with them the row
-    with the greatest version tuple wins, whichever side it is on, so replays and out-of-order
-    batches converge. Returns the number of partitions rewritten (0 for an empty batch).
-    With ``commit=False`` the merged partitions are staged but never moved into the table, as
-    when a job stops before its commit.
+    ``slice_by`` is a column of both that is a function of the keys. Only the slices in which a key was touched are read and written again, and their new
+    versions become visible together, so a crash at any point leaves all rows as they were. Read the table with :func:`cirrus.operators.commits.read_loads`.
     """
-    target = read_if_exists(spark, target_path)
-    if target is None:
-        if not commit:
-            batch.write.parquet(new_work_path(spark, "upsert-stage"))
-            return 0
-        # Nothing is committed yet (at most an aborted attempt's temporary files): write it all.
-        batch.write.mode("overwrite").partitionBy(partition_col).parquet(target_path)
-        return -1
-    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
-    if not touched:
-        return 0
-    existing = target.where(F.col(partition_col).isin(touched)).select(*batch.columns)
-    if version_cols:
-        both = existing.unionByName(batch)
-        rest = [c for c in batch.columns if c not in keys]
-        merged = pick_max(both, keys, list(version_cols), rest).select(*batch.columns)
-    else:
-        kept = join_null_safe(existing, batch.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(batch)
-    # The merged partitions are staged first: a table cannot be overwritten while it is read.
-    staged = new_work_path(spark, "upsert-stage")
-    merged.write.parquet(staged)
-    if not commit:
-        return 0
-    (spark.read.parquet(staged).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(target_path))
-    return len(touched)
+    slices = {str(r[0]) for r in touched.select(slice_by).distinct().collect()}
+    stored = read_loads(rows.sparkSession, target_path, rows.schema, loads=slices)
+    if stored is not None:
+        rows = join_null_safe(stored, touched.select(*keys).distinct(), keys, "left_anti").select(*rows.columns).unionByName(rows)
+    write_loads(rows, target_path, slice_by, replaces=slices, commit=commit)
+
+
+def upsert(batch: DataFrame, target_path: str, keys: Sequence[str], slice_by: str, commit: bool = True) -> None:
+    """Puts the rows of ``batch``, one for each key, in the place of the stored rows with their keys, or adds them. See :func:`replace_rows`."""
+    replace_rows(batch, batch, target_path, keys, slice_by, commit)
 
 
 def full_refresh(df: DataFrame, target_path: str, partition_col: str | None = None) -> None:

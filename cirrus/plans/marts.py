@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from cirrus.functions.values import iso_date, utc_date
 from cirrus.operators.aggregates import distinct_list, exact_mean
-from cirrus.operators.commits import read_loads, write_load
+from cirrus.operators.commits import ATTEMPT, read_loads, visible_loads, write_load, write_loads
 from cirrus.operators.incremental import newer_than_cursor, stored_cursor
 from cirrus.operators.joins import join_latest
 from cirrus.operators.windows import lag_delta, pick_max, top_by_any
+from cirrus.session import stage_table
 
 HISTORY_KEY = ["station_code", "date_time", "extracted_at"]
 HISTORY_COLUMNS = ["station_code", "date_time", "extracted_at", "temperature", "humidity", "wind_speed", "sky_condition"]
@@ -50,13 +51,13 @@ EXTREME_COLUMNS = [
 
 # ---------------------------------------------------------------- observation history
 
-def history_rows(observations: DataFrame) -> DataFrame:
+def history_rows(observations: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Typed observations (with lineage) shaped as history rows, one per key.
 
     Rows sharing a key resolve to the copy with the highest generation, then latest load, then
-    greatest raw id. The UTC extraction month is added as the partition column.
+    greatest raw id. The UTC extraction month is added as the partition column. ``carry`` names further columns to keep.
     """
-    rest = [c for c in HISTORY_COLUMNS if c not in HISTORY_KEY] + HISTORY_VERSION
+    rest = [c for c in HISTORY_COLUMNS if c not in HISTORY_KEY] + [*HISTORY_VERSION, *carry]
     best = pick_max(observations, HISTORY_KEY, HISTORY_VERSION, rest)
     return best.withColumn(HISTORY_MONTH, F.trunc(utc_date("extracted_at"), "month"))
 
@@ -91,9 +92,34 @@ def read_history(spark: SparkSession, target_path: str) -> DataFrame:
     return read_loads(spark, target_path, HISTORY_SCHEMA).select(*HISTORY_COLUMNS)
 
 
-def add_observations(observations: DataFrame, target_path: str) -> None:
-    """Adds typed observations (with lineage) to a history with no cursor; late and repeated rows are accepted."""
-    write_load(history_rows(observations), target_path, partition_by=[HISTORY_MONTH])
+def add_observations(observations: DataFrame, target_path: str, load: str | None = None) -> None:
+    """Adds typed observations (with lineage) to a history with no cursor; late and repeated rows are accepted.
+
+    Each call adds one load, which :func:`compact_history` later merges with others.
+    """
+    write_load(history_rows(observations), target_path, load, partition_by=[HISTORY_MONTH])
+
+
+def compact_history(spark: SparkSession, target_path: str) -> DataFrame:
+    """Merges the loads of a history filled by :func:`add_observations` into one per UTC month of landing.
+
+    Of rows that share a key only the one that readers see is kept. All months change in one step, so readers find the same rows before, during and after the merge, and a
+    stop at any point changes nothing. A month that is merged already is not written again. Returns, for each month, the loads and rows before and after.
+    """
+    stored = read_loads(spark, target_path, HISTORY_SCHEMA, with_folder=True)
+    report = "month date, loads_before long, rows_before long, loads_after long, rows_after long"
+    if stored is None:
+        return spark.createDataFrame([], report)
+    stored = stored.withColumn("month", F.trunc(utc_date("_loaded_at"), "month"))
+    kept = stage_table(history_rows(stored, carry=["month"]), "merged-history")
+    before = stored.groupBy("month").agg(F.count_distinct(ATTEMPT).alias("loads_before"), F.count("*").alias("rows_before"), F.collect_set(ATTEMPT).alias("folders"))
+    months = before.join(kept.groupBy("month").agg(F.count("*").alias("rows_after")), "month", "left").collect()
+    names = {folder: load for load, folder in visible_loads(spark, target_path).items()}
+    changed = [m for m in months if [names[f] for f in m["folders"]] != [str(m["month"])] or m["rows_before"] != m["rows_after"]]
+    if changed:
+        write_loads(kept.where(F.col("month").isin([m["month"] for m in changed])), target_path, "month", [HISTORY_MONTH],
+                    replaces={names[f] for m in changed for f in m["folders"]})
+    return spark.createDataFrame([(m["month"], m["loads_before"], m["rows_before"], int(bool(m["rows_after"])), m["rows_after"] or 0) for m in months], report)
 
 
 def read_merged_history(spark: SparkSession, target_path: str) -> DataFrame:

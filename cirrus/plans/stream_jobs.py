@@ -53,7 +53,7 @@ def stream_fetch_status_windows_job(spark: SparkSession, data_dir: str) -> DataF
     target, checkpoint = new_work_path(spark, "fetch_windows"), new_work_path(spark, "fetch_windows-ckpt")
     stream = requests.read_request_stream(spark, _stream_path(data_dir, "fetch_log"))
     requests.hourly_status_counts(stream, target, checkpoint).awaitTermination()
-    return spark.read.parquet(target).select("window_start", "status_class", "n")
+    return requests.read_status_counts(spark, target)
 
 
 def stream_weather_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cirrus.functions.values import iso_date
-from cirrus.operators.commits import read_loads, write_load
+from cirrus.operators.commits import merge_loads, read_loads, write_load
 from cirrus.plans import staging
 
 HEAT, FROST = 35, 0  # °C; a forecast at least as hot or as cold warns
@@ -50,7 +50,8 @@ def stream_alerts(spark: SparkSession, stream: DataFrame, target: str, checkpoin
     with :func:`read_alerts` and :func:`raised_alerts`.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_load(batch.withColumn("batch", F.lit(batch_id).cast("long")), target, f"batch {batch_id}")
+        write_load(batch.withColumn("batch", F.lit(batch_id).cast("long")), target, f"batch-{batch_id}")
+        merge_loads(spark, target, STATE_SCHEMA, keep=f"batch-{batch_id}")
 
     writer = alert_state(forecast_hazards(stream)).writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()

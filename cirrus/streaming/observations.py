@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cirrus.operators.incremental import read_if_exists
+from cirrus.operators.commits import merge_loads, read_loads, write_load
+from cirrus.operators.incremental import replace_rows
+from cirrus.operators.joins import join_null_safe
 from cirrus.plans import marts, staging
-from cirrus.session import new_work_path, stage_table
+from cirrus.session import stage_table
 from cirrus.sources.tables import RAW_EXTRACTS
 
-STATION_BUCKETS = 64
 BUCKET = "station_bucket"
 
 
@@ -48,69 +49,48 @@ def stream_observations(spark: SparkSession, stream: DataFrame, target: str, che
     Late rows are accepted (no cursor, no watermark); per key the most recent copy wins.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        marts.add_observations(staging.current_observations(batch, lineage=True), target)
+        marts.add_observations(staging.current_observations(batch, lineage=True), target, f"batch-{batch_id}")
 
     return _run(stream, apply, checkpoint, available_now)
 
 
-def _with_bucket(df: DataFrame) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.coalesce(F.col("station_code"), F.lit(""))), F.lit(STATION_BUCKETS)))
-
-
-def replace_stations(spark: SparkSession, rows: DataFrame, touched: DataFrame, target: str) -> None:
-    """Replaces every row of the touched stations in a station-bucketed table with ``rows``.
-
-    Only the buckets holding touched stations are rewritten (dynamic partition overwrite, staged
-    first because the table cannot be overwritten while it is read).
-    """
-    rows = _with_bucket(rows)
-    existing = read_if_exists(spark, target)
-    if existing is None:
-        rows.write.mode("overwrite").partitionBy(BUCKET).parquet(target)
-        return
-    touched = _with_bucket(touched.select("station_code").distinct())
-    in_buckets = existing.join(touched.select(BUCKET).distinct(), BUCKET, "left_semi")
-    kept = in_buckets.join(touched.select("station_code", BUCKET), in_buckets["station_code"].eqNullSafe(touched["station_code"]), "left_anti")
-    merged = kept.unionByName(rows.select(*kept.columns))
-    staged = new_work_path(spark, "marts-stage")
-    merged.write.parquet(staged)
-    (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(target))
+def _with_bucket(df: DataFrame, buckets: int) -> DataFrame:
+    return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.coalesce(F.col("station_code"), F.lit(""))), F.lit(buckets)))
 
 
 def stream_marts(spark: SparkSession, stream: DataFrame, targets: dict[str, str], checkpoint: str,
-                 available_now: bool = True) -> StreamingQuery:
+                 available_now: bool = True, buckets: int = 64) -> StreamingQuery:
     """Keeps the history, daily summary, snapshot, trends and extremes current as extracts land.
 
     ``targets`` names folders for 'landed', 'history', 'daily_summary', 'daily_snapshot',
     'daily_trends' and 'extreme_days'. Each micro-batch's forecast days are parsed once and
-    stored, unfilled, in the landed table (station bucket and batch id partitions, overwritten
-    on replay); the batch is upserted into the history; and the marts of every station it
+    stored, unfilled, in the landed table; its observations join the history; and the marts of every station it
     touches are recomputed from that station's stored forecast rows (no document is parsed
-    again), so after each batch every mart equals its full rebuild.
+    again), so after each batch every mart equals its full rebuild. Every table changes in one step, so a stop at any point loses nothing and
+    the repeated batch completes the rest.
+
+    The tables are kept in ``buckets`` of stations, of which a batch reads and writes those it touches. Choose enough that one is small; the number is fixed once a
+    stream has started. Read the marts with :func:`read_mart`.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        days = _with_bucket(staging.forecast_days(batch))
-        (days.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET, "batch_id").parquet(targets["landed"]))
-        marts.add_observations(staging.current_observations(batch, lineage=True), targets["history"])
-        touched = _with_bucket(batch.select(staging.station_code().alias("station_code"))).distinct()
-        landed = read_if_exists(spark, targets["landed"])
-        if landed is None:  # no forecast row has landed yet: there is nothing to summarise
-            return
-        landed = landed.join(touched.select(BUCKET).distinct(), BUCKET, "left_semi")
-        landed = landed.join(touched.select("station_code"), landed["station_code"].eqNullSafe(touched["station_code"]), "left_semi")
-        summary = stage_table(marts.daily_summary(staging.fill_forecast_days(landed.drop(BUCKET, "batch_id"))), "summary")  # read four times
-        history = marts.read_merged_history(spark, targets["history"]).join(
-            touched.select("station_code"), "station_code", "left_semi")
-        replace_stations(spark, summary, touched, targets["daily_summary"])
-        replace_stations(spark, marts.daily_snapshot(summary, history), touched, targets["daily_snapshot"])
-        replace_stations(spark, marts.daily_trends(summary), touched, targets["daily_trends"])
-        replace_stations(spark, marts.extreme_days(summary), touched, targets["extreme_days"])
+        days, load = _with_bucket(staging.forecast_days(batch), buckets), f"batch-{batch_id}"
+        write_load(days, targets["landed"], load, partition_by=[BUCKET])
+        merge_loads(spark, targets["landed"], days.schema, [BUCKET], keep=load)  # this batch may still be repeated, earlier ones are done
+        marts.add_observations(staging.current_observations(batch, lineage=True), targets["history"], load)
+        touched = stage_table(_with_bucket(batch.select(staging.station_code().alias("station_code")), buckets).distinct(), "touched-stations")
+        numbers = [r[0] for r in touched.select(BUCKET).distinct().collect()]
+        landed = read_loads(spark, targets["landed"], days.schema).where(F.col(BUCKET).isin(numbers))
+        landed = join_null_safe(landed, touched.select("station_code"), ["station_code"], "left_semi").drop(BUCKET)
+        summary = stage_table(marts.daily_summary(staging.fill_forecast_days(landed)), "summary")  # read four times
+        history = join_null_safe(marts.read_merged_history(spark, targets["history"]), touched.select("station_code"), ["station_code"], "left_semi")
+        fresh = {"daily_summary": summary, "daily_snapshot": marts.daily_snapshot(summary, history),
+                 "daily_trends": marts.daily_trends(summary), "extreme_days": marts.extreme_days(summary)}
+        for name, mart in fresh.items():
+            replace_rows(_with_bucket(mart, buckets), touched, targets[name], ["station_code"], BUCKET)
 
     return _run(stream, apply, checkpoint, available_now)
 
 
 def read_mart(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """A station-bucketed mart's public columns."""
-    return spark.read.parquet(path).select(*columns)
+    """The given columns of a mart kept by :func:`stream_marts`."""
+    return read_loads(spark, path).select(*columns)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cirrus.operators.commits import read_loads
 from cirrus.operators.incremental import upsert
 from cirrus.sources.tables import FETCH_LOG
 
@@ -46,7 +47,7 @@ def hourly_status_counts(stream: DataFrame, target: str, checkpoint: str, availa
 
     There is no watermark, so no row is ever dropped for lateness; the windows' counts live in
     checkpointed state and every micro-batch upserts the windows it changed into ``target``
-    (keyed by window start and class, partitioned by day).
+    (keyed by window start and class, one slice a day). Read it with :func:`read_status_counts`.
     """
     counts = stream.groupBy(F.window("requested_at", "1 hour").alias("w"), status_class(F.col("http_status")).alias("status_class")).agg(
         F.count(F.lit(1)).alias("n"))
@@ -54,8 +55,15 @@ def hourly_status_counts(stream: DataFrame, target: str, checkpoint: str, availa
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(F.col("w.start").alias("window_start"), "status_class", "n").withColumn(
             "window_day", F.to_date("window_start"))
-        upsert(batch.sparkSession, rows, target, ["window_start", "status_class"], "window_day")
+        upsert(rows, target, ["window_start", "status_class"], "window_day")
 
     writer = counts.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def read_status_counts(spark: SparkSession, target: str) -> DataFrame:
+    """The requests ``n`` of each hour (``window_start``) and ``status_class`` counted so far."""
+    schema = "window_start timestamp, status_class string, n long"
+    counts = read_loads(spark, target, schema)
+    return spark.createDataFrame([], schema) if counts is None else counts

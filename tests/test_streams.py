@@ -66,7 +66,7 @@ def test_stream_status_windows_equal_batch_counts(spark, data_root, tmp_path):
         _arrive(chunk, inbox)
         stream = requests.read_request_stream(spark, inbox, max_files_per_trigger=1)
         requests.hourly_status_counts(stream, target, ckpt).awaitTermination()
-    got = spark.read.parquet(target).select("window_start", "status_class", "n")
+    got = requests.read_status_counts(spark, target)
     log = read_table(spark, data_dir, "fetch_log")
     want = log.groupBy(F.date_trunc("hour", "requested_at").alias("window_start"),
                        requests.status_class(F.col("http_status")).alias("status_class")).agg(F.count(F.lit(1)).alias("n"))
@@ -92,7 +92,7 @@ def test_stream_marts_equal_full_rebuild(spark, landed_parts, tmp_path):
         "extreme_days": marts.extreme_days(summary),
     }
     for name, want in expected.items():
-        got = spark.read.parquet(targets[name]).select(*want.columns)
+        got = observations.read_mart(spark, targets[name], want.columns)
         assert bag(got.collect()) == bag(want.collect()), name
 
 
@@ -129,3 +129,54 @@ def test_stream_jobs_read_tables_stored_as_folders(spark, data_root, tmp_path):
     for job in (stream_jobs.stream_dedup_extracts_job, stream_jobs.stream_fetch_status_windows_job, stream_jobs.stream_observations_job):
         one, many = job(spark, f"{data_root}/sf0.001"), job(spark, str(tmp_path))
         assert one.count() == many.count() > 0
+
+
+def test_a_stop_while_replacing_rows_loses_none(spark, tmp_path):
+    from cirrus.operators.commits import read_loads
+    from cirrus.operators.incremental import replace_rows, upsert
+
+    def table(*rows):
+        return spark.createDataFrame(rows, "k string, slice int, v int")
+
+    path = str(tmp_path / "t")
+    upsert(table(("a", 1, 1), ("b", 1, 2), ("c", 2, 3), (None, 3, 4)), path, ["k"], "slice")
+    upsert(table(("a", 1, 10), ("d", 2, 11), (None, 3, 12)), path, ["k"], "slice", commit=False)
+    # The job died after it had written only some of the slices.
+    stray = sorted(glob.glob(f"{path}/rows/attempt=*-1"), key=os.path.getmtime)[-1]
+    shutil.move(stray, str(tmp_path / "lost"))
+    assert sorted(r["v"] for r in read_loads(spark, path, "v int").collect()) == [1, 2, 3, 4]
+    upsert(table(("a", 1, 10), ("d", 2, 11), (None, 3, 12)), path, ["k"], "slice")
+    assert sorted(r["v"] for r in read_loads(spark, path, "v int").collect()) == [2, 3, 10, 11, 12]
+    replace_rows(table(("b", 1, 7)), table(("a", 1, 0), ("b", 1, 0), (None, 3, 0)), path, ["k"], "slice")
+    assert sorted(r["v"] for r in read_loads(spark, path, "v int").collect()) == [3, 7, 11]
+
+
+def test_merging_loads_changes_nothing_for_readers(spark, data_root, tmp_path):
+    raw = read_table(spark, f"{data_root}/odd", "weather_extracts")
+    observed, path = staging.current_observations(raw, lineage=True), str(tmp_path / "history")
+    assert marts.compact_history(spark, path).count() == 0
+    for part in range(5):
+        marts.add_observations(observed.where(F.pmod(F.xxhash64("_raw_id"), F.lit(5)) == part), path, f"batch-{part}")
+    want = bag(marts.read_merged_history(spark, path).collect())
+    first = marts.compact_history(spark, path).collect()
+    assert max(r["loads_before"] for r in first) == 5 and all(r["loads_after"] == 1 for r in first)
+    stored = marts.read_loads(spark, path, marts.HISTORY_SCHEMA)
+    assert bag(marts.read_merged_history(spark, path).collect()) == want and stored.count() == sum(want.values()) == sum(r["rows_after"] for r in first)
+    files = set(glob.glob(f"{path}/**/*.parquet", recursive=True))
+    again = marts.compact_history(spark, path).collect()
+    assert [(r["month"], r["rows_before"], r["rows_after"]) for r in again] == [(r["month"], r["rows_after"], r["rows_after"]) for r in first]
+    assert set(glob.glob(f"{path}/**/*.parquet", recursive=True)) == files
+    marts.add_observations(observed.limit(3), path, "late")
+    assert bag(marts.read_merged_history(spark, path).collect()) == want
+
+
+def test_many_small_loads_stay_few(spark, tmp_path):
+    from cirrus.operators.commits import merge_loads, read_loads, visible_loads, write_load
+
+    path, rows = str(tmp_path / "t"), spark.range(1)
+    for n in range(15):
+        write_load(rows.select((F.col("id") + n).alias("id")), path, f"batch-{n}")
+        merge_loads(spark, path, rows.schema, keep=f"batch-{n}", most=3)
+        assert len(visible_loads(spark, path)) <= 8 and f"batch-{n}" in visible_loads(spark, path)
+        write_load(rows.select((F.col("id") + n).alias("id")), path, f"batch-{n}")  # the batch is repeated after a stop
+    assert sorted(r["id"] for r in read_loads(spark, path, rows.schema).collect()) == list(range(15))
