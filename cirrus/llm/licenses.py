@@ -19,11 +19,20 @@ OPENINGS = "|".join(words.replace(" ", r"[^\p{L}\p{N}]+") for words in (
     "permission is hereby granted", "permission to use copy", "redistribution and use in source", "everyone is permitted to copy",
     "licensed under the apache license", "this program is free software", "this library is free software"))
 NOTICE = r"(?:copyright\s*(?:\(c\)|[©<\[{\d])|©|\(c\)\s*\d|all\s+rights\s+reserved)"
-# One or more notices, wrapped in any way, up to an opening.
-NOTICES = rf"(?is){NOTICE}(?:(?!{OPENINGS}).){{0,200}}+(?:{NOTICE}(?:(?!{OPENINGS}).){{0,200}}+){{0,100}}+(?={OPENINGS})"
-# Short lines with a notice at the start of a paragraph.
-NOTICE_LINES = (r"(?i)(\A|\n[^\S\n]*\n)(?:[\s*#/;]*+(?:copyright\b(?!\s+(?:holders?|owners?|notices?|laws?|licen[cs]es?|and)\b)|©|\(c\)\s*\d|all rights reserved)"
-                r"[^\n]{0,200}+(?=\n|\z))++")
+# Words that state terms. Notices consist of names, years and addresses; text with any of these words is never taken for part of one.
+TERMS = ("is|are|be|been|was|were|may(?!\\W+\\d)|must|shall|should|will|would|can|cannot|do|does|not|no|none|without|only|except|unless|if|provided|subject|"
+         "us(?:e|ed|es|er|ers|ing|age)|cop(?:y|ies|ied|ying)|modif\\w*|\\w*distribut\\w*|publish\\w*|sell|sold|sale|resale|rent|lease|commercial\\w*|noncommercial|personal|"
+         "internal|evaluation|educational|permi\\w+|prohibit\\w*|forbid\\w*|restrict\\w*|allow\\w*|grant\\w*|requir\\w*|consent|approv\\w*|terms?|conditions?|agree\\w*|"
+         "contract\\w*|fees?|pa(?:y|id|yment|yments)|royalt\\w*|licen[cs]\\w*|warrant\\w*|liab\\w*|patents?|confidential|proprietary|secret|expires?|terminat\\w*")
+# The end of a sentence (not of a short form) that neither an opening nor another notice follows: what comes next is other text.
+SENTENCE_END = rf"(?<=\p{{L}}{{4}})(?<!\b(?:corp|univ|dept|prof))\.\s++(?!{OPENINGS}|{NOTICE}|copyright)"
+# A notice and all that follows it, up to an opening, other text or a word that states terms.
+NOTICES = rf"(?is){NOTICE}(?:(?!{OPENINGS}|\b(?:{TERMS})\b|{SENTENCE_END}).)*+"
+# Such notices between marks, where an opening follows.
+MARKED_NOTICES = rf"(?i)\x01[^\x01\x02]*+\x02(?={OPENINGS})"
+# Lines with a notice at the start of a paragraph.
+NOTICE_LINES = (r"(?i)(\A|\n[^\S\n]*\n)(?:[\s*#/;\x01\x02]*+(?:copyright\b(?!\s+(?:holders?|owners?|notices?|laws?|licen[cs]es?|and)\b)|©|\(c\)\s*\d|all rights reserved)"
+                rf"(?:(?!\b(?:{TERMS})\b)[^\n])*+(?=\n|\z))++")
 # Titles of the licences, in normalised words.
 TITLES = (r"^ *(?:(?:the )?(?:mit|expat|isc|(?:new |modified |revised )?bsd|bsd 3 clause|3 clause bsd)(?: new or revised)? license(?: mit| expat| isc| bsd 3 clause)? "
           r"|apache license version 2 0(?: january 2004)?(?: http www apache org licenses)? |gnu (?:lesser )?general public license version [23](?: 1)?(?: \d+)? (?:june|february) \d{4} "
@@ -31,9 +40,9 @@ TITLES = (r"^ *(?:(?:the )?(?:mit|expat|isc|(?:new |modified |revised )?bsd|bsd
 # Names and list marks that differ between copies of the BSD licence.
 BSD_PARTS = {
     r" \w (?=redistributions (?:of source|in binary)|neither the name)": " ",
-    r"(?<=neither the name of ).{1,200}?(?= nor the names of )": "holder",
-    r"(?<=this software is provided by ).{1,200}?(?= and contributors as is )": "holder",
-    r"(?<=in no event shall ).{1,200}?(?= or contributors be liable )": "holder",
+    rf"(?<=neither the name of )(?:(?!(?:{TERMS}|nor) )\S+ )++(?=nor the names of )": "holder ",
+    rf"(?<=this software is provided by )(?:(?!(?:{TERMS}) |and contributors as is )\S+ )++(?=and contributors as is )": "holder ",
+    rf"(?<=in no event shall )(?:(?!(?:{TERMS}) |or contributors be liable )\S+ )++(?=or contributors be liable )": "holder ",
 }
 TEXTS = Path(__file__).with_name("license_texts")
 
@@ -47,10 +56,11 @@ def known_licenses(spark: SparkSession) -> DataFrame:
 def normalised(text: Column) -> Column:
     """A text without what may differ between copies of one licence.
 
-    Copyright notices and titles go, letters become lower case, equivalent spellings become one, and each run of other characters
+    Copyright notices, however long, and titles go, but no text that states terms; letters become lower case, equivalent spellings become one, and each run of other characters
     than letters and digits becomes one space. How lines are wrapped makes no difference.
     """
-    plain = F.regexp_replace(F.regexp_replace(text, NOTICES, " "), NOTICE_LINES, "$1")
+    marked = F.regexp_replace(F.translate(text, "\x01\x02", "  "), NOTICES, "\x01$0\x02")
+    plain = F.regexp_replace(F.regexp_replace(marked, MARKED_NOTICES, " "), NOTICE_LINES, "$1")
     words = F.concat(F.lit(" "), F.regexp_replace(F.lower(plain), r"[^\p{L}\p{N}]+", "  "), F.lit(" "))
     for other, usual in SPELLINGS.items():
         words = F.replace(words, F.lit(f" {other} "), F.lit(f" {usual} "))

@@ -197,6 +197,19 @@ def test_licenses_match_wrapped_titled_and_signed_copies(spark):
     assert [(found[i], text[:60]) for i, (_, text) in enumerate(copies)] == [(name, text[:60]) for name, text in copies]
 
 
+def test_licenses_with_other_terms_are_not_recognised(spark):
+    known = {r["license"]: r["text"] for r in known_licenses(spark).collect()}
+    people = ", ".join(f"Person Number{i} <p{i}@example.org>" for i in range(30))
+    added = ["Commercial use is strictly forbidden without a paid contract.", "For evaluation only.", "You must not sell it.", "Subject to further terms."]
+    texts = [("MIT", f"Copyright (c) 2031 {people}\n\n{known['MIT']}"), ("MIT", f"Copyright (c) May 2031 {people} All rights reserved. {' '.join(known['MIT'].split())}")]
+    for terms in added:
+        texts += [(None, f"Copyright (c) 2031 Acme. {terms}\n\n{known['MIT']}"), (None, f"Copyright (c) 2031 Acme\n{terms} {' '.join(known['MIT'].split())}"),
+                  (None, known["BSD-3-Clause"].replace("Neither the name of", f"Neither the name of Acme. {terms}"))]
+    texts += [(None, "(c) 1 " * 50_000), (None, known["MIT"] + " (c) 1" * 50_000)]
+    found = {r["id"]: r["license"] for r in find_licenses(_docs(spark, [text for _, text in texts])).collect()}
+    assert [found[i] for i in range(len(texts))] == [name for name, _ in texts]
+
+
 def test_main_text_leaves_page_furniture_out(spark):
     long = "A long sentence, with commas, that tells of the river, the stones and the morning light on them."
     page = f"""<html><head><title>t</title><script>if (a<b) x("</p>")</script></head><body><nav><ul><li><a href=/>Home</a></ul></nav>
