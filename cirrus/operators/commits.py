@@ -61,14 +61,17 @@ def write_load(rows: DataFrame, path: str, load: str | None = None, partition_by
         _commit(rows.sparkSession, path, dict.fromkeys(replaces) | {load or attempt: attempt})
 
 
-def write_loads(rows: DataFrame, path: str, by: str, partition_by: Sequence[str] = (), replaces: Collection[str] = (), commit: bool = True) -> None:
+def write_loads(rows: DataFrame, path: str, by: str, partition_by: Sequence[str] = (), order_by: Sequence[str] = (), replaces: Collection[str] = (),
+                commit: bool = True) -> None:
     """Adds ``rows`` as one load for each value of the column ``by``, which names it, and takes away the loads named in ``replaces``, all at once.
 
-    The values must be such that they can name a folder, like numbers and dates, and not NULL.
+    The values must be such that they can name a folder, like numbers and dates, and not NULL. Files are ordered by ``order_by``.
     """
     spark, prefix = rows.sparkSession, f"a{uuid.uuid4().hex}-"
     named = rows.withColumn(ATTEMPT, F.concat(F.lit(prefix), F.col(by).cast("string")))
-    named.hint("rebalance", ATTEMPT, *partition_by).write.mode("append").partitionBy(ATTEMPT, *partition_by).parquet(f"{path}/rows")
+    placed = named.hint("rebalance", ATTEMPT, *partition_by)
+    placed = placed.sortWithinPartitions(ATTEMPT, *partition_by, *order_by) if order_by else placed
+    placed.write.mode("append").partitionBy(ATTEMPT, *partition_by).parquet(f"{path}/rows")
     if commit:
         written = read_if_exists(spark, _folder(path, f"{prefix}*"), StructType([StructField(ATTEMPT, StringType())]), base=f"{path}/rows")
         attempts = [] if written is None else [r[0] for r in written.distinct().collect()]

@@ -55,7 +55,8 @@ def newer_than_cursor(rows: DataFrame, keys: Sequence[str], cursor: str, stored:
     return joined.filter(F.col(seen_col).isNull() | (F.col(cursor) > F.col(seen_col))).drop(seen_col)
 
 
-def replace_rows(rows: DataFrame, touched: DataFrame, target_path: str, keys: Sequence[str], slice_by: str, commit: bool = True) -> None:
+def replace_rows(rows: DataFrame, touched: DataFrame, target_path: str, keys: Sequence[str], slice_by: str,
+                 order_by: Sequence[str] = (), commit: bool = True) -> None:
     """Replaces every stored row of the ``touched`` keys by ``rows``, all at once (NULL keys are equal).
 
     ``slice_by`` is a column of both that is a function of the keys. Only the slices in which a key was touched are read and written again, and their new
@@ -65,12 +66,12 @@ def replace_rows(rows: DataFrame, touched: DataFrame, target_path: str, keys: Se
     stored = read_loads(rows.sparkSession, target_path, rows.schema, loads=slices)
     if stored is not None:
         rows = join_null_safe(stored, touched.select(*keys).distinct(), keys, "left_anti").select(*rows.columns).unionByName(rows)
-    write_loads(rows, target_path, slice_by, replaces=slices, commit=commit)
+    write_loads(rows, target_path, slice_by, order_by=order_by, replaces=slices, commit=commit)
 
 
 def upsert(batch: DataFrame, target_path: str, keys: Sequence[str], slice_by: str, commit: bool = True) -> None:
     """Puts the rows of ``batch``, one for each key, in the place of the stored rows with their keys, or adds them. See :func:`replace_rows`."""
-    replace_rows(batch, batch, target_path, keys, slice_by, commit)
+    replace_rows(batch, batch, target_path, keys, slice_by, commit=commit)
 
 
 def full_refresh(df: DataFrame, target_path: str, partition_col: str | None = None) -> None:

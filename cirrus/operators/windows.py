@@ -196,6 +196,19 @@ def pick_max(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], value_
     return df.groupBy(*keys).agg(packed).select(*keys, *[F.col(f"__best.{c}").alias(c) for c in value_cols])
 
 
+def drop_superseded(table: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """One whole row for each combination of ``keys``: the one with the greatest ``order_by`` tuple, and any one of equal copies.
+
+    ``table`` must be read from Parquet files, whose rows are known by file and position. The choice is made on the keys and the order alone. Then the rows to drop
+    are taken out by their positions, so that wide rows are neither sorted nor, where few are dropped, moved between tasks.
+    """
+    place = ["__file", "__row"]
+    placed = table.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+    first = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order_by], *place)
+    superseded = placed.select(*keys, *order_by, *place).withColumn("__rn", F.row_number().over(first)).where("__rn > 1").select(*place)
+    return placed.join(stage_table(superseded, "superseded"), place, "left_anti").drop(*place)
+
+
 def global_row_number(df: DataFrame, order_by: Sequence[Column], name: str = "row_number") -> DataFrame:
     """Adds a 1-based position under a total order without moving all rows into one task.
 

@@ -9,21 +9,23 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from cirrus.functions.values import utc_date
-from cirrus.operators.commits import read_loads, write_load
-from cirrus.operators.incremental import newer_than_cursor
+from cirrus.operators.commits import read_loads, visible_loads, write_load
+from cirrus.operators.incremental import newer_than_cursor, replace_rows
 from cirrus.operators.joins import join_null_safe
+from cirrus.operators.windows import pick_max
 from cirrus.plans import marts, staging
-from cirrus.plans.append_new import replay_append_new_summary
-from cirrus.plans.model_jobs import raw_observations, write_table
+from cirrus.plans.append_new import added_days, batch_ends
 from cirrus.session import new_work_path, stage_table
-from cirrus.sources.tables import scan_raw
+from cirrus.sources.tables import read_table, scan_raw
 
 KEY = ["station_code", "date"]
+MARTS = ["daily_summary", "daily_snapshot", "daily_trends", "extreme_days"]
+BUCKET = "station_bucket"
 
 
 # ---------------------------------------------------------------- restating
@@ -48,32 +50,58 @@ def count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         F.count_if(F.col("new").isNotNull()).alias("stored"))
 
 
-def restate_marts(spark: SparkSession, raw: DataFrame, store: str, load: str) -> DataFrame:
+def with_bucket(rows: DataFrame, buckets: int) -> DataFrame:
+    """``rows`` with the bucket of their station, one of ``buckets``."""
+    return rows.withColumn(BUCKET, F.pmod(F.xxhash64(F.coalesce(F.col("station_code"), F.lit(""))), F.lit(buckets)))
+
+
+def of_stations(rows: DataFrame, touched: DataFrame) -> DataFrame:
+    """The rows of the ``touched`` stations; a missing station code is a station too."""
+    return join_null_safe(rows, touched.select("station_code"), ["station_code"], "left_semi")
+
+
+def refresh_stations(landed: DataFrame, history: DataFrame, touched: DataFrame, targets: dict[str, str]) -> dict[str, tuple[DataFrame | None, DataFrame]]:
+    """Recomputes the stored daily marts for the ``touched`` stations (``station_code`` and bucket) and leaves those of all others.
+
+    ``landed`` are all unfilled forecast rows with their bucket and ``history`` the observations; ``targets`` names the folder of each mart. A gap filled in one day may depend on any other
+    day of its station, so each station is computed as a whole. Returns the stations' rows before and after, by mart.
+    """
+    spark = touched.sparkSession
+    numbers = [r[0] for r in touched.select(BUCKET).distinct().collect()]
+    days = of_stations(landed.where(F.col(BUCKET).isin(numbers)), touched).drop(BUCKET)
+    summary = stage_table(marts.daily_summary(staging.fill_forecast_days(days)), "summary")  # read four times
+    fresh = {"daily_summary": summary, "daily_snapshot": marts.daily_snapshot(summary, of_stations(history, touched)),
+             "daily_trends": marts.daily_trends(summary), "extreme_days": marts.extreme_days(summary)}
+    versions = {}
+    for name, mart in fresh.items():
+        mart = summary if mart is summary else stage_table(mart, name)
+        before = read_loads(spark, targets[name], mart.schema, loads={str(n) for n in numbers})
+        placed = join_null_safe(mart, touched, ["station_code"])
+        replace_rows(placed, touched, targets[name], ["station_code"], BUCKET, order_by=KEY)
+        versions[name] = (None if before is None else of_stations(before, touched), mart)
+    return versions
+
+
+def restate_marts(spark: SparkSession, raw: DataFrame, store: str, load: str, buckets: int = 16) -> DataFrame:
     """Brings the marts below ``store`` up to date with newly landed extracts and returns what changed, one row per mart.
 
-    Documents are parsed once, when they land; the marts are then recomputed from the stored typed rows, because a gap filled in one
-    day may depend on any other. Each mart is replaced at once, ordered by station and date. A load repeated
-    under its name changes nothing.
+    Documents are parsed once, when they land. The marts of the stations they belong to are then recomputed from these stations' stored typed rows, and each mart is
+    replaced at once; other stations are not read. The history, too, follows from all stored observations, so the marts do not depend on how extracts are split into
+    loads. A load repeated under its name changes nothing. ``buckets`` is the number of parts the tables are kept in; it must not change later.
     """
-    days = staging.forecast_days(raw)
-    write_load(days, f"{store}/forecast_days", load)
-    observations = staging.current_observations(raw, lineage=True).withColumn("load_day", utc_date("_loaded_at"))
-    marts.load_observation_history(spark, observations, f"{store}/observation_history", batch="load_day")
-    summary = stage_table(marts.daily_summary(staging.fill_forecast_days(read_loads(spark, f"{store}/forecast_days", days.schema))), "summary")
-    fresh = {
-        "daily_summary": summary,
-        "daily_snapshot": marts.daily_snapshot(summary, marts.read_history(spark, f"{store}/observation_history")),
-        "daily_trends": marts.daily_trends(summary),
-        "extreme_days": marts.extreme_days(summary),
-    }
+    days = with_bucket(staging.forecast_days(raw), buckets)
+    observed = with_bucket(staging.current_observations(raw, lineage=True).withColumn("load_day", utc_date("_loaded_at")), buckets)
+    write_load(days, f"{store}/forecast_days", load, partition_by=[BUCKET])
+    write_load(observed, f"{store}/observations", load, partition_by=[BUCKET])
+    touched = stage_table(with_bucket(raw.select(staging.station_code().alias("station_code")), buckets).distinct(), "touched-stations")
+    history = marts.replayed_history(of_stations(read_loads(spark, f"{store}/observations", observed.schema), touched), "load_day")
+    versions = refresh_stations(read_loads(spark, f"{store}/forecast_days", days.schema), history, touched, {name: f"{store}/{name}" for name in MARTS})
     changes = []
-    for name, mart in fresh.items():
-        before = read_loads(spark, f"{store}/{name}", mart.schema)
-        if before is None:
-            before = spark.createDataFrame([], mart.schema)
-        write_load(mart, f"{store}/{name}", "whole mart", order_by=KEY)
-        after = read_loads(spark, f"{store}/{name}", mart.schema)
-        changes.append(count_changes(before, after).select(F.lit(name).alias("mart"), "*"))
+    for name, (before, after) in versions.items():
+        before = spark.createDataFrame([], after.schema) if before is None else before
+        stored = read_loads(spark, f"{store}/{name}", after.schema)
+        changes.append(count_changes(before, after).select(F.lit(name).alias("mart"), "inserted", "changed", "removed",
+                                                           F.lit(0 if stored is None else stored.count()).cast("long").alias("stored")))
     return reduce(DataFrame.unionByName, changes)
 
 
@@ -103,52 +131,126 @@ def _order_keys() -> dict[str, Column]:
             "wettest_day": highest("avg_precipitation_prob"), "highest_uv_day": highest("max_uv_index")}
 
 
-def appended_extremes(summary: DataFrame, batch: str) -> DataFrame:
+def appended_extremes(summary: DataFrame, batch: str, added: Column) -> DataFrame:
     """Extreme days that were never revised: each with its ranks among the days stored when its own ``batch`` was loaded.
 
     A batch only adds later dates, so a day can enter only with the batch that stores it, and does if it then comes first in some
-    ranking. Those few days per station are then compared with the station's days up to that batch.
+    ranking. Those few days per station are then compared with the station's days up to that batch. ``added`` tells the days of which to return
+    the extreme ones.
     """
     ranks = list(_order_keys())
     keyed = summary.select("*", *[k.alias(f"k_{r}") for r, k in _order_keys().items()])
     so_far = " OVER (PARTITION BY station_code ORDER BY `" + batch + "` RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
     first = reduce(Column.__or__, [F.col(f"k_{r}") == F.col(f"best_{r}") for r in ranks])
-    winners = keyed.select("*", *[F.expr(f"min(k_{r})" + so_far).alias(f"best_{r}") for r in ranks]).where(first)
+    winners = keyed.select("*", *[F.expr(f"min(k_{r})" + so_far).alias(f"best_{r}") for r in ranks]).where(first & added)
     winners = winners.select("station_code", "date", F.col(batch).alias("entered"), *[F.col(f"k_{r}").alias(f"own_{r}") for r in ranks])
     stored = keyed.select("station_code", F.col(batch).alias("loaded"), *[f"k_{r}" for r in ranks])
     ranked = join_null_safe(winners, stored, ["station_code"]).where("loaded <= entered").groupBy(*KEY).agg(
         *[F.count_if(F.col(f"k_{r}") <= F.col(f"own_{r}")).cast("int").alias(r) for r in ranks])
-    return join_null_safe(summary, ranked, KEY).select(*marts.EXTREME_COLUMNS)
+    return join_null_safe(summary, ranked, KEY).select(*marts.EXTREME_COLUMNS, batch)
+
+
+_SEEN = ["temperature", "humidity", "wind_speed", "sky_condition", "date_time"]
+
 
+def append_marts(spark: SparkSession, raw: DataFrame, store: str, load: str, batch: str = "load_day") -> None:
+    """Adds newly landed extracts to the history and the four marts below ``store``, never changing a stored day.
 
-def append_marts(raw: DataFrame, observations: DataFrame, batch: str) -> dict[str, DataFrame]:
-    """The four marts after every load ``batch`` has added its later dates, worked out in one pass.
+    The column ``batch`` of ``raw`` gives the order in which to apply the extracts; several batches in one call give the same tables as one call for each. A summary
+    day shows the last observation known when it was added, and its trend looks back only to days of the same batch.
 
-    A summary day shows the last observation known when it was added, and its trend looks back only to days added by the same load.
+    Beside the marts each load stores one row per station with its newest extraction time, newest date and last known values, and the observations of dates that
+    may still be added. So the next load reads these, its own extracts and the stored summary of its stations, but no older document and no history. ``load`` names must
+    rise, like dates. A load that is repeated starts again from what was stored before it and changes nothing.
     """
-    summary = stage_table(replay_append_new_summary(raw, batch, keep_batch=True), "appended_summary")
-    admitted = newer_than_cursor(observations, ["station_code"], "extracted_at", None, batch)
-    history = marts.history_rows(admitted).withColumn("known", utc_date("_loaded_at")).withColumn("date", F.to_date("date_time"))
-    known = join_null_safe(history, summary.select(*KEY, F.col(batch).alias("added")), KEY).where("known <= added")
-    return {
-        "daily_summary": summary.select(*marts.SUMMARY_COLUMNS),
-        "daily_snapshot": marts.daily_snapshot(summary, known.select(*marts.HISTORY_COLUMNS)),
-        "daily_trends": marts.daily_trends(summary, within=[batch]),
-        "extreme_days": appended_extremes(summary, batch),
-    }
+    earlier = max((name for name in visible_loads(spark, f"{store}/stations") if name < load), default=None)
+    stations, waiting, summaries = None, None, None
+    if earlier is not None:
+        stations, waiting = (read_loads(spark, f"{store}/{name}", loads=[earlier]) for name in ("stations", "waiting"))
+        summaries = read_loads(spark, f"{store}/daily_summary", loads=lambda name: name < load)
+
+    days = stage_table(staging.forecast_days(raw, carry=(batch,)), "forecast_days")
+    cursor = None if stations is None else stations.select("station_code", F.col("newest_extract").alias("__stored"))
+    observed = staging.current_observations(raw, lineage=True, carry=(batch,))
+    history = stage_table(marts.history_rows(newer_than_cursor(observed, ["station_code"], "extracted_at", cursor, batch), carry=[batch]), "added_history")
+    summary = stage_table(added_days(days, batch, stations), "added_summary")
+
+    seen = history.select("station_code", F.to_date("date_time").alias("date"), F.col(batch).alias("known"), "extracted_at", *_SEEN)
+    if waiting is not None:
+        seen = seen.unionByName(waiting.withColumn("known", F.lit(None)), allowMissingColumns=True)
+    shown = join_null_safe(seen, summary.select(*KEY, F.col(batch).alias("added")), KEY).where("known IS NULL OR known <= added")
+    everything = summary.withColumn("is_new", F.lit(True))
+    if summaries is not None:
+        touched = join_null_safe(summaries, summary.select("station_code").distinct(), ["station_code"], "left_semi")
+        everything = everything.unionByName(touched.withColumn("is_new", F.lit(False)))
+
+    left_behind = batch_ends(days, batch).drop(batch).unionByName(
+        history.select("station_code", F.col("extracted_at").alias("newest_extract")), allowMissingColumns=True)
+    if stations is not None:
+        left_behind = left_behind.unionByName(stations)
+    state = stage_table(left_behind.groupBy("station_code").agg(*[F.max(c).alias(c) for c in left_behind.columns if c != "station_code"]), "station_state")
+    open_dates = join_null_safe(seen.where("date IS NOT NULL"), state.select("station_code", "newest_date"), ["station_code"]).where(
+        "newest_date IS NULL OR date > newest_date")
+
+    write_load(history, f"{store}/observation_history", load, partition_by=[marts.HISTORY_MONTH])
+    write_load(summary, f"{store}/daily_summary", load, order_by=KEY)
+    write_load(marts.daily_snapshot(summary, shown.select(*marts.HISTORY_COLUMNS)), f"{store}/daily_snapshot", load, order_by=KEY)
+    write_load(marts.daily_trends(summary, within=[batch]), f"{store}/daily_trends", load, order_by=KEY)
+    write_load(appended_extremes(everything, batch, F.col("is_new")), f"{store}/extreme_days", load, order_by=KEY)
+    write_load(pick_max(open_dates, KEY, ["extracted_at"], [*_SEEN, "extracted_at"]), f"{store}/waiting", load)
+    write_load(state, f"{store}/stations", load)  # last: only now can the next load build on this one
+
+
+def _append_by_quarter(spark: SparkSession, raw: DataFrame, store: str) -> None:
+    """Appends extracts with a ``load_day`` in one call for each quarter, as if they had come load by load."""
+    quarter = F.trunc("load_day", "quarter")
+    for start in [r[0] for r in raw.select(quarter.alias("q")).distinct().orderBy("q").collect()]:
+        append_marts(spark, raw.where(quarter == F.lit(start)), store, start.isoformat())
 
 
 def marts_append_new_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the four marts fed once per UTC load day without revisions, and returns them side by side by station and date."""
+    store = new_work_path(spark, "appended_marts")
     raw = scan_raw(spark, data_dir).withColumn("load_day", utc_date("_loaded_at"))
-    stored = {name: write_table(spark, mart, name) for name, mart in append_marts(raw, raw_observations(spark, data_dir), "load_day").items()}
+    _append_by_quarter(spark, raw, store)
     shown = {
         "daily_snapshot": ["current_temperature", "current_extracted_at"],
         "daily_trends": ["delta_max_temp", "delta_min_temp", "delta_precipitation_prob", "delta_uv_index"],
         "extreme_days": ["hottest_day", "coldest_day", "wettest_day", "highest_uv_day"],
     }
-    out = stored["daily_summary"].select(*KEY, "last_updated", "avg_max_temp", "avg_min_temp", "avg_precipitation_prob", "max_uv_index",
-                                         "weather_conditions")
+    out = read_loads(spark, f"{store}/daily_summary").select(*KEY, "last_updated", "avg_max_temp", "avg_min_temp", "avg_precipitation_prob", "max_uv_index",
+                                                             "weather_conditions")
     for name, columns in shown.items():
-        out = join_null_safe(out, stored[name].select(*KEY, *columns), KEY, "left")
+        out = join_null_safe(out, read_loads(spark, f"{store}/{name}").select(*KEY, *columns), KEY, "left")
     return out
+
+
+def load_calendar(landed: DataFrame, syncs: DataFrame) -> DataFrame:
+    """For each ``day`` on which extracts ``landed`` or a load ran, the day of the load that takes what landed then (``load_day``).
+
+    ``landed`` has a row per UTC ``day`` with its number of extracts. A load runs on each day on which a sync succeeded and takes all that landed until then; what landed after the last
+    one has none. The calendar has one row a day, so its window is small.
+    """
+    ran = syncs.where("job_type = 'sync' AND status = 'succeeded' AND ended_at IS NOT NULL").select(utc_date("ended_at").alias("day"), F.lit(True).alias("ran")).distinct()
+    onward = Window.partitionBy(F.lit(0)).orderBy("day").rowsBetween(0, Window.unboundedFollowing)
+    return landed.join(ran, "day", "full").select("day", F.coalesce("landed", F.lit(0)).alias("landed"), F.col("ran").isNotNull().alias("ran"),
+                                                  F.min(F.when(F.col("ran"), F.col("day"))).over(onward).alias("load_day"))
+
+
+def scheduled_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Appends the extracts to stored marts on the days with a successful sync, and reports day by day what was loaded and what had to wait."""
+    store, raw = new_work_path(spark, "scheduled_marts"), scan_raw(spark, data_dir).withColumn("day", utc_date("_loaded_at"))
+    calendar = stage_table(load_calendar(raw.groupBy("day").agg(F.count("*").alias("landed")), read_table(spark, data_dir, "sync_jobs")), "load_calendar")
+    _append_by_quarter(spark, raw.join(calendar.where("load_day IS NOT NULL").select("day", "load_day"), "day").drop("day"), store)
+    report = calendar.join(calendar.groupBy(F.col("load_day").alias("day")).agg(F.sum("landed").alias("taken")), "day", "left")
+    for name, column in (("observation_history", "history_rows"), ("daily_summary", "summary_rows"), ("extreme_days", "extreme_rows")):
+        table = read_loads(spark, f"{store}/{name}")
+        if table is not None:
+            report = report.join(table.groupBy(F.col("load_day").alias("day")).agg(F.count("*").alias(column)), "day", "left")
+        else:
+            report = report.withColumn(column, F.lit(0))
+    so_far = Window.partitionBy(F.lit(0)).orderBy("day")
+    none = F.lit(0).cast("long")
+    return report.select("day", F.when(F.col("ran"), "loaded").otherwise("waiting").alias("status"), "landed", F.coalesce("taken", none).alias("taken"),
+                         (F.sum("landed").over(so_far) - F.coalesce(F.sum("taken").over(so_far), none)).alias("pending"),
+                         *[F.coalesce(c, none).alias(c) for c in ("history_rows", "summary_rows", "extreme_rows")])

@@ -10,7 +10,7 @@ from cirrus.functions.text import surrogate_key, url_host, url_parameter, url_pa
 from cirrus.functions.values import seconds_between, utc_date, utc_text
 from cirrus.operators.aggregates import column_profile, column_values
 from cirrus.operators.reshape import nullcheck_table, pivot, star, unpivot
-from cirrus.operators.windows import pick_max
+from cirrus.operators.windows import drop_superseded, pick_max
 from cirrus.plans import marts, staging
 from cirrus.plans.model_jobs import history_of
 from cirrus.sources.tables import RAW_EXTRACTS, read_table, scan_raw
@@ -47,12 +47,10 @@ def surrogate_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_extracts(raw: DataFrame) -> DataFrame:
     """One raw row per (station, extraction time): the highest generation, then the latest load,
-    then the greatest raw id. Rows without a station code are dropped. Idempotent."""
-    coded = raw.select(staging.station_code().alias("station_code"), *[F.col(c) for c in RAW_EXTRACTS.fieldNames()])
-    coded = coded.where(F.col("station_code").isNotNull())
-    rest = [c for c in RAW_EXTRACTS.fieldNames() if c != "_extracted_at"]
-    best = pick_max(coded, ["station_code", "_extracted_at"], ["_generation_id", "_loaded_at", "_raw_id"], rest)
-    return best.select("station_code", *RAW_EXTRACTS.fieldNames())
+    then the greatest raw id. Rows without a station code are dropped. Idempotent. ``raw`` must be a stored table."""
+    coded = raw.withColumn("station_code", staging.station_code()).where("station_code IS NOT NULL")
+    newest = drop_superseded(coded, ["station_code", "_extracted_at"], ["_generation_id", "_loaded_at", "_raw_id"])
+    return newest.select("station_code", *RAW_EXTRACTS.fieldNames())
 
 
 def dedupe_extracts_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,18 +9,14 @@ touched stations' rows), so a batch replayed after a failure changes nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cirrus.operators.commits import merge_loads, read_loads, write_load
-from cirrus.operators.incremental import replace_rows
-from cirrus.operators.joins import join_null_safe
 from cirrus.plans import marts, staging
+from cirrus.plans.mart_loads import BUCKET, refresh_stations, with_bucket
 from cirrus.session import stage_table
 from cirrus.sources.tables import RAW_EXTRACTS
 
-BUCKET = "station_bucket"
-
 
 def read_landed_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
@@ -54,12 +50,8 @@ def stream_observations(spark: SparkSession, stream: DataFrame, target: str, che
     return _run(stream, apply, checkpoint, available_now)
 
 
-def _with_bucket(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.coalesce(F.col("station_code"), F.lit(""))), F.lit(buckets)))
-
-
 def stream_marts(spark: SparkSession, stream: DataFrame, targets: dict[str, str], checkpoint: str,
-                 available_now: bool = True, buckets: int = 64) -> StreamingQuery:
+                 available_now: bool = True, buckets: int = 16) -> StreamingQuery:
     """Keeps the history, daily summary, snapshot, trends and extremes current as extracts land.
 
     ``targets`` names folders for 'landed', 'history', 'daily_summary', 'daily_snapshot',
@@ -73,20 +65,12 @@ def stream_marts(spark: SparkSession, stream: DataFrame, targets: dict[str, str]
     stream has started. Read the marts with :func:`read_mart`.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        days, load = _with_bucket(staging.forecast_days(batch), buckets), f"batch-{batch_id}"
+        days, load = with_bucket(staging.forecast_days(batch), buckets), f"batch-{batch_id}"
         write_load(days, targets["landed"], load, partition_by=[BUCKET])
         merge_loads(spark, targets["landed"], days.schema, [BUCKET], keep=load)  # this batch may still be repeated, earlier ones are done
         marts.add_observations(staging.current_observations(batch, lineage=True), targets["history"], load)
-        touched = stage_table(_with_bucket(batch.select(staging.station_code().alias("station_code")), buckets).distinct(), "touched-stations")
-        numbers = [r[0] for r in touched.select(BUCKET).distinct().collect()]
-        landed = read_loads(spark, targets["landed"], days.schema).where(F.col(BUCKET).isin(numbers))
-        landed = join_null_safe(landed, touched.select("station_code"), ["station_code"], "left_semi").drop(BUCKET)
-        summary = stage_table(marts.daily_summary(staging.fill_forecast_days(landed)), "summary")  # read four times
-        history = join_null_safe(marts.read_merged_history(spark, targets["history"]), touched.select("station_code"), ["station_code"], "left_semi")
-        fresh = {"daily_summary": summary, "daily_snapshot": marts.daily_snapshot(summary, history),
-                 "daily_trends": marts.daily_trends(summary), "extreme_days": marts.extreme_days(summary)}
-        for name, mart in fresh.items():
-            replace_rows(_with_bucket(mart, buckets), touched, targets[name], ["station_code"], BUCKET)
+        touched = stage_table(with_bucket(batch.select(staging.station_code().alias("station_code")), buckets).distinct(), "touched-stations")
+        refresh_stations(read_loads(spark, targets["landed"], days.schema), marts.read_merged_history(spark, targets["history"]), touched, targets)
 
     return _run(stream, apply, checkpoint, available_now)
 

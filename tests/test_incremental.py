@@ -127,6 +127,10 @@ def test_restated_marts_equal_full_rebuild_and_repeat_changes_nothing(spark, dat
         stored = mart_loads.read_loads(spark, f"{store}/{name}", mart.schema)
         assert bag(stored.collect()) == bag(mart.collect()), name
         assert changes[name].stored == mart.count() and changes[name].inserted > 0
+    station, rest = raw.where("municipio LIKE '%50000000%'"), str(tmp_path / "one")
+    mart_loads.restate_marts(spark, raw, rest, "all")
+    untouched = {r["mart"]: r for r in mart_loads.restate_marts(spark, station, rest, "one station again").collect()}
+    assert all(r["inserted"] == r["removed"] == 0 and r["stored"] == changes[name].stored for name, r in untouched.items())
     again = mart_loads.restate_marts(spark, raw.where(~early), store, "late").collect()
     assert [(r.inserted, r.changed, r.removed) for r in again] == [(0, 0, 0)] * 4
 

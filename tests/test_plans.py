@@ -70,3 +70,16 @@ def test_history_load_has_no_whole_station_window(spark, data_root):
     # The only window runs over one row per (station, load day), after a partial aggregation.
     window_part = plan[plan.index("Window"):]
     assert "HashAggregate" in window_part
+
+
+def test_deduplication_sorts_no_documents(spark, sf0001):
+    from cirrus.plans.report_jobs import dedupe_extracts_job
+
+    plan = _plan(dedupe_extracts_job(spark, sf0001))
+    assert "BroadcastHashJoin" in plan and "Sort" not in plan and "hashpartitioning" not in plan
+    spark.conf.set("spark.cirrus.scanPartitions", "5")
+    try:
+        spread = dedupe_extracts_job(spark, sf0001).count()
+    finally:
+        spark.conf.unset("spark.cirrus.scanPartitions")
+    assert spread == dedupe_extracts_job(spark, sf0001).count()
