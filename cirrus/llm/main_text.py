@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from itertools import groupby
 
@@ -26,7 +27,7 @@ ANCHORS = set("main article h1".split())  # elements that tell where the text of
 # An opening tag on the left ends an open element on the right, as browsers do for omitted end tags.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
         "option": {"option"}} | {b: {"p"} for b in BLOCKS - {"li", "dt", "dd", "tr", "td", "th", "html", "body"}}
-UNWANTED = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|menu|modal|nav\w*|newsletter|notice|"
+UNWANTED = re.compile(r"(?:^|[\s_-])(?:ads?|alerts?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|menu|modal|nav\w*|newsletter|notice|"
                       r"pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 LAYOUT = re.compile(r"(?<!\S)(?:no|has|with|without|elementor)[_-]\S*", re.I)  # names that tell how a page is built, not what an element is
 DISCUSSION = re.compile(r"(?<!\S)(?:comments?|disqus|replies|respond)(?![^\s_-])", re.I)
@@ -51,6 +52,16 @@ def parse(page: str) -> Element:
     root = here = Element("html")
     elements = []
     at = 0
+    opened: Counter[str] = Counter()  # open elements by name, so that only tags that end one look for it
+
+    def leave(node: Element) -> Element:
+        """Ends ``node`` and all that is open inside it."""
+        inner = here
+        while inner is not node.parent:
+            opened[inner.name] -= 1
+            inner = inner.parent
+        return inner
+
     while match := MARKUP.search(page, at):
         if match.start() > at:
             here.children.append(page[at:match.start()])
@@ -58,21 +69,22 @@ def parse(page: str) -> Element:
         if not name:
             continue
         if match["close"]:
-            node = here
-            while node.parent is not None and node.name != name:
-                node = node.parent
-            if node.parent is not None:
-                here = node.parent
+            if opened[name]:
+                node = here
+                while node.name != name:
+                    node = node.parent
+                here = leave(node)
             continue
         if name in OPAQUE:
             end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
-        node = here
+        node = here if any(opened[n] for n in ENDS.get(name, ())) else root
         while node.parent is not None and node.name not in ("table", "ul", "ol", "dl", "div", "article", "section", "body"):
-            if node.name in ENDS.get(name, ()):
-                here = node.parent
-            node = node.parent
+            up = node.parent
+            if node.name in ENDS[name]:
+                here = leave(node)
+            node = up
         marks = " ".join(a.strip("\"'") for a in ATTRIBUTE.findall(match["rest"])) if match["rest"] else ""
         named = bool(marks and name not in ("html", "body", "article", "main") and UNWANTED.search(LAYOUT.sub("", marks)))
         child = Element(name, here, (named or name in FURNITURE) and not (name == "header" and _inside(here, "article")),
@@ -81,6 +93,7 @@ def parse(page: str) -> Element:
         here.children.append(child)
         if name not in EMPTY and not match[0].endswith("/>"):
             here = child
+            opened[name] += 1
     here.children.append(page[at:])
     _spare_wrappers(root, elements)
     return root
@@ -89,7 +102,8 @@ def parse(page: str) -> Element:
 def _spare_wrappers(root: Element, elements: list[Element]) -> None:
     """Keeps elements that look like furniture but enclose the text of the page, such as a form around everything.
 
-    These hold the main element, or a heading of the first rank or most of the letters outside links. Where an article or main element
+    These hold the main element, or a heading of the first rank or most of the letters outside links. But where paragraphs stand free of furniture, most letters do not
+    count, so that a long notice stays furniture, and neither does the heading if others stand free too, as with a site's name above the page. Where an article or main element
     stands free of furniture, only parts of such an element can enclose text; elsewhere, so does what holds an article.
     ``elements`` are in page order.
     """
@@ -107,9 +121,12 @@ def _spare_wrappers(root: Element, elements: list[Element]) -> None:
         covered[id(node)] = covered[id(node.parent)] or node.dropped
         inside[id(node)] = inside[id(node.parent)] or node.parent.name in ("article", "main")
     free = any(n.name in ("article", "main") and not n.discussion and not covered[id(n)] for n in elements)
+    loose = {n.name for n in elements if not covered[id(n)] and n.plain}
+    paragraphs, headings = bool(loose & {"p", "pre", "blockquote"}), bool(loose & HEADINGS)
     for node in elements:
+        titled = "h1" in node.holds and (inside[id(node)] or not (paragraphs and headings))
         if node.dropped and ("main" in node.holds or not free and "article" in node.holds
-                             or (inside[id(node)] or not free) and ("h1" in node.holds or 2 * node.plain > root.plain and not node.discussion)):
+                             or (inside[id(node)] or not free) and (titled or 2 * node.plain > root.plain and not paragraphs and not node.discussion)):
             node.dropped = False
 
 

@@ -5,6 +5,7 @@ import os
 import random
 import re
 import textwrap
+import time
 import zlib
 
 import numpy as np
@@ -221,6 +222,23 @@ def test_main_text_leaves_page_furniture_out(spark):
     assert {r["id"]: r["text"] for r in extract_main_text(pages).collect()} == {1: "", 2: "", 3: "", 4: "plain <text>", 5: "deep"}
 
 
+def test_main_text_leaves_notices_and_site_names_out():
+    text = "The river, the stones and the morning light."
+    notice = f"<div class=cookie-notice><p>{'We use cookies, and so do our partners. ' * 20}</p></div>"
+    assert main_text(f"<body>{notice}<div><h2>Title</h2><p>{text}</p></div></body>") == f"Title\n{text}"
+    assert main_text(f"<body>{notice}<p>{text}</p></body>") == text
+    assert main_text(f"<body><main><h1>Title</h1><div class='alert'>Our office is closed today.</div><p>{text}</p></main></body>") == f"Title\n{text}"
+    site = "<header><h1>The Daily Stone</h1><p>News from the river</p></header>"
+    assert main_text(f"<body>{site}<div><h2>Title</h2><p>{text}</p></div></body>") == f"Title\n{text}"
+
+
+def test_main_text_is_quick_on_unclosed_tags():
+    start = time.process_time()
+    assert main_text("<p>" + "<b>x " * 20_000) == " ".join("x" * 20_000)
+    assert main_text("<b>x " * 20_000 + "</i>" * 20_000) == " ".join("x" * 20_000)
+    assert time.process_time() - start < 8
+
+
 def test_main_text_keeps_short_parts_beside_long_ones():
     long, short = "The river, the stones and the light. " * 9, "One short part, with a comma."
     parts = f"<section>{f'<p>{long}</p>' * 10}</section><section><p>{short}</p></section><ul><li>first</li></ul><table><tr><td>cell</td></tr></table>"
