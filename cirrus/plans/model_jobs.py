@@ -108,20 +108,20 @@ def daily_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(spark, build_summary(spark, data_dir), "daily_summary")
 
 
-def daily_trends_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day-to-day trends per station, written as a table."""
-    return write_table(spark, marts.daily_trends(build_summary(spark, data_dir)), "daily_trends")
+def daily_trends_job(spark: SparkSession, data_dir: str, summary: DataFrame | None = None) -> DataFrame:
+    """Day-to-day trends per station, written as a table; from a stored ``summary`` if given, without reading extracts."""
+    return write_table(spark, marts.daily_trends(build_summary(spark, data_dir) if summary is None else summary), "daily_trends")
 
 
-def extreme_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extreme days per station, written as a table."""
-    return write_table(spark, marts.extreme_days(build_summary(spark, data_dir)), "extreme_days")
+def extreme_days_job(spark: SparkSession, data_dir: str, summary: DataFrame | None = None) -> DataFrame:
+    """Extreme days per station, written as a table; from a stored ``summary`` if given, without reading extracts."""
+    return write_table(spark, marts.extreme_days(build_summary(spark, data_dir) if summary is None else summary), "extreme_days")
 
 
-def daily_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summary joined to the day's last observation from the history, written as a table."""
-    return write_table(spark, marts.daily_snapshot(build_summary(spark, data_dir), history_of(spark, data_dir)),
-                       "daily_snapshot")
+def daily_snapshot_job(spark: SparkSession, data_dir: str, summary: DataFrame | None = None, history: DataFrame | None = None) -> DataFrame:
+    """Summary joined to the day's last observation from the history, written as a table; from a stored ``summary`` and ``history`` where given."""
+    summary = build_summary(spark, data_dir) if summary is None else summary
+    return write_table(spark, marts.daily_snapshot(summary, history_of(spark, data_dir) if history is None else history), "daily_snapshot")
 
 
 def observation_history_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:

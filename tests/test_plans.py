@@ -83,3 +83,14 @@ def test_deduplication_sorts_no_documents(spark, sf0001):
     finally:
         spark.conf.unset("spark.cirrus.scanPartitions")
     assert spread == dedupe_extracts_job(spark, sf0001).count()
+
+
+def test_marts_from_a_stored_summary_read_no_extracts(spark, odd, tmp_path):
+    from cirrus.plans import model_jobs
+    from tests.support import bag
+
+    summary, history = model_jobs.daily_summary_job(spark, odd), model_jobs.observation_history_job(spark, odd)
+    nowhere = str(tmp_path)
+    assert bag(model_jobs.daily_trends_job(spark, nowhere, summary).collect()) == bag(model_jobs.daily_trends_job(spark, odd).collect())
+    assert bag(model_jobs.extreme_days_job(spark, nowhere, summary).collect()) == bag(model_jobs.extreme_days_job(spark, odd).collect())
+    assert bag(model_jobs.daily_snapshot_job(spark, nowhere, summary, history).collect()) == bag(model_jobs.daily_snapshot_job(spark, odd).collect())
