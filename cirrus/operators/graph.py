@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cirrus.functions.arithmetic import EARTH_RADIUS_MI, KM_PER_MILE, haversine_distance
-from cirrus.session import discard, new_work_path, stage_at
+from cirrus.session import discard, new_work_path, stage_at, stage_table
+
+HALF_WAY_ROUND_KM = 20100.0  # no two points of the earth are further apart
 
 
 class _Steps:
@@ -112,3 +114,65 @@ def proximity_links(points: DataFrame, max_km: float, id_col: str = "id", lat: s
     pairs = probes.join(targets, ["c0", "c1", "c2"]).where(F.col("a") < F.col("b"))
     pairs = pairs.withColumn("km", haversine_distance("lat_a", "lon_a", "lat_b", "lon_b", unit="km"))
     return pairs.where(F.col("km") <= F.lit(max_km)).select("a", "b", "km")
+
+
+def proximity_groups(points: DataFrame, max_km: float, links: DataFrame | None = None, layer: str | None = None) -> DataFrame:
+    """``id`` and ``component`` of points (``id``, ``lat``, ``lon``) connected by hops of at most ``max_km`` km.
+
+    With ``layer``, only points with the same value of that column are connected by distance; ``links`` (``src``, ``dst``) connects further ones. Ids may be of any type with an
+    order; the smallest of a group names it.
+
+    The groups are exact, but most distances are never computed. Points that share a small cell are close enough to be one group, and so are those of two cells that lie well
+    within the distance. Only cells near the limit, whose points are not connected in another way, are compared point by point.
+    """
+    fine = max_km / 10
+    spread = fine * 3 ** 0.5 * 1.02  # the longest way across a cell, along the ground
+    cells = F.concat_ws(":", *[c.cast("string") for c in _unit_grid(F.col("lat"), F.col("lon"), fine)])
+    placed = points.select("id", "lat", "lon", cells.alias("cell"), (F.col(layer) if layer else F.lit(0)).alias("layer"))
+    hubs = placed.groupBy("layer", "cell").agg(F.min("id").alias("hub"))
+    placed = stage_table(placed.join(hubs, ["layer", "cell"]), "proximity-points")
+    hubs = placed.select("layer", "cell", "hub").distinct()
+    corners = placed.groupBy("cell").agg(F.min(F.struct("lat", "lon")).alias("at")).select(F.col("cell").alias("id"), "at.lat", "at.lon")
+    near = proximity_links(corners, max_km + 2 * spread)
+    pairs = hubs.withColumnsRenamed({"cell": "a", "hub": "src"}).join(near, "a").join(hubs.withColumnsRenamed({"cell": "b", "hub": "dst"}), ["layer", "b"])
+    pairs = stage_table(pairs.select("src", "dst", (F.col("km") <= max_km - 2 * spread).alias("sure")), "proximity-cells")
+
+    known = placed.select(F.col("id").alias("src"), F.col("hub").alias("dst")).unionByName(pairs.where("sure").select("src", "dst"))
+    groups = connected_components(points, known if links is None else known.unionByName(links.select("src", "dst")))
+    groups = stage_table(groups, "proximity-groups")
+
+    def side(end: str) -> DataFrame:
+        return groups.select(F.col("id").alias(end), F.col("component").alias(f"{end}_group"))
+
+    def members(end: str) -> DataFrame:
+        return placed.select(F.col("hub").alias(end), F.col("lat").alias(f"{end}_lat"), F.col("lon").alias(f"{end}_lon"))
+
+    apart = pairs.where("not sure").join(side("src"), "src").join(side("dst"), "dst").where("src_group != dst_group")
+    touching = apart.join(members("src"), "src").join(members("dst"), "dst").where(
+        haversine_distance("src_lat", "src_lon", "dst_lat", "dst_lon", unit="km") <= max_km)
+    joined = link_labels(touching.select(F.col("src_group").alias("src"), F.col("dst_group").alias("dst")))
+    onward = joined.select(F.col("id").alias("component"), F.col("component").alias("next"))
+    return groups.join(onward, "component", "left").select("id", F.coalesce("next", "component").alias("component"))
+
+
+def nearest_points(points: DataFrame, k: int, start_km: float = 25.0) -> DataFrame:
+    """The ``k`` nearest other points of every point (``id``, ``lat``, ``lon``), or all if there are fewer, as ``id``, ``other`` and ``km``.
+
+    At equal distance the smaller id comes first. The search starts close by and widens only for points that have not found enough.
+    """
+    found, seeking, radius = None, None, start_km
+    order = Window.partitionBy("id").orderBy("km", "other")
+    while seeking is None or not seeking.isEmpty():
+        links = proximity_links(points, radius)
+        both = links.select(F.col("a").alias("id"), F.col("b").alias("other"), "km").unionByName(links.select(F.col("b").alias("id"), F.col("a").alias("other"), "km"))
+        both = both if seeking is None else both.join(seeking, "id", "left_semi")
+        near = stage_table(both.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k), "nearest")
+        if radius >= HALF_WAY_ROUND_KM:
+            complete, seeking = near, points.select("id").limit(0)
+        else:
+            enough = near.where(F.col("place") == k).select("id")
+            complete = near.join(enough, "id", "left_semi")
+            seeking = stage_table((points if seeking is None else seeking).select("id").join(enough, "id", "left_anti"), "nearest-open")
+        found = complete if found is None else found.unionByName(complete)
+        radius = min(radius * 4, HALF_WAY_ROUND_KM)
+    return found.select("id", "other", "km")
