@@ -36,6 +36,7 @@ PROPOSED = {
 }
 PROPOSAL_NEEDED = {"phone": r"[0-9][ .-][0-9]|\)[ .-][0-9]", "email": r"[\[(]at[\])]", "secret": "[:=]"}
 CONTEXT = 24  # characters before a candidate that its features see
+BLOCK = 200  # matches that are worked on together, so that the work on a text grows with its length and not with the square of it
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -43,19 +44,34 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def _blocks(items: Column) -> Column:
+    """The items in runs of up to ``BLOCK``; one empty run if there are none."""
+    return _let(items, lambda a: F.transform(F.sequence(F.lit(0), F.floor(F.greatest(F.size(a) - 1, F.lit(0)) / BLOCK).cast("int")),
+                                             lambda i: F.slice(a, i * BLOCK + 1, BLOCK)))
+
+
 def _found(text: Column, pattern: str, needed: str) -> Column:
     """Matches of a pattern as structs (start, end, value), in code points with the end exclusive."""
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
 
-    def add(done: Column, pair: Column) -> Column:
-        start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + F.char_length(pair["gap"])
+    def last(done: Column, otherwise: Column) -> Column:
+        return F.coalesce(F.try_element_at(done, F.lit(-1)), otherwise)
+
+    def add(done: Column, pair: Column, offset: Column) -> Column:
+        start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], offset) + pair["gap"]
         return F.concat(done, F.array(F.struct(start.alias("start"), (start + F.char_length(pair["value"])).alias("end"),
                                                pair["value"].alias("value"))))
 
+    def from_offsets(blocks: Column) -> Column:
+        sizes = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), lambda n, p: n + p["gap"] + F.char_length(p["value"])))
+        ends = F.aggregate(sizes, F.array().cast("array<int>"), lambda done, n: F.concat(done, F.array(last(done, F.lit(0)) + n)))
+        return F.flatten(F.zip_with(blocks, F.concat(F.array(F.lit(0)), F.slice(ends, 1, F.size(blocks) - 1)),
+                                    lambda b, offset: F.aggregate(b, none, lambda done, pair: add(done, pair, offset))))
+
     def place(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern, -1), 1, F.size(values))
-        pairs = F.zip_with(gaps, values, lambda g, v: F.struct(g.alias("gap"), v.alias("value")))
-        return F.when(F.size(values) > 0, F.aggregate(pairs, none, add)).otherwise(none)
+        pairs = F.zip_with(gaps, values, lambda g, v: F.struct(F.char_length(g).alias("gap"), v.alias("value")))
+        return F.when(F.size(values) > 0, _let(_blocks(pairs), from_offsets)).otherwise(none)
 
     return F.when(text.rlike(needed), _let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), place)).otherwise(none)
 
@@ -151,11 +167,19 @@ def _spans(spark: SparkSession, text: Column) -> tuple[Column, Column]:
         return placed(kind, F.filter(_found(text, FIXED[kind], NEEDED[kind]), lambda m: _valid(kind, m["value"])))
 
     def likely(kind: str) -> Column:
-        def chosen(m: Column) -> Column:
-            before = F.substring(text, F.greatest(m["start"] - CONTEXT, F.lit(0)) + 1, F.least(m["start"], F.lit(CONTEXT)))
-            return boosted_trees.score_column(trees, _features(F.lit(kind), m["value"], before)) >= threshold
+        def chosen(block: Column) -> Column:
+            start = F.greatest(block[0]["start"] - CONTEXT, F.lit(0))
+            around = F.struct(start.alias("start"), F.substring(text, start + 1, F.element_at(block, -1)["start"] - start).alias("text"))
 
-        return placed(kind, F.filter(_found(text, PROPOSED[kind], PROPOSAL_NEEDED[kind]), chosen))
+            def score(m: Column, near: Column) -> Column:
+                before = F.substring(near["text"], F.greatest(m["start"] - CONTEXT, F.lit(0)) - near["start"] + 1, F.least(m["start"], F.lit(CONTEXT)))
+                return boosted_trees.score_column(trees, _features(F.lit(kind), m["value"], before))
+
+            return _let(around, lambda near: F.filter(block, lambda m: score(m, near) >= threshold))
+
+        found = _let(_found(text, PROPOSED[kind], PROPOSAL_NEEDED[kind]), lambda all_: F.when(F.size(all_) == 0, all_).otherwise(
+            F.flatten(F.transform(_blocks(all_), chosen))))
+        return placed(kind, found)
 
     return F.concat(*map(valid, FIXED)), F.concat(*map(likely, PROPOSED))
 
@@ -174,11 +198,12 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 
 def _merged(fixed: Column, proposed: Column) -> Column:
-    def free(f: Column, p: Column) -> Column:
-        return F.filter(p, lambda x: ~F.exists(f, lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"])))
+    def free(f: Column, block: Column) -> Column:
+        near = F.filter(f, lambda y: (y["start"] < F.array_max(block["end"])) & (block[0]["start"] < y["end"]))
+        return _let(near, lambda n: F.filter(block, lambda x: ~F.exists(n, lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]))))
 
     return _let(F.struct(fixed.alias("f"), proposed.alias("p")), lambda s: F.when(F.size(s["p"]) == 0, s["f"]).otherwise(
-        F.array_sort(F.concat(s["f"], free(s["f"], s["p"])))))
+        F.array_sort(F.concat(s["f"], F.flatten(F.transform(_blocks(F.array_sort(s["p"])), lambda block: free(s["f"], block)))))))
 
 
 def redact_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -191,14 +216,19 @@ def redact_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     names = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
-    def cut(done: Column, span: Column) -> Column:
-        kept = F.substring(text, done["at"] + 1, span["start"] - done["at"])
+    def cut(done: Column, span: Column, piece: Column) -> Column:
+        kept = F.substring(piece["text"], done["at"] - piece["at"] + 1, span["start"] - done["at"])
         fresh = F.concat(done["parts"], F.array(kept, F.element_at(names, span["rank"] + 1)))
         return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.when(span["start"] >= done["at"], fresh).otherwise(done["parts"]).alias("parts"))
 
+    def cut_block(done: Column, block: Column) -> Column:
+        piece = F.struct(done["at"].alias("at"), F.substring(text, done["at"] + 1, F.array_max(block["end"]) - done["at"]).alias("text"))
+        redone = _let(piece, lambda p: F.aggregate(block, F.struct(p["at"].alias("at"), start["parts"].alias("parts")), lambda d, span: cut(d, span, p)))
+        return _let(redone, lambda r: F.struct(r["at"].alias("at"), F.concat(done["parts"], F.array(F.array_join(r["parts"], ""))).alias("parts")))
+
     def rest(done: Column) -> Column:
         return F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.char_length(text)))
 
     spans = _merged(F.array_sort(fixed), proposed)
-    redacted = _let(spans, lambda s: F.when(F.size(s) == 0, text).otherwise(F.aggregate(s, start, cut, rest)))
+    redacted = _let(spans, lambda s: F.when(F.size(s) == 0, text).otherwise(F.aggregate(_blocks(s), start, cut_block, rest)))
     return docs.withColumn(text_col, redacted)
