@@ -103,22 +103,42 @@ class LineModel:
         return labels
 
 
+def _spliced(texts: list[tuple[np.ndarray, int]], longest: int = 12) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each text, some of its lines between lines of a text of the other label, with the label of every line.
+
+    Texts that are all content or all boilerplate cannot show how often a page changes from one to the other.
+    """
+    rng, out = np.random.Generator(np.random.PCG64(5)), []
+    for lines, label in texts:
+        others = [x for x, y in texts if y != label]
+        around = others[rng.integers(len(others))]
+        parts = []
+        for source, kind in ((around, 1 - label), (lines, label), (around, 1 - label)):
+            start = rng.integers(len(source))
+            part = source[start:start + rng.integers(1, longest + 1)]
+            parts.append((part, np.full(len(part), kind)))
+        out.append((np.concatenate([p for p, _ in parts]), np.concatenate([k for _, k in parts])))
+    return out
+
+
 def fit_line_model(texts: list[tuple[np.ndarray, int]], steps: int = 100, rate: float = 1.5, decay: float = 0.01, max_lines: int = 60) -> LineModel:
     """Maximum likelihood by gradient ascent, from line features of texts whose lines all have one known label.
 
-    Longer texts are read in runs of ``max_lines`` lines.
+    Longer texts are read in runs of ``max_lines`` lines. As many sequences that change between the labels are spliced from them.
     """
     emissions, transitions = np.zeros((len(FEATURES), 2)), np.zeros((2, 2))
     texts = [(x, y) for x, y in texts if len(x)]
     if len({y for _, y in texts}) < 2:
         return LineModel(emissions, transitions)
-    runs = [(x[i:i + max_lines], y, 1 / len(x) / len(texts)) for x, y in texts for i in range(0, len(x), max_lines)]
+    known = [(x, np.full(len(x), y)) for x, y in texts] + _spliced(texts)
+    runs = [(x[i:i + max_lines], y[i:i + max_lines], 1 / len(x) / len(known)) for x, y in known for i in range(0, len(x), max_lines)]
     longest = max(len(x) for x, _, _ in runs)
     lines, live = np.zeros((len(runs), longest, len(FEATURES))), np.zeros((len(runs), longest), bool)
-    for i, (x, _, _) in enumerate(runs):
-        lines[i, :len(x)], live[i, :len(x)] = x, True
-    truth = np.eye(2)[[y for _, y, _ in runs]]
+    truth = np.zeros((len(runs), longest, 2))
+    for i, (x, y, _) in enumerate(runs):
+        lines[i, :len(x)], live[i, :len(x)], truth[i, :len(x)] = x, True, np.eye(2)[y]
     weight = np.array([w for _, _, w in runs])  # each text counts the same
+    actual = np.einsum("ntj,ntk,n->jk", truth[:, :-1], truth[:, 1:], weight)
     for _ in range(steps):
         scores = lines @ emissions
         ahead, behind = np.zeros_like(scores), np.zeros_like(scores)
@@ -130,13 +150,12 @@ def fit_line_model(texts: list[tuple[np.ndarray, int]], steps: int = 100, rate:
             behind[:, t] = np.where(live[:, t + 1, None], after, 0.0)
         total = np.logaddexp.reduce(ahead[:, -1], axis=1)
         chance = np.exp(ahead + behind - total[:, None, None]) * live[:, :, None]
-        gap = (truth[:, None, :] * live[:, :, None] - chance) * weight[:, None, None]
+        gap = (truth - chance) * weight[:, None, None]
         emissions += rate * (np.einsum("ntf,ntk->fk", lines, gap) - decay * emissions / 10)
         pairs = ahead[:, :-1, :, None] + transitions + (scores + behind)[:, 1:, None, :] - total[:, None, None, None]
         seen = live[:, 1:, None, None]
         expected = (np.exp(np.where(seen, pairs, -np.inf)) * weight[:, None, None, None]).sum(axis=(0, 1))
-        actual = np.einsum("nk,n->k", truth, weight * live[:, 1:].sum(axis=1))
-        transitions += rate * (np.diag(actual) - expected - decay * transitions / 10)
+        transitions += rate * (actual - expected - decay * transitions / 10)
     return LineModel(emissions, transitions)
 
 

@@ -74,6 +74,16 @@ def test_redaction_keeps_everything_else(spark):
     assert {r["doc_id"]: r["text"] for r in left.collect()} == {0: "é [EMAIL], [IP] end", 1: None, 2: "", 3: "nothing here"}
 
 
+def test_texts_with_thousands_of_matches_are_redacted_whole(spark):
+    # Addresses and numbers made up for the test.
+    parts = [("ann@mail.example.org", "[EMAIL]"), ("10.2.3.4", "[IP]"), ("please call (312) 555-0147", "please call [PHONE]"), ("wörds only", "wörds only"),
+             ("+34 600 100 200", "[PHONE]"), ('token = "9f3ac2d41b77e05c"', "[SECRET]\"")]
+    chosen = [random.Random(6).choice(parts) for _ in range(9000)]
+    docs = _docs(spark, [", ".join(c[0] for c in chosen[:n]) for n in (9000, 401, 400, 201, 200, 1)])
+    found = {r["doc_id"]: r["text"] for r in redact_personal_data(docs).collect()}
+    assert found == {i: ", ".join(c[1] for c in chosen[:n]) for i, n in enumerate((9000, 401, 400, 201, 200, 1))}
+
+
 def test_byte_pairs_equal_the_tokenizers_library(spark):
     from tokenizers import Tokenizer
 
@@ -164,6 +174,18 @@ def test_quality_separates_labelled_documents(spark, data_root):
     assert (untrained.label(np.ones((3, len(model.emissions)))) == CONTENT).all() and BOILERPLATE != CONTENT
 
 
+def test_quality_keeps_prose_between_menus(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    model = train_line_model(docs, spark.read.parquet(f"{data_root}/sf0.01/labels.parquet"))
+    menu = ["Home | News | Contact", "LOGIN", "Share * Print * Save"]
+    prose = ["The old mill by the river was sold last autumn.", "Its new owners come from the next valley and have baked bread for thirty years.",
+             "They kept the wheel, which still turns when the snow melts.", "Most of the flour goes to three small shops in town.",
+             "On Saturdays visitors may watch how the stones are cleaned, and children get a bun.", "Nobody expected that so many people would come.",
+             "By noon the yard is full, and the last loaf is gone well before closing time.", "Next year a second oven will be built behind the barn."]
+    labels = model.label(describe_text("\n".join(menu + prose + menu).encode()).lines)
+    assert labels.tolist() == [BOILERPLATE] * 3 + [CONTENT] * 8 + [BOILERPLATE] * 3
+
+
 def test_quality_learns_from_long_texts(spark):
     good, bad = "The river and the stones lay in the morning light.\n" * 3, "".join(f"LOGIN {i} | MENU\n" for i in range(150))
     docs = _docs(spark, [good, bad] * 5)
