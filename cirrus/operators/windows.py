@@ -57,6 +57,7 @@ def nearest_non_null(
     order_by: Sequence[str],
     before: bool | Sequence[str] = True,
     after: bool | Sequence[str] = True,
+    carried: DataFrame | None = None,
 ) -> DataFrame:
     """Adds ``prev_<c>`` and/or ``next_<c>``: nearest non-NULL value of ``c`` before / after each row.
 
@@ -66,6 +67,8 @@ def nearest_non_null(
     (keys, segment) gives each row its in-segment neighbours and each segment its first and last
     non-NULL values; one row per segment then feeds a window over the segments of a series.
     Both branches read the same shuffle, so the input is scanned once.
+
+    With ``carried`` (see :func:`carry_edges`) ``df`` may hold only some segments, each whole: the values of the others are taken from there.
     """
     need_prev = [c for c in value_cols if (before is True or (before and c in before))]
     need_next = [c for c in value_cols if (after is True or (after and c in after))]
@@ -76,23 +79,26 @@ def nearest_non_null(
     out = df.withColumn(f"{_PFX}rn", F.row_number().over(local))
     for c in need_prev:
         out = out.withColumn(f"{_PFX}lp_{c}", F.expr(f"lag(`{c}`) IGNORE NULLS").over(local))
-        out = out.withColumn(f"{_PFX}last_{c}", F.last(c, ignorenulls=True).over(whole))
+        if carried is None:
+            out = out.withColumn(f"{_PFX}last_{c}", F.last(c, ignorenulls=True).over(whole))
     for c in need_next:
         out = out.withColumn(f"{_PFX}ln_{c}", F.expr(f"lead(`{c}`) IGNORE NULLS").over(local))
-        out = out.withColumn(f"{_PFX}first_{c}", F.first(c, ignorenulls=True).over(whole))
-
-    # One row per segment carries its boundary values across the segments of the series.
-    seg_order = [F.col(f"{_PFX}s0n").desc(), F.col(f"{_PFX}s0v")]  # NULL segment first, then ascending
-    across = Window.partitionBy(*key_parts).orderBy(*seg_order)
-    summary = out.where(F.col(f"{_PFX}rn") == 1)
-    carried = []
-    for c in need_prev:
-        summary = summary.withColumn(f"{_PFX}cp_{c}", F.expr(f"lag(`{_PFX}last_{c}`) IGNORE NULLS").over(across))
-        carried.append(f"{_PFX}cp_{c}")
-    for c in need_next:
-        summary = summary.withColumn(f"{_PFX}cn_{c}", F.expr(f"lead(`{_PFX}first_{c}`) IGNORE NULLS").over(across))
-        carried.append(f"{_PFX}cn_{c}")
-    summary = summary.select(*key_parts, *seg_parts, *carried)
+        if carried is None:
+            out = out.withColumn(f"{_PFX}first_{c}", F.first(c, ignorenulls=True).over(whole))
+
+    if carried is None:
+        # One row per segment carries its boundary values across the segments of the series.
+        seg_order = [F.col(f"{_PFX}s0n").desc(), F.col(f"{_PFX}s0v")]  # NULL segment first, then ascending
+        across = Window.partitionBy(*key_parts).orderBy(*seg_order)
+        summary = out.where(F.col(f"{_PFX}rn") == 1)
+        for c in need_prev:
+            summary = summary.withColumn(f"{_PFX}cp_{c}", F.expr(f"lag(`{_PFX}last_{c}`) IGNORE NULLS").over(across))
+        for c in need_next:
+            summary = summary.withColumn(f"{_PFX}cn_{c}", F.expr(f"lead(`{_PFX}first_{c}`) IGNORE NULLS").over(across))
+    else:
+        summary = _null_safe_parts(_null_safe_parts(carried, list(keys), "k")[0], [segment], "s")[0].withColumnsRenamed(
+            {f"before_{c}": f"{_PFX}cp_{c}" for c in need_prev} | {f"after_{c}": f"{_PFX}cn_{c}" for c in need_next})
+    summary = summary.select(*key_parts, *seg_parts, *[f"{_PFX}cp_{c}" for c in need_prev], *[f"{_PFX}cn_{c}" for c in need_next])
 
     out = out.join(summary, on=[*key_parts, *seg_parts], how="left")
     for c in need_prev:
@@ -102,14 +108,41 @@ def nearest_non_null(
     return out.drop(*[c for c in out.columns if c.startswith(_PFX)])
 
 
+def segment_edges(rows: DataFrame, value_cols: Sequence[str], keys: Sequence[str], segment: str, order_by: Sequence[str]) -> DataFrame:
+    """One row per series and segment: for each column its first and last known value with their place in the order, and whether any value is missing (``gaps``).
+
+    Edges of different rows of a segment can be merged with :func:`merge_edges`, so they can be stored and kept up to date without reading earlier rows.
+    """
+    def known(c: str) -> Column:
+        return F.when(F.col(c).isNotNull(), F.struct(*order_by, F.col(c).alias("value")))
+
+    missing = F.array_contains(F.array(*[F.col(c).isNull() for c in value_cols]), True)
+    return rows.groupBy(*keys, segment).agg(*[F.min(known(c)).alias(f"first_{c}") for c in value_cols],
+                                            *[F.max(known(c)).alias(f"last_{c}") for c in value_cols], F.bool_or(missing).alias("gaps"))
+
+
+def merge_edges(edges: DataFrame, value_cols: Sequence[str], keys: Sequence[str], segment: str) -> DataFrame:
+    """One row per series and segment from several rows of :func:`segment_edges`. Merging the same rows again changes nothing."""
+    return edges.groupBy(*keys, segment).agg(*[F.min(f"first_{c}").alias(f"first_{c}") for c in value_cols],
+                                             *[F.max(f"last_{c}").alias(f"last_{c}") for c in value_cols], F.bool_or("gaps").alias("gaps"))
+
+
+def carry_edges(edges: DataFrame, value_cols: Sequence[str], keys: Sequence[str], segment: str) -> DataFrame:
+    """Adds to each segment the nearest known values of the segments before and after it (``before_<c>``, ``after_<c>``)."""
+    across = Window.partitionBy(*keys).orderBy(F.col(segment).asc_nulls_first())
+    values = edges.select("*", *[F.col(f"{end}_{c}.value").alias(f"{_PFX}{end}_{c}") for c in value_cols for end in ("first", "last")])
+    return values.select(*edges.columns, *[F.expr(f"lag(`{_PFX}last_{c}`) IGNORE NULLS").over(across).alias(f"before_{c}") for c in value_cols],
+                         *[F.expr(f"lead(`{_PFX}first_{c}`) IGNORE NULLS").over(across).alias(f"after_{c}") for c in value_cols])
+
+
 def fill_gaps(df: DataFrame, mean_cols: dict[str, str], forward_cols: Sequence[str], keys: Sequence[str],
-              segment: str, order_by: Sequence[str], default: object = 0) -> DataFrame:
+              segment: str, order_by: Sequence[str], default: object = 0, carried: DataFrame | None = None) -> DataFrame:
     """Neighbour-mean fill for ``mean_cols`` and forward fill for ``forward_cols`` in one pass.
 
-    See ``fill_neighbor_mean`` and ``fill_forward`` for the rules.
+    See ``fill_neighbor_mean`` and ``fill_forward`` for the rules, and ``nearest_non_null`` for ``carried``.
     """
     cols = list(mean_cols) + [c for c in forward_cols if c not in mean_cols]
-    out = nearest_non_null(df, cols, keys, segment, order_by, before=True, after=list(mean_cols))
+    out = nearest_non_null(df, cols, keys, segment, order_by, before=True, after=list(mean_cols), carried=carried)
     for c, dtype in mean_cols.items():
         mean = (F.col(f"prev_{c}") + F.col(f"next_{c}")) / F.lit(2)
         out = out.withColumn(c, F.coalesce(F.col(c).cast(dtype), mean.cast(dtype), F.lit(default).cast(dtype)))

@@ -11,9 +11,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, StructType
 
-from cirrus.functions.values import utc_date
+from cirrus.functions.values import iso_date, utc_date
 from cirrus.operators.commits import read_loads, visible_loads, write_load
 from cirrus.operators.incremental import newer_than_cursor, replace_rows
 from cirrus.operators.joins import join_null_safe
@@ -60,32 +60,58 @@ def of_stations(rows: DataFrame, touched: DataFrame) -> DataFrame:
     return join_null_safe(rows, touched.select("station_code"), ["station_code"], "left_semi")
 
 
-def refresh_stations(landed: DataFrame, history: DataFrame, touched: DataFrame, targets: dict[str, str]) -> dict[str, tuple[DataFrame | None, DataFrame]]:
-    """Recomputes the stored daily marts for the ``touched`` stations (``station_code`` and bucket) and leaves those of all others.
+def restated_dates(days: DataFrame, before: DataFrame | None, known: DataFrame) -> DataFrame:
+    """Stations and dates whose summary may change: those of the new ``days``, and those with gaps that are now filled from other values."""
+    segment = ["station_code", "forecast_date"]
+    changed = days.select(*segment)
+    if before is not None:
+        sources = F.struct(*[f"{side}_{c}" for c in staging.FILLED_COLUMNS for side in ("before", "after")])
+        both = join_null_safe(known.where("gaps").select(*segment, sources.alias("new")), before.select(*segment, sources.alias("old")), segment)
+        changed = changed.unionByName(both.where(~F.col("new").eqNullSafe(F.col("old"))).select(*segment))
+    return changed.select("station_code", iso_date("forecast_date").alias("date")).where("date IS NOT NULL").distinct()
 
-    ``landed`` are all unfilled forecast rows with their bucket and ``history`` the observations; ``targets`` names the folder of each mart. A gap filled in one day may depend on any other
-    day of its station, so each station is computed as a whole. Returns the stations' rows before and after, by mart.
+
+def refresh_stations(landed: DataFrame, load: DataFrame, history: DataFrame, touched: DataFrame, targets: dict[str, str],
+                     known_path: str) -> dict[str, tuple[DataFrame | None, DataFrame]]:
+    """Brings the stored daily marts up to date for the ``touched`` stations (``station_code`` and bucket) and leaves those of all others.
+
+    ``landed`` are all unfilled forecast rows with their bucket, ``load`` those that are new, and ``history`` the observations; ``targets`` names the folder of each mart. A gap may be filled
+    from another day, so the table at ``known_path`` keeps the first and last known values of each date. They tell which other dates a load changes. Only the forecast rows of these and of
+    the new dates are read and summarised again; the other marts follow from the stored summary. Returns the stations' rows before and after, by mart.
     """
     spark = touched.sparkSession
     numbers = [r[0] for r in touched.select(BUCKET).distinct().collect()]
-    days = of_stations(landed.where(F.col(BUCKET).isin(numbers)), touched).drop(BUCKET)
-    summary = stage_table(marts.daily_summary(staging.fill_forecast_days(days)), "summary")  # read four times
+
+    def stored(path: str, schema: StructType) -> DataFrame | None:
+        rows = read_loads(spark, path, schema, loads={str(n) for n in numbers})
+        return None if rows is None else of_stations(rows, touched)
+
+    before = stored(known_path, staging.known_values(load).schema)
+    known = stage_table(staging.known_values(load, before), "known-values")
+    dates = stage_table(restated_dates(load, before, known), "restated-dates")
+    first, last = dates.agg(F.min("date").cast("string"), F.max("date").cast("string")).first()
+    days = landed.where(F.col(BUCKET).isin(numbers) & F.col("forecast_date").between(first, last)).withColumn("date", iso_date("forecast_date"))
+    summary = marts.daily_summary(staging.fill_forecast_days(join_null_safe(days, dates, KEY, "left_semi").drop("date", BUCKET), known=known))
+    kept = stored(targets["daily_summary"], summary.schema)
+    if kept is not None:
+        summary = summary.unionByName(join_null_safe(kept, dates, KEY, "left_anti"))
+    summary = stage_table(summary, "summary")  # read four times
     fresh = {"daily_summary": summary, "daily_snapshot": marts.daily_snapshot(summary, of_stations(history, touched)),
              "daily_trends": marts.daily_trends(summary), "extreme_days": marts.extreme_days(summary)}
     versions = {}
     for name, mart in fresh.items():
         mart = summary if mart is summary else stage_table(mart, name)
-        before = read_loads(spark, targets[name], mart.schema, loads={str(n) for n in numbers})
-        placed = join_null_safe(mart, touched, ["station_code"])
-        replace_rows(placed, touched, targets[name], ["station_code"], BUCKET, order_by=KEY)
-        versions[name] = (None if before is None else of_stations(before, touched), mart)
+        versions[name] = (stored(targets[name], mart.schema), mart)
+        replace_rows(join_null_safe(mart, touched, ["station_code"]), touched, targets[name], ["station_code"], BUCKET, order_by=KEY)
+    # Last, so that a load repeated after a stop finds the same dates to restate.
+    replace_rows(join_null_safe(known, touched, ["station_code"]), touched, known_path, ["station_code"], BUCKET)
     return versions
 
 
 def restate_marts(spark: SparkSession, raw: DataFrame, store: str, load: str, buckets: int = 16) -> DataFrame:
     """Brings the marts below ``store`` up to date with newly landed extracts and returns what changed, one row per mart.
 
-    Documents are parsed once, when they land. The marts of the stations they belong to are then recomputed from these stations' stored typed rows, and each mart is
+    Documents are parsed once, when they land. Of the stations they belong to, the days that they change are then summarised again from stored typed rows, and each mart is
     replaced at once; other stations are not read. The history, too, follows from all stored observations, so the marts do not depend on how extracts are split into
     loads. A load repeated under its name changes nothing. ``buckets`` is the number of parts the tables are kept in; it must not change later.
     """
@@ -95,7 +121,8 @@ def restate_marts(spark: SparkSession, raw: DataFrame, store: str, load: str, bu
     write_load(observed, f"{store}/observations", load, partition_by=[BUCKET])
     touched = stage_table(with_bucket(raw.select(staging.station_code().alias("station_code")), buckets).distinct(), "touched-stations")
     history = marts.replayed_history(of_stations(read_loads(spark, f"{store}/observations", observed.schema), touched), "load_day")
-    versions = refresh_stations(read_loads(spark, f"{store}/forecast_days", days.schema), history, touched, {name: f"{store}/{name}" for name in MARTS})
+    landed, new = (read_loads(spark, f"{store}/forecast_days", days.schema, loads) for loads in (None, [load]))
+    versions = refresh_stations(landed, new, history, touched, {name: f"{store}/{name}" for name in MARTS}, f"{store}/known_values")
     changes = []
     for name, (before, after) in versions.items():
         before = spark.createDataFrame([], after.schema) if before is None else before

@@ -24,7 +24,7 @@ from cirrus.functions.values import (
     midnight_ntz,
     variant_text,
 )
-from cirrus.operators.windows import fill_gaps
+from cirrus.operators.windows import carry_edges, fill_gaps, merge_edges, segment_edges
 from cirrus.session import stage_table
 
 OBSERVATION_COLUMNS = ["station_code", "date_time", "temperature", "humidity", "wind_speed", "sky_condition", "extracted_at"]
@@ -33,6 +33,8 @@ DAILY_COLUMNS = [
     "station_code", "extracted_at", "forecast_date", "max_temp", "min_temp", "max_humidity", "min_humidity",
     "precipitation_probability", "sky_condition", "uv_index",
 ]
+FILLED_COLUMNS = ["precipitation_probability", "uv_index", "sky_condition"]
+FORECAST_ORDER = ["extracted_at", "position", "_raw_id"]  # of the rows of one station and forecast date
 HOURLY_COLUMNS = [
     "station_code", "extracted_at", "forecast_date", "hour_index", "time_of_day", "temperature", "humidity",
     "sky_condition", "wind_direction", "wind_speed",
@@ -127,17 +129,30 @@ def daily_forecast(raw: DataFrame, scalar_as_array: bool = False, with_position:
     return fill_forecast_days(stage_table(forecast_days(raw, scalar_as_array), "forecast_days"), with_position)
 
 
-def fill_forecast_days(days: DataFrame, with_position: bool = False) -> DataFrame:
-    """The gap fills of ``daily_forecast`` over rows shaped like ``forecast_days``' output."""
-    order = ["extracted_at", "position", "_raw_id"]
+def fill_forecast_days(days: DataFrame, with_position: bool = False, known: DataFrame | None = None) -> DataFrame:
+    """The gap fills of ``daily_forecast`` over rows shaped like ``forecast_days``' output.
+
+    With ``known`` (see :func:`known_values`), ``days`` may hold all rows of some forecast dates only; they are filled as if the others were there.
+    """
     filled = fill_gaps(
         days, {"precipitation_probability": "decimal(19,1)", "uv_index": "decimal(19,1)"}, ["sky_condition"],
-        keys=["station_code"], segment="forecast_date", order_by=order,
+        keys=["station_code"], segment="forecast_date", order_by=FORECAST_ORDER, carried=known,
     )
     cols = DAILY_COLUMNS + (["position"] if with_position else [])
     return filled.select(*cols)
 
 
+def known_values(days: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """One row per station and forecast date with what the gaps of other dates are filled from, and what its own are.
+
+    ``stored`` is an earlier result, to which the values of the new ``days`` are added without reading older ones.
+    """
+    edges = segment_edges(days, FILLED_COLUMNS, ["station_code"], "forecast_date", FORECAST_ORDER)
+    if stored is not None:
+        edges = merge_edges(edges.unionByName(stored.select(*edges.columns)), FILLED_COLUMNS, ["station_code"], "forecast_date")
+    return carry_edges(edges, FILLED_COLUMNS, ["station_code"], "forecast_date")
+
+
 def _hourly_block_schema(block: str) -> str:
     """Only the parts of the hourly document the model reads; the parser skips everything else."""
     return (f"struct<`{block}`: struct<`@attributes`: struct<fecha: string>, temperatura: array<string>, "

@@ -56,8 +56,8 @@ def stream_marts(spark: SparkSession, stream: DataFrame, targets: dict[str, str]
 
     ``targets`` names folders for 'landed', 'history', 'daily_summary', 'daily_snapshot',
     'daily_trends' and 'extreme_days'. Each micro-batch's forecast days are parsed once and
-    stored, unfilled, in the landed table; its observations join the history; and the marts of every station it
-    touches are recomputed from that station's stored forecast rows (no document is parsed
+    stored, unfilled, in the landed table; its observations join the history; and the days that it changes
+    are summarised again from stored forecast rows (no document is parsed
     again), so after each batch every mart equals its full rebuild. Every table changes in one step, so a stop at any point loses nothing and
     the repeated batch completes the rest.
 
@@ -70,7 +70,8 @@ def stream_marts(spark: SparkSession, stream: DataFrame, targets: dict[str, str]
         merge_loads(spark, targets["landed"], days.schema, [BUCKET], keep=load)  # this batch may still be repeated, earlier ones are done
         marts.add_observations(staging.current_observations(batch, lineage=True), targets["history"], load)
         touched = stage_table(with_bucket(batch.select(staging.station_code().alias("station_code")), buckets).distinct(), "touched-stations")
-        refresh_stations(read_loads(spark, targets["landed"], days.schema), marts.read_merged_history(spark, targets["history"]), touched, targets)
+        landed, new = (read_loads(spark, targets["landed"], days.schema, loads) for loads in (None, [load]))
+        refresh_stations(landed, new, marts.read_merged_history(spark, targets["history"]), touched, targets, f"{targets['landed']}/known_values")
 
     return _run(stream, apply, checkpoint, available_now)
 
