@@ -7,7 +7,7 @@ load only adds later dates and a stored day never changes.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from cirrus.operators.joins import join_null_safe
 from cirrus.operators.windows import pick_max
 from cirrus.plans import marts, staging
 from cirrus.plans.append_new import added_days, batch_ends
-from cirrus.session import new_work_path, stage_table
+from cirrus.session import new_work_path, run_together, stage_table
 from cirrus.sources.tables import read_table, scan_raw
 
 KEY = ["station_code", "date"]
@@ -98,11 +98,14 @@ def refresh_stations(landed: DataFrame, load: DataFrame, history: DataFrame, tou
     summary = stage_table(summary, "summary")  # read four times
     fresh = {"daily_summary": summary, "daily_snapshot": marts.daily_snapshot(summary, of_stations(history, touched)),
              "daily_trends": marts.daily_trends(summary), "extreme_days": marts.extreme_days(summary)}
-    versions = {}
-    for name, mart in fresh.items():
-        mart = summary if mart is summary else stage_table(mart, name)
-        versions[name] = (stored(targets[name], mart.schema), mart)
+
+    def restate(name: str) -> tuple[DataFrame | None, DataFrame]:
+        mart = summary if name == "daily_summary" else stage_table(fresh[name], name)
+        earlier = stored(targets[name], mart.schema)
         replace_rows(join_null_safe(mart, touched, ["station_code"]), touched, targets[name], ["station_code"], BUCKET, order_by=KEY)
+        return earlier, mart
+
+    versions = dict(zip(fresh, run_together(*[partial(restate, name) for name in fresh])))
     # Last, so that a load repeated after a stop finds the same dates to restate.
     replace_rows(join_null_safe(known, touched, ["station_code"]), touched, known_path, ["station_code"], BUCKET)
     return versions
@@ -117,19 +120,22 @@ def restate_marts(spark: SparkSession, raw: DataFrame, store: str, load: str, bu
     """
     days = with_bucket(staging.forecast_days(raw), buckets)
     observed = with_bucket(staging.current_observations(raw, lineage=True).withColumn("load_day", utc_date("_loaded_at")), buckets)
-    write_load(days, f"{store}/forecast_days", load, partition_by=[BUCKET])
-    write_load(observed, f"{store}/observations", load, partition_by=[BUCKET])
-    touched = stage_table(with_bucket(raw.select(staging.station_code().alias("station_code")), buckets).distinct(), "touched-stations")
+    *_, touched = run_together(
+        partial(write_load, days, f"{store}/forecast_days", load, partition_by=[BUCKET]),
+        partial(write_load, observed, f"{store}/observations", load, partition_by=[BUCKET]),
+        lambda: stage_table(with_bucket(raw.select(staging.station_code().alias("station_code")), buckets).distinct(), "touched-stations"))
     history = marts.replayed_history(of_stations(read_loads(spark, f"{store}/observations", observed.schema), touched), "load_day")
     landed, new = (read_loads(spark, f"{store}/forecast_days", days.schema, loads) for loads in (None, [load]))
     versions = refresh_stations(landed, new, history, touched, {name: f"{store}/{name}" for name in MARTS}, f"{store}/known_values")
-    changes = []
-    for name, (before, after) in versions.items():
+
+    def changes(name: str) -> DataFrame:
+        before, after = versions[name]
         before = spark.createDataFrame([], after.schema) if before is None else before
         stored = read_loads(spark, f"{store}/{name}", after.schema)
-        changes.append(count_changes(before, after).select(F.lit(name).alias("mart"), "inserted", "changed", "removed",
-                                                           F.lit(0 if stored is None else stored.count()).cast("long").alias("stored")))
-    return reduce(DataFrame.unionByName, changes)
+        return count_changes(before, after).select(F.lit(name).alias("mart"), "inserted", "changed", "removed",
+                                                   F.lit(0 if stored is None else stored.count()).cast("long").alias("stored"))
+
+    return reduce(DataFrame.unionByName, run_together(*[partial(changes, name) for name in versions]))
 
 
 def marts_restate_job(spark: SparkSession, data_dir: str) -> DataFrame:

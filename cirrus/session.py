@@ -10,7 +10,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -103,3 +107,12 @@ def stage_at(df: DataFrame, path: str) -> DataFrame:
     """Like :func:`stage_table`, at a path from :func:`new_work_path` that the caller will discard."""
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def run_together(*jobs: Callable[[], Any]) -> list:
+    """Runs a few jobs that do not depend on each other at the same time, and returns their results in order.
+
+    Small jobs then do not wait for each other, and the last tasks of one leave no executor idle.
+    """
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        return [running.result() for running in [pool.submit(inheritable_thread_target(job)) for job in jobs]]
