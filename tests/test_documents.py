@@ -48,6 +48,16 @@ def test_shapes_of_odd_documents(spark):
     assert document_shapes(table.where("false"), ["one"], "at").count() == 0
 
 
+def test_shapes_are_counted_in_one_pass(spark):
+    deep = '{"a":' * 60 + "1" + "}" * 60
+    table = spark.createDataFrame([(deep, 1), ('{"a":1,"a":2}', 2), ("NaN", 3), ("9" * 5000, None)], "one string, at long")
+    shapes = document_shapes(table, ["one"], "at")
+    assert not shapes.inputFiles()  # nothing is stored on the way
+    found = {r[1:3]: r[3:] for r in shapes.collect()}
+    assert len(found) == 63 and found["$" + ".a" * 60, "number"] == (1, 1, 1, 1)
+    assert found["$", "malformed"] == (2, 2, 2, 3) and found["$", "number"] == (1, 1, None, None)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_shapes_of_landed_documents(spark, data_root, folder):
     report = payload_shape_report_job(spark, f"{data_root}/{folder}")
