@@ -72,6 +72,9 @@ def close_links(prints: DataFrame, max_bits: int = 4, segments: int = 3, dense:
     all pairs. Those fingerprints are linked through points half way between them instead: two lie
     within ``max_bits`` exactly if some 64-bit value is within half that of both, so linking each
     to the smallest fingerprint around every such value finds the same groups in linear work.
+
+    Lookups are many times larger than the table that they are made from, which size estimates do not see. They are therefore joined by
+    sorting on the executors; a broadcast would gather all of them in the driver's memory.
     """
     bounds = [round(BITS * i / segments) for i in range(segments + 1)]
     share, extra = divmod(max_bits + 1, segments)
@@ -93,13 +96,13 @@ def close_links(prints: DataFrame, max_bits: int = 4, segments: int = 3, dense:
     crowded = stage_table(table.groupBy("segment", "key").count().where(F.col("count") > dense).select("segment", "key"),
                           "crowded-segments")
     verified = F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_bits
-    matched = looked_up.join(crowded, ["segment", "key"], "left_anti").join(table, ["segment", "key"]).where(
+    matched = looked_up.join(crowded, ["segment", "key"], "left_anti").join(table.hint("merge"), ["segment", "key"]).where(
         (F.col("src") < F.col("dst")) & verified).select("src", "dst")
     inner = looked_up.join(crowded, ["segment", "key"], "left_semi").select("src").distinct()
     hubs = inner.select("src", _flipped(F.col("src"), _ball(range(BITS), max_bits // 2)).alias("point")).groupBy(
         "point").agg(F.min("src").alias("dst"))
     halfway = inner.select("src", _flipped(F.col("src"), _ball(range(BITS), ceil(max_bits / 2))).alias("point")).join(
-        hubs, "point").where("src != dst").select("src", "dst")
+        hubs.hint("merge"), "point").where("src != dst").select("src", "dst")
     return matched.unionByName(halfway)
 
 
