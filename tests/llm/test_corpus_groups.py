@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from cirrus.llm.packing import fill_patterns, pack_documents
 from cirrus.llm.repeated_passages import drop_repeated_passages, remove_repeated_passages
@@ -77,6 +78,16 @@ def test_close_links_find_every_group(spark, max_bits, segments, dense):
     assert {p: found.get(p, p) for p in signed} == best
 
 
+def test_lookups_are_never_broadcast(spark):
+    plan = close_links(spark.range(1000).select(F.xxhash64("id").alias("fingerprint")))._jdf.queryExecution().executedPlan().toString().splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+    assert sum("Generate" in line for line in plan) >= 4
+    for i, line in enumerate(plan):
+        if "BroadcastExchange" in line:
+            inside = next((j for j in range(i + 1, len(plan)) if depth[j] <= depth[i]), len(plan))
+            assert not any("Generate" in below for below in plan[i:inside])
+
+
 def test_repeated_passages(spark):
     rng = random.Random(8)
     shared = [rng.choice(WORDS) for _ in range(30)]
