@@ -9,7 +9,6 @@ import os
 import re
 from array import array
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from cirrus.llm.batches import map_batches
 from cirrus.llm.byte_pairs import vocabulary_path
 from cirrus.llm.packing import SPLIT
-from cirrus.llm.token_cache import read_vocabulary
+from cirrus.llm.token_cache import RecentWords, read_vocabulary
 from cirrus.session import stage_table
 
 # No token of either tokenizer reaches across a single space or line break between two words, so each word is aligned alone.
@@ -43,8 +42,8 @@ class Aligner:
     """Aligns whole texts word by word, each with the white space before it, keeping the alignments of the words met before.
 
     An alignment is (groups, links, number of byte-level tokens, number of pieces). ``groups`` is written as ``a1,a2|b1;a3|b2,b3`` with
-    the ids in order. A link is the pair of tokens that end together, as ``byte-level id * number of pieces + piece id`` in 64 bits. The
-    store starts over when it holds ``limit`` words.
+    the ids in order. A link is the pair of tokens that end together, as ``byte-level id * number of pieces + piece id`` in 64 bits. At most
+    ``limit`` words are kept.
     """
 
     def __init__(self, vocabulary: str, model: str, limit: int = 200_000) -> None:
@@ -54,27 +53,34 @@ class Aligner:
         self._count = self._pieces.vocab_size()
         self._token_bytes = {i: t for t, i in tokens.items()}
         self._piece_bytes = [_piece_bytes(self._pieces.id_to_piece(i)) for i in range(self._count)]
-        self._limit = limit
-        self._known: dict[str, tuple[str, bytes, int, int]] = {}
+        self._token_sizes = {i: len(t) for i, t in self._token_bytes.items()}
+        self._piece_sizes = list(map(len, self._piece_bytes))
+        self._names = list(map(str, range(max(self._count, max(self._token_bytes) + 1))))
+        self._known = RecentWords(limit)
 
     def _align(self, word: str, a: list[int], b: list[int]) -> tuple[str, bytes, int, int]:
         """The alignment of one word from its ids; no groups if the tokens do not spell it."""
-        spelled_a, spelled_b = list(map(self._token_bytes.__getitem__, a)), list(map(self._piece_bytes.__getitem__, b))
-        if not b"".join(spelled_a) == b"".join(spelled_b) == word.encode():
+        spelled_a, spelled_b = (b"".join(map(known.__getitem__, ids)) for known, ids in ((self._token_bytes, a), (self._piece_bytes, b)))
+        if not spelled_a == spelled_b == word.encode():
             return "", b"", 0, 0
-        ends_a = dict(zip(accumulate(map(len, spelled_a)), range(1, len(a) + 1)))
-        ends_b = dict(zip(accumulate(map(len, spelled_b)), range(1, len(b) + 1)))
-        groups, links, from_a, from_b = [], array("q"), 0, 0
-        for end in sorted(ends_a.keys() & ends_b.keys()):
-            to_a, to_b = ends_a[end], ends_b[end]
+        sizes_a, sizes_b, names = self._token_sizes, self._piece_sizes, self._names
+        groups, links, to_a, to_b, end_a, end_b = [], [], 0, 0, 0, 0
+        while to_a < len(a):
+            from_a, from_b = to_a, to_b
+            end_a, end_b = end_a + sizes_a[a[to_a]], end_b + sizes_b[b[to_b]]
+            to_a, to_b = to_a + 1, to_b + 1
+            while end_a != end_b:
+                if end_a < end_b:
+                    end_a, to_a = end_a + sizes_a[a[to_a]], to_a + 1
+                else:
+                    end_b, to_b = end_b + sizes_b[b[to_b]], to_b + 1
             last_a, last_b = a[to_a - 1], b[to_b - 1]
             if to_a - from_a == to_b - from_b == 1:
-                groups.append(f"{last_a}|{last_b}")
+                groups.append(names[last_a] + "|" + names[last_b])
             else:
-                groups.append(",".join(map(str, a[from_a:to_a])) + "|" + ",".join(map(str, b[from_b:to_b])))
+                groups.append(",".join([names[i] for i in a[from_a:to_a]]) + "|" + ",".join([names[i] for i in b[from_b:to_b]]))
             links.append(last_a * self._count + last_b)  # no token is empty, so one of each ends here
-            from_a, from_b = to_a, to_b
-        return ";".join(groups), links.tobytes(), len(a), len(b)
+        return ";".join(groups), array("q", links).tobytes(), len(a), len(b)
 
     def _learn(self, words: list[str]) -> dict[str, tuple[str, bytes, int, int]]:
         # The model puts a space before every text: it stands for the word's own, or is left out again.
@@ -85,14 +91,7 @@ class Aligner:
         """The alignment of a whole text; all empty if there is no text or its tokens do not spell it."""
         if not text:
             return "", b"", 0, 0
-        words = WORD_BORDER.split(" " + text)
-        found = list(map(self._known.get, words))
-        if None in found:
-            fresh = self._learn(list({w for w, known in zip(words, found) if known is None}))
-            found = [known or fresh[w] for w, known in zip(words, found)]
-            if len(self._known) + len(fresh) > self._limit:
-                self._known.clear()
-            self._known.update((w, new) for w, new in fresh.items() if len(w) <= 64)
+        found = self._known.find(WORD_BORDER.split(" " + text), self._learn)
         groups, links, count_a, count_b = zip(*found)
         return (";".join(groups), b"".join(links), sum(count_a), sum(count_b)) if all(count_a) else ("", b"", 0, 0)
 

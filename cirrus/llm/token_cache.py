@@ -12,6 +12,7 @@ import re
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
+from typing import Any
 
 SPACE_RUN = re.compile(r"\s\s|\s$")
 
@@ -34,6 +35,37 @@ def read_vocabulary(path: str) -> dict:
             "merges": [(raw(a), raw(b)) for a, b in pairs], "special": special}
 
 
+class RecentWords:
+    """What was worked out for the words met last, at most ``limit`` of them.
+
+    Words are kept in two halves. When the newer half is full, the older one is forgotten; a word met again moves to the newer half. So frequent words stay, and memory is
+    bounded on any vocabulary.
+    """
+
+    def __init__(self, limit: int) -> None:
+        self._half = limit // 2
+        self._new: dict[str, Any] = {}
+        self._old: dict[str, Any] = {}
+
+    def __len__(self) -> int:
+        return len(self._new) + len(self._old)
+
+    def find(self, words: list[str], work_out: Callable[[list[str]], dict[str, Any]]) -> list:
+        """The value of each word; ``work_out`` gives those of words that are not known. Values are never None."""
+        found = list(map(self._new.get, words))
+        if None in found:
+            missing = {w for w, value in zip(words, found) if value is None}
+            fresh = {w: self._old[w] for w in missing if w in self._old}
+            unknown = list(missing - fresh.keys())
+            if unknown:
+                fresh.update(work_out(unknown))
+            found = [fresh[w] if value is None else value for w, value in zip(words, found)]
+            if len(self._new) + len(fresh) > self._half:
+                self._old, self._new = self._new, {}
+            self._new.update((w, value) for w, value in fresh.items() if len(w) <= 64)
+        return found
+
+
 class WordCache:
     """Encodes whole texts, keeping the ids of the words met before.
 

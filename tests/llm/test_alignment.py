@@ -7,7 +7,7 @@ from collections import Counter
 import sentencepiece
 from tokenizers import Tokenizer
 
-from cirrus.llm.alignment import align_tokens, piece_model_path
+from cirrus.llm.alignment import Aligner, align_tokens, piece_model_path
 from cirrus.llm.byte_pairs import vocabulary_path
 from cirrus.llm.jobs import token_alignment_job
 
@@ -75,3 +75,12 @@ def test_alignment_equals_that_of_whole_texts(spark, tmp_path):
     found = {r["doc_id"]: tuple(r)[1:] for r in token_alignment_job(spark, str(tmp_path)).collect()}
     assert found == dict(enumerate(_plain(texts)))
     assert align_tokens(docs.where("false")).count() == 0
+
+
+def test_frequent_words_are_aligned_once(monkeypatch):
+    aligner, seen = Aligner(vocabulary_path(), piece_model_path(), limit=8), []
+    learn = aligner._learn
+    monkeypatch.setattr(aligner, "_learn", lambda words: seen.extend(words) or learn(words))
+    for i in range(50):
+        aligner.align(f"often rare{i}")
+    assert seen.count(" often") == 1 and len(aligner._known) <= 8
