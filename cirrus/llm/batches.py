@@ -10,6 +10,11 @@ from pyspark.sql import DataFrame
 ROWS = 500
 
 
+def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, at most ``ROWS`` at a time and without copying them."""
+    return (b.slice(at, ROWS) for b in batches for at in range(0, b.num_rows, ROWS))
+
+
 def map_batches(df: DataFrame, convert: Callable[[pa.RecordBatch], list], schema: str) -> DataFrame:
     """Applies ``convert`` to every record batch of ``df``; it returns one array or list per column of ``schema``.
 
@@ -22,7 +27,7 @@ def map_batches(df: DataFrame, convert: Callable[[pa.RecordBatch], list], schema
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (b.slice(at, ROWS) for b in batches for at in range(0, b.num_rows, ROWS)):
+        for part in small_batches(batches):
             columns = [c if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(convert(part), arrow)]
             yield pa.RecordBatch.from_arrays(columns, schema=arrow)
 

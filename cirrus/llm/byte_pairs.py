@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -130,7 +131,7 @@ class OffsetTable:
 @lru_cache(maxsize=1)
 def _encoder(path: str) -> WordCache:
     pairs = BytePairs(path)
-    return WordCache(lambda parts: list(map(pairs.encode, parts)), pairs.special)
+    return WordCache(lambda parts: [array("I", pairs.encode(p)).tobytes() for p in parts], pairs.special)
 
 
 @lru_cache(maxsize=1)

@@ -10,11 +10,11 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cirrus.llm.batches import map_batches, text_bytes
+from cirrus.llm.batches import map_batches, small_batches, text_bytes
 
 LETTER = regex.compile(r"\p{L}")
 UNKNOWN = "und"
-SLOTS = 22  # bits of a level's hash table
+MOST_SLOTS = 22  # bits of a level's hash table, at most
 
 
 def _grams(text: bytes, order: int) -> np.ndarray:
@@ -41,20 +41,20 @@ class Level:
 
     def __post_init__(self) -> None:
         self._slots = None
+        self._bits = min(MOST_SLOTS, len(self.grams).bit_length() + 4)  # so that few share a slot
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """Row of each key in ``grams``, or -1."""
         if self._slots is None:
-            self._slots = np.zeros(1 << SLOTS, np.int32)
+            self._slots = np.zeros(1 << self._bits, np.int32)
             self._slots[self._slot(self.grams)] = np.arange(len(self.grams))
         rows = self._slots[self._slot(keys)]
         missed = np.flatnonzero(self.grams[rows] != keys)
         rows[missed] = _row(self.grams, keys[missed])
         return rows
 
-    @staticmethod
-    def _slot(keys: np.ndarray) -> np.ndarray:
-        return (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOTS)
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self._bits)
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_slots": None}
@@ -196,7 +196,7 @@ def keep_known_languages(docs: DataFrame, model: LanguageModel, text_col: str =
         return name != UNKNOWN and bits < 8
 
     def run(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             yield batch.filter(pa.array([known(t.as_py() or "") for t in batch.column(place)], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

@@ -27,16 +27,17 @@ def _tokenizer(path: str) -> WordCache:
     spaced = np.zeros(max(vocabulary["tokens"].values()) + 1, bool)
     spaced[[i for t, i in vocabulary["tokens"].items() if t[:1] in (b" ", b"\n")]] = True
 
-    def encode(parts: list[str]) -> list[list[int]]:
+    def encode(parts: list[str]) -> list[bytes]:
+        ids = coder.encode_to_numpy("".join(parts), disallowed_special=())  # one call; several parts each begin with white space
         if len(parts) == 1:
-            return [coder.encode_ordinary(parts[0])]
-        ids = np.array(coder.encode_ordinary("".join(parts)), np.int64)  # one call; each part begins with white space
+            return [ids.tobytes()]
         cuts = np.flatnonzero(spaced[ids])
         if len(cuts) != len(parts):
-            return [coder.encode_ordinary(p) for p in parts]
-        return [a.tolist() for a in np.split(ids, cuts[1:])]
+            return [coder.encode_to_numpy(p, disallowed_special=()).tobytes() for p in parts]
+        data, starts = ids.tobytes(), [0, *(4 * cuts[1:]).tolist()]
+        return [data[a:b] for a, b in zip(starts, [*starts[1:], len(data)])]
 
-    return WordCache(encode, vocabulary["special"])
+    return WordCache(encode, vocabulary["special"], limit=300_000)
 
 
 def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capacity: int = 2048, end_id: int = 0,

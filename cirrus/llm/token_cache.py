@@ -67,32 +67,25 @@ class RecentWords:
 
 
 class WordCache:
-    """Encodes whole texts, keeping the ids of the words met before.
+    """Encodes whole texts, keeping the ids of the words met last.
 
-    ``encode_parts`` turns parts (a word with the one space or line break before it) into lists of ids. Each is
-    held as little-endian unsigned 32-bit bytes. The cache starts over when it holds ``limit`` parts, so
-    memory stays bounded on any vocabulary.
+    ``encode_parts`` turns parts (a word with the one space or line break before it) into their ids, as little-endian
+    unsigned 32-bit bytes. At most ``limit`` parts are kept, so memory stays bounded on any vocabulary.
     """
 
-    def __init__(self, encode_parts: Callable[[list[str]], list[list[int]]], special: dict[str, int], limit: int = 700_000) -> None:
-        self._encode, self._special, self._limit = encode_parts, special, limit
-        self._known: dict[str, bytes] = {}
+    def __init__(self, encode_parts: Callable[[list[str]], list[bytes]], special: dict[str, int], limit: int = 700_000) -> None:
+        self._encode, self._special = encode_parts, special
+        self._known = RecentWords(limit)
         self._marks = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
 
+    def _parts(self, words: list[str]) -> dict[str, bytes]:
+        return dict(zip(words, self._encode([w if w[:1] == "\n" else " " + w for w in words])))
+
     def _plain(self, text: str) -> bytes:
         if SPACE_RUN.search(text) or text[:1].isspace():
-            return array("I", self._encode([text])[0]).tobytes()
+            return self._encode([text])[0]
         first, *words = text.replace("\n", " \n").split(" ")
-        found = list(map(self._known.get, words))
-        if None in found:
-            new = list({w for w, ids in zip(words, found) if ids is None})
-            made = [array("I", ids).tobytes() for ids in self._encode([w if w[:1] == "\n" else " " + w for w in new])]
-            fresh = dict(zip(new, made))
-            found = [fresh[w] if ids is None else ids for w, ids in zip(words, found)]
-            if len(self._known) + len(fresh) > self._limit:
-                self._known.clear()
-            self._known.update((w, ids) for w, ids in fresh.items() if len(w) <= 64)
-        return array("I", self._encode([first])[0]).tobytes() + b"".join(found)
+        return self._encode([first])[0] + b"".join(self._known.find(words, self._parts))
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text; a special token's own string in it gives that token's id."""

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from cirrus.llm.boilerplate import BOILERPLATE, CONTENT, describe_text, judge_quality, train_line_model
 from cirrus.llm.byte_pairs import decode_ids, encode_texts, vocabulary_path
-from cirrus.llm.language import keep_known_languages, predict_language, train_language_model
+from cirrus.llm.language import _grams, build_model, keep_known_languages, predict_language, train_language_model
 from cirrus.llm.licenses import find_licenses, known_licenses
 from cirrus.llm.main_text import extract_main_text, main_text
 from cirrus.llm.personal_data import KINDS, find_personal_data, redact_personal_data
+from cirrus.llm.token_cache import WordCache
 from corpus_pipeline import known_language
 
 WORDS = ["river", "stone", "light", "morning", "paper", "green", "walk", "under", "seven", "cloud"]
@@ -96,6 +97,21 @@ def test_byte_pairs_equal_the_tokenizers_library(spark):
         assert row["text"] == library.decode(ids, skip_special_tokens=False)
 
 
+def test_tokenising_keeps_only_recent_words():
+    asked = []
+
+    def encode(parts):
+        asked.extend(parts)
+        return [p.encode("utf-32-le") for p in parts]
+
+    cache = WordCache(encode, {}, limit=100)
+    for i in range(2000):
+        text = f"start often\nw{i} x{i}"
+        assert cache.encode(text) == text.encode("utf-32-le")
+        assert len(cache._known) <= 100
+    assert asked.count(" often") == 1  # a frequent word stays known while rare ones are forgotten
+
+
 def test_language_on_held_out_rows_and_odd_texts(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     tested = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
@@ -119,6 +135,13 @@ def test_pipeline_keeps_rare_and_unlabelled_languages(spark):
     assert {r["doc_id"] for r in known_language(spark, unlabelled, "").collect()} == {*range(40), rare}
 
 
+def test_language_tables_take_memory_in_proportion_to_what_was_learned():
+    grams = np.unique(_grams(b"the river and the morning light", 3))
+    model = build_model({"en": (grams, np.ones(len(grams)))}, 3)
+    model.bits(b"the light and the river")
+    assert all(level._slots.size <= 64 * len(level.grams) for level in model.levels if level._slots is not None)
+
+
 def test_code_length_is_that_of_a_plain_context_tree(spark):
     docs = spark.createDataFrame([(1, "abracadabra", "x"), (2, "abba baab", "x"), (3, "zzz top", "y")], "doc_id long, text string, lang string")
     model = train_language_model(docs, order=2)
