@@ -36,7 +36,7 @@ def _folder(path: str, attempt: str) -> str:
     return f"{path}/rows/{ATTEMPT}={attempt}"
 
 
-def _commit(spark: SparkSession, path: str, folders: dict[str, str | None]) -> None:
+def commit_loads(spark: SparkSession, path: str, folders: dict[str, str | None]) -> None:
     """Makes each load show the rows of its folder from now on, or none, by writing a single file."""
     now = time.time_ns()
     rows = [(load, attempt, now) for load, attempt in folders.items()]
@@ -58,24 +58,27 @@ def write_load(rows: DataFrame, path: str, load: str | None = None, partition_by
         placed = rows.hint("rebalance", *partition_by)
     placed.write.partitionBy(*partition_by).parquet(_folder(path, attempt))
     if commit:
-        _commit(rows.sparkSession, path, dict.fromkeys(replaces) | {load or attempt: attempt})
+        commit_loads(rows.sparkSession, path, dict.fromkeys(replaces) | {load or attempt: attempt})
 
 
 def write_loads(rows: DataFrame, path: str, by: str, partition_by: Sequence[str] = (), order_by: Sequence[str] = (), replaces: Collection[str] = (),
-                commit: bool = True) -> None:
+                commit: bool = True) -> dict[str, str | None]:
     """Adds ``rows`` as one load for each value of the column ``by``, which names it, and takes away the loads named in ``replaces``, all at once.
 
-    The values must be such that they can name a folder, like numbers and dates, and not NULL. Files are ordered by ``order_by``.
+    The values must be such that they can name a folder, like numbers and dates, and not NULL. Files are ordered by ``order_by``. Returns the folder of each load. With
+    ``commit=False`` nobody else sees the change until these are given to :func:`commit_loads`.
     """
     spark, prefix = rows.sparkSession, f"a{uuid.uuid4().hex}-"
     named = rows.withColumn(ATTEMPT, F.concat(F.lit(prefix), F.col(by).cast("string")))
     placed = named.hint("rebalance", ATTEMPT, *partition_by)
     placed = placed.sortWithinPartitions(ATTEMPT, *partition_by, *order_by) if order_by else placed
     placed.write.mode("append").partitionBy(ATTEMPT, *partition_by).parquet(f"{path}/rows")
+    written = read_if_exists(spark, _folder(path, f"{prefix}*"), StructType([StructField(ATTEMPT, StringType())]), base=f"{path}/rows")
+    attempts = [] if written is None else [r[0] for r in written.distinct().collect()]
+    folders = dict.fromkeys(replaces) | {a.removeprefix(prefix): a for a in attempts}
     if commit:
-        written = read_if_exists(spark, _folder(path, f"{prefix}*"), StructType([StructField(ATTEMPT, StringType())]), base=f"{path}/rows")
-        attempts = [] if written is None else [r[0] for r in written.distinct().collect()]
-        _commit(spark, path, dict.fromkeys(replaces) | {a.removeprefix(prefix): a for a in attempts})
+        commit_loads(spark, path, folders)
+    return folders
 
 
 def merge_loads(spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str] = (), keep: str | None = None, most: int = 50) -> None:
@@ -101,20 +104,22 @@ def visible_loads(spark: SparkSession, path: str) -> dict[str, str]:
 
 
 def read_loads(spark: SparkSession, path: str, schema: StructType | str | None = None, loads: Collection[str] | Callable[[str], bool] | None = None,
-               with_folder: bool = False) -> DataFrame | None:
+               with_folder: bool = False, folders: dict[str, str | None] | None = None) -> DataFrame | None:
     """The visible rows of the table at ``path`` as of now, or None if there are none.
 
     ``loads`` restricts them to the loads of these names, or to those whose names it accepts; only their folders are read. ``with_folder`` keeps the column that tells loads apart.
+    With ``folders``, as :func:`write_loads` returns them, exactly these are read, committed or not.
     Only the names of the visible loads reach the driver. Reading exactly their folders also keeps two versions of a table apart
     within one query, where Spark would take two readers of the same folder for one.
     """
     wanted = loads if callable(loads) else lambda load: loads is None or load in loads
-    folders = [_folder(path, a) for load, a in visible_loads(spark, path).items() if wanted(load)]
-    if not folders:
+    found = visible_loads(spark, path) if folders is None else folders
+    paths = [_folder(path, a) for load, a in found.items() if a and wanted(load)]
+    if not paths:
         return None
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     reader = spark.read.option("basePath", f"{path}/rows")
     if schema is not None:
         reader = reader.schema(StructType([*schema.fields, StructField(ATTEMPT, StringType())]))
-    rows = reader.parquet(*folders)
+    rows = reader.parquet(*paths)
     return rows if with_folder else rows.drop(ATTEMPT) if schema is None else rows.select(*schema.names)

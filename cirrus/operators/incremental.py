@@ -56,17 +56,18 @@ def newer_than_cursor(rows: DataFrame, keys: Sequence[str], cursor: str, stored:
 
 
 def replace_rows(rows: DataFrame, touched: DataFrame, target_path: str, keys: Sequence[str], slice_by: str,
-                 order_by: Sequence[str] = (), commit: bool = True) -> None:
+                 order_by: Sequence[str] = (), commit: bool = True) -> dict[str, str | None]:
     """Replaces every stored row of the ``touched`` keys by ``rows``, all at once (NULL keys are equal).
 
     ``slice_by`` is a column of both that is a function of the keys. Only the slices in which a key was touched are read and written again, and their new
     versions become visible together, so a crash at any point leaves all rows as they were. Read the table with :func:`cirrus.operators.commits.read_loads`.
+    Returns the folders written, which ``commit=False`` leaves to be committed, see :func:`cirrus.operators.commits.write_loads`.
     """
     slices = {str(r[0]) for r in touched.select(slice_by).distinct().collect()}
     stored = read_loads(rows.sparkSession, target_path, rows.schema, loads=slices)
     if stored is not None:
         rows = join_null_safe(stored, touched.select(*keys).distinct(), keys, "left_anti").select(*rows.columns).unionByName(rows)
-    write_loads(rows, target_path, slice_by, order_by=order_by, replaces=slices, commit=commit)
+    return write_loads(rows, target_path, slice_by, order_by=order_by, replaces=slices, commit=commit)
 
 
 def upsert(batch: DataFrame, target_path: str, keys: Sequence[str], slice_by: str, commit: bool = True) -> None:

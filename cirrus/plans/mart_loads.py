@@ -7,6 +7,7 @@ load only adds later dates and a stored day never changes.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from cirrus.functions.values import iso_date, utc_date
-from cirrus.operators.commits import read_loads, visible_loads, write_load
+from cirrus.operators.commits import commit_loads, read_loads, visible_loads, write_load
 from cirrus.operators.incremental import newer_than_cursor, replace_rows
 from cirrus.operators.joins import join_null_safe
 from cirrus.operators.windows import pick_max
@@ -82,32 +83,33 @@ def refresh_stations(landed: DataFrame, load: DataFrame, history: DataFrame, tou
     spark = touched.sparkSession
     numbers = [r[0] for r in touched.select(BUCKET).distinct().collect()]
 
-    def stored(path: str, schema: StructType) -> DataFrame | None:
-        rows = read_loads(spark, path, schema, loads={str(n) for n in numbers})
+    def stored(path: str, schema: StructType, folders: dict[str, str | None] | None = None) -> DataFrame | None:
+        rows = read_loads(spark, path, schema, {str(n) for n in numbers}, folders=folders)
         return None if rows is None else of_stations(rows, touched)
 
+    def replace(rows: DataFrame, path: str, order_by: Sequence[str] = (), commit: bool = True) -> tuple[DataFrame, dict[str, str | None]]:
+        """Writes the stations' new rows to their place in the table, and returns them as read from there with the folders written."""
+        folders = replace_rows(join_null_safe(rows, touched, ["station_code"]), touched, path, ["station_code"], BUCKET, order_by, commit)
+        written = stored(path, rows.schema, folders)
+        return spark.createDataFrame([], rows.schema) if written is None else written, folders
+
     before = stored(known_path, staging.known_values(load).schema)
-    known = stage_table(staging.known_values(load, before), "known-values")
+    known, known_folders = replace(staging.known_values(load, before), known_path, commit=False)
     dates = stage_table(restated_dates(load, before, known), "restated-dates")
     first, last = dates.agg(F.min("date").cast("string"), F.max("date").cast("string")).first()
     days = landed.where(F.col(BUCKET).isin(numbers) & F.col("forecast_date").between(first, last)).withColumn("date", iso_date("forecast_date"))
-    summary = marts.daily_summary(staging.fill_forecast_days(join_null_safe(days, dates, KEY, "left_semi").drop("date", BUCKET), known=known))
-    kept = stored(targets["daily_summary"], summary.schema)
-    if kept is not None:
-        summary = summary.unionByName(join_null_safe(kept, dates, KEY, "left_anti"))
-    summary = stage_table(summary, "summary")  # read four times
-    fresh = {"daily_summary": summary, "daily_snapshot": marts.daily_snapshot(summary, of_stations(history, touched)),
-             "daily_trends": marts.daily_trends(summary), "extreme_days": marts.extreme_days(summary)}
-
-    def restate(name: str) -> tuple[DataFrame | None, DataFrame]:
-        mart = summary if name == "daily_summary" else stage_table(fresh[name], name)
-        earlier = stored(targets[name], mart.schema)
-        replace_rows(join_null_safe(mart, touched, ["station_code"]), touched, targets[name], ["station_code"], BUCKET, order_by=KEY)
-        return earlier, mart
-
-    versions = dict(zip(fresh, run_together(*[partial(restate, name) for name in fresh])))
+    fresh = marts.daily_summary(staging.fill_forecast_days(join_null_safe(days, dates, KEY, "left_semi").drop("date", BUCKET), known=known))
+    kept = stored(targets["daily_summary"], fresh.schema)
+    summary, _ = replace(fresh if kept is None else fresh.unionByName(join_null_safe(kept, dates, KEY, "left_anti")), targets["daily_summary"], KEY)
+
+    def restate(name: str, mart: DataFrame) -> tuple[DataFrame | None, DataFrame]:
+        return stored(targets[name], mart.schema), replace(mart, targets[name], KEY)[0]
+
+    rest = {"daily_snapshot": marts.daily_snapshot(summary, of_stations(history, touched)), "daily_trends": marts.daily_trends(summary),
+            "extreme_days": marts.extreme_days(summary)}
+    versions = {"daily_summary": (kept, summary)} | dict(zip(rest, run_together(*[partial(restate, *mart) for mart in rest.items()])))
     # Last, so that a load repeated after a stop finds the same dates to restate.
-    replace_rows(join_null_safe(known, touched, ["station_code"]), touched, known_path, ["station_code"], BUCKET)
+    commit_loads(spark, known_path, known_folders)
     return versions
 
 

@@ -115,6 +115,21 @@ def test_an_interrupted_load_stays_invisible_and_can_be_repeated(spark, data_roo
     assert read_loads(spark, path, rows.schema).count() == 2
 
 
+def test_replaced_rows_can_be_read_where_they_were_written_before_others_see_them(spark, tmp_path):
+    from cirrus.operators.commits import commit_loads, read_loads
+    from cirrus.operators.incremental import replace_rows
+
+    path, schema = str(tmp_path / "t"), "station string, slice int, value int"
+    first = spark.createDataFrame([("a", 0, 1), ("b", 0, 1), (None, 1, 1)], schema)
+    replace_rows(first, first, path, ["station"], "slice")
+    newer = spark.createDataFrame([("a", 0, 2)], schema)
+    folders = replace_rows(newer, newer, path, ["station"], "slice", commit=False)
+    assert bag(read_loads(spark, path, schema).collect()) == bag([("a", 0, 1), ("b", 0, 1), (None, 1, 1)])
+    assert bag(read_loads(spark, path, schema, folders=folders).collect()) == bag([("a", 0, 2), ("b", 0, 1)])
+    commit_loads(spark, path, folders)
+    assert bag(read_loads(spark, path, schema).collect()) == bag([("a", 0, 2), ("b", 0, 1), (None, 1, 1)])
+
+
 def test_restated_marts_equal_full_rebuild_and_repeat_changes_nothing(spark, data_root, tmp_path):
     raw, store = scan_raw(spark, f"{data_root}/odd"), str(tmp_path / "store")
     early = marts.utc_date("_loaded_at") < "2025-03-10"
