@@ -74,7 +74,8 @@ def write_loads(rows: DataFrame, path: str, by: str, partition_by: Sequence[str]
     placed = placed.sortWithinPartitions(ATTEMPT, *partition_by, *order_by) if order_by else placed
     placed.write.mode("append").partitionBy(ATTEMPT, *partition_by).parquet(f"{path}/rows")
     written = read_if_exists(spark, _folder(path, f"{prefix}*"), StructType([StructField(ATTEMPT, StringType())]), base=f"{path}/rows")
-    attempts = [] if written is None else [r[0] for r in written.distinct().collect()]
+    # The names of the files tell which loads have rows, so none of the rows is read again.
+    attempts = set() if written is None else {f.split(f"/{ATTEMPT}=")[1].split("/")[0] for f in written.inputFiles()}
     folders = dict.fromkeys(replaces) | {a.removeprefix(prefix): a for a in attempts}
     if commit:
         commit_loads(spark, path, folders)

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cirrus.operators.commits import read_loads, write_loads
+from cirrus.operators.commits import read_loads, visible_loads, write_loads
 from cirrus.operators.joins import join_null_safe
 
 
@@ -55,18 +55,21 @@ def newer_than_cursor(rows: DataFrame, keys: Sequence[str], cursor: str, stored:
     return joined.filter(F.col(seen_col).isNull() | (F.col(cursor) > F.col(seen_col))).drop(seen_col)
 
 
-def replace_rows(rows: DataFrame, touched: DataFrame, target_path: str, keys: Sequence[str], slice_by: str,
-                 order_by: Sequence[str] = (), commit: bool = True) -> dict[str, str | None]:
+def replace_rows(rows: DataFrame, touched: DataFrame, target_path: str, keys: Sequence[str], slice_by: str, order_by: Sequence[str] = (),
+                 commit: bool = True, slices: dict[str, str | None] | None = None) -> dict[str, str | None]:
     """Replaces every stored row of the ``touched`` keys by ``rows``, all at once (NULL keys are equal).
 
     ``slice_by`` is a column of both that is a function of the keys. Only the slices in which a key was touched are read and written again, and their new
     versions become visible together, so a crash at any point leaves all rows as they were. Read the table with :func:`cirrus.operators.commits.read_loads`.
+    A caller that knows the touched slices and their present folders (see :func:`cirrus.operators.commits.visible_loads`) can give them as ``slices``, which saves looking them up.
     Returns the folders written, which ``commit=False`` leaves to be committed, see :func:`cirrus.operators.commits.write_loads`.
     """
-    slices = {str(r[0]) for r in touched.select(slice_by).distinct().collect()}
-    stored = read_loads(rows.sparkSession, target_path, rows.schema, loads=slices)
+    if slices is None:
+        visible = visible_loads(rows.sparkSession, target_path)
+        slices = {str(r[0]): visible.get(str(r[0])) for r in touched.select(slice_by).distinct().collect()}
+    stored = read_loads(rows.sparkSession, target_path, rows.schema, folders=slices)
     if stored is not None:
-        rows = join_null_safe(stored, touched.select(*keys).distinct(), keys, "left_anti").select(*rows.columns).unionByName(rows)
+        rows = join_null_safe(stored, touched.select(*keys), keys, "left_anti").select(*rows.columns).unionByName(rows)
     return write_loads(rows, target_path, slice_by, order_by=order_by, replaces=slices, commit=commit)
 
 

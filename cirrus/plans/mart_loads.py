@@ -73,41 +73,57 @@ def restated_dates(days: DataFrame, before: DataFrame | None, known: DataFrame)
 
 
 def refresh_stations(landed: DataFrame, load: DataFrame, history: DataFrame, touched: DataFrame, targets: dict[str, str],
-                     known_path: str) -> dict[str, tuple[DataFrame | None, DataFrame]]:
-    """Brings the stored daily marts up to date for the ``touched`` stations (``station_code`` and bucket) and leaves those of all others.
+                     known_path: str, buckets: int) -> dict[str, tuple[DataFrame | None, DataFrame, DataFrame]]:
+    """Brings the stored daily marts up to date for the ``touched`` stations (``station_code`` and bucket, one of ``buckets``) and leaves those of all others.
 
     ``landed`` are all unfilled forecast rows with their bucket, ``load`` those that are new, and ``history`` the observations; ``targets`` names the folder of each mart. A gap may be filled
     from another day, so the table at ``known_path`` keeps the first and last known values of each date. They tell which other dates a load changes. Only the forecast rows of these and of
-    the new dates are read and summarised again; the other marts follow from the stored summary. Returns the stations' rows before and after, by mart.
+    the new dates are read and summarised again; the other marts follow from the stored summary. Returns for each mart the rows that may have changed, before and after, and the whole mart.
     """
     spark = touched.sparkSession
     numbers = [r[0] for r in touched.select(BUCKET).distinct().collect()]
-
-    def stored(path: str, schema: StructType, folders: dict[str, str | None] | None = None) -> DataFrame | None:
-        rows = read_loads(spark, path, schema, {str(n) for n in numbers}, folders=folders)
-        return None if rows is None else of_stations(rows, touched)
-
-    def replace(rows: DataFrame, path: str, order_by: Sequence[str] = (), commit: bool = True) -> tuple[DataFrame, dict[str, str | None]]:
-        """Writes the stations' new rows to their place in the table, and returns them as read from there with the folders written."""
-        folders = replace_rows(join_null_safe(rows, touched, ["station_code"]), touched, path, ["station_code"], BUCKET, order_by, commit)
-        written = stored(path, rows.schema, folders)
+    paths = [known_path, *[targets[name] for name in MARTS]]
+    visible = dict(zip(paths, run_together(*[partial(visible_loads, spark, path) for path in paths])))
+
+    def read(path: str, schema: StructType, written: dict[str, str | None] | None = None) -> DataFrame | None:
+        """The touched slices as they were before this load, or as ``written`` by it."""
+        return read_loads(spark, path, schema, {str(n) for n in numbers}, folders=visible[path] if written is None else written)
+
+    def replace(rows: DataFrame, path: str, changed: DataFrame = touched, keys: Sequence[str] = ("station_code",), order_by: Sequence[str] = (),
+                commit: bool = True) -> tuple[DataFrame, dict[str, str | None]]:
+        """Writes the new rows of the ``changed`` keys to their place in the table. Returns the touched slices as read from there, and the folders written."""
+        slices = {str(n): visible[path].get(str(n)) for n in numbers}
+        folders = replace_rows(with_bucket(rows, buckets), changed, path, keys, BUCKET, order_by, commit, slices)
+        written = read(path, rows.schema, folders)
         return spark.createDataFrame([], rows.schema) if written is None else written, folders
 
-    before = stored(known_path, staging.known_values(load).schema)
+    def whole(path: str, written: dict[str, str | None], schema: StructType) -> DataFrame:
+        table = read_loads(spark, path, schema, folders=visible[path] | written)
+        return spark.createDataFrame([], schema) if table is None else table
+
+    before = read(known_path, staging.known_values(load).schema)
+    before = None if before is None else of_stations(before, touched)
     known, known_folders = replace(staging.known_values(load, before), known_path, commit=False)
+    known = of_stations(known, touched)
     dates = stage_table(restated_dates(load, before, known), "restated-dates")
     first, last = dates.agg(F.min("date").cast("string"), F.max("date").cast("string")).first()
-    days = landed.where(F.col(BUCKET).isin(numbers) & F.col("forecast_date").between(first, last)).withColumn("date", iso_date("forecast_date"))
-    fresh = marts.daily_summary(staging.fill_forecast_days(join_null_safe(days, dates, KEY, "left_semi").drop("date", BUCKET), known=known))
-    kept = stored(targets["daily_summary"], fresh.schema)
-    summary, _ = replace(fresh if kept is None else fresh.unionByName(join_null_safe(kept, dates, KEY, "left_anti")), targets["daily_summary"], KEY)
-
-    def restate(name: str, mart: DataFrame) -> tuple[DataFrame | None, DataFrame]:
-        return stored(targets[name], mart.schema), replace(mart, targets[name], KEY)[0]
+    restated = F.col("forecast_date").between(first, last)
+    days = landed.where(F.col(BUCKET).isin(numbers) & restated).withColumn("date", iso_date("forecast_date"))
+    fresh = marts.daily_summary(staging.fill_forecast_days(join_null_safe(days, dates, KEY, "left_semi").drop("date", BUCKET), known=known.where(restated)))
+    kept = read(targets["daily_summary"], fresh.schema)
+    summaries, folders = replace(fresh, targets["daily_summary"], dates, KEY, KEY)
+    summary = of_stations(summaries, touched)
+    versions = {"daily_summary": (None if kept is None else join_null_safe(kept, dates, KEY, "left_semi"), join_null_safe(summaries, dates, KEY, "left_semi"),
+                                  whole(targets["daily_summary"], folders, fresh.schema))}
+
+    def restate(name: str, mart: DataFrame) -> tuple[DataFrame | None, DataFrame, DataFrame]:
+        old = read(targets[name], mart.schema)
+        new, written = replace(mart, targets[name], order_by=KEY)
+        return None if old is None else of_stations(old, touched), of_stations(new, touched), whole(targets[name], written, mart.schema)
 
     rest = {"daily_snapshot": marts.daily_snapshot(summary, of_stations(history, touched)), "daily_trends": marts.daily_trends(summary),
             "extreme_days": marts.extreme_days(summary)}
-    versions = {"daily_summary": (kept, summary)} | dict(zip(rest, run_together(*[partial(restate, *mart) for mart in rest.items()])))
+    versions |= dict(zip(rest, run_together(*[partial(restate, *mart) for mart in rest.items()])))
     # Last, so that a load repeated after a stop finds the same dates to restate.
     commit_loads(spark, known_path, known_folders)
     return versions
@@ -122,20 +138,20 @@ def restate_marts(spark: SparkSession, raw: DataFrame, store: str, load: str, bu
     """
     days = with_bucket(staging.forecast_days(raw), buckets)
     observed = with_bucket(staging.current_observations(raw, lineage=True).withColumn("load_day", utc_date("_loaded_at")), buckets)
-    *_, touched = run_together(
-        partial(write_load, days, f"{store}/forecast_days", load, partition_by=[BUCKET]),
-        partial(write_load, observed, f"{store}/observations", load, partition_by=[BUCKET]),
-        lambda: stage_table(with_bucket(raw.select(staging.station_code().alias("station_code")), buckets).distinct(), "touched-stations"))
-    history = marts.replayed_history(of_stations(read_loads(spark, f"{store}/observations", observed.schema), touched), "load_day")
-    landed, new = (read_loads(spark, f"{store}/forecast_days", days.schema, loads) for loads in (None, [load]))
-    versions = refresh_stations(landed, new, history, touched, {name: f"{store}/{name}" for name in MARTS}, f"{store}/known_values")
+    run_together(partial(write_load, days, f"{store}/forecast_days", load, partition_by=[BUCKET]),
+                 partial(write_load, observed, f"{store}/observations", load, partition_by=[BUCKET]))
+    observations, landed = (visible_loads(spark, f"{store}/{name}") for name in ("observations", "forecast_days"))
+    seen, new = (read_loads(spark, f"{store}/observations", observed.schema, loads, folders=observations) for loads in (None, [load]))
+    # Every extract has one observation, so these tell the stations without reading the documents again.
+    touched = stage_table(new.select("station_code", BUCKET).distinct(), "touched-stations")
+    history = marts.replayed_history(of_stations(seen, touched), "load_day")
+    every, added = (read_loads(spark, f"{store}/forecast_days", days.schema, loads, folders=landed) for loads in (None, [load]))
+    versions = refresh_stations(every, added, history, touched, {name: f"{store}/{name}" for name in MARTS}, f"{store}/known_values", buckets)
 
     def changes(name: str) -> DataFrame:
-        before, after = versions[name]
+        before, after, table = versions[name]
         before = spark.createDataFrame([], after.schema) if before is None else before
-        stored = read_loads(spark, f"{store}/{name}", after.schema)
-        return count_changes(before, after).select(F.lit(name).alias("mart"), "inserted", "changed", "removed",
-                                                   F.lit(0 if stored is None else stored.count()).cast("long").alias("stored"))
+        return count_changes(before, after).select(F.lit(name).alias("mart"), "inserted", "changed", "removed", F.lit(table.count()).cast("long").alias("stored"))
 
     return reduce(DataFrame.unionByName, run_together(*[partial(changes, name) for name in versions]))
 

@@ -71,7 +71,8 @@ def stream_marts(spark: SparkSession, stream: DataFrame, targets: dict[str, str]
         marts.add_observations(staging.current_observations(batch, lineage=True), targets["history"], load)
         touched = stage_table(with_bucket(batch.select(staging.station_code().alias("station_code")), buckets).distinct(), "touched-stations")
         landed, new = (read_loads(spark, targets["landed"], days.schema, loads) for loads in (None, [load]))
-        refresh_stations(landed, new, marts.read_merged_history(spark, targets["history"]), touched, targets, f"{targets['landed']}/known_values")
+        refresh_stations(landed, new, marts.read_merged_history(spark, targets["history"]), touched, targets, f"{targets['landed']}/known_values",
+                         buckets)
 
     return _run(stream, apply, checkpoint, available_now)
 

@@ -150,6 +150,31 @@ def test_restated_marts_equal_full_rebuild_and_repeat_changes_nothing(spark, dat
     assert [(r.inserted, r.changed, r.removed) for r in again] == [(0, 0, 0)] * 4
 
 
+def test_a_load_reads_its_documents_once_for_forecasts_and_once_for_observations(spark, data_root, tmp_path):
+    raw, rows = scan_raw(spark, f"{data_root}/odd"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows.add(batch.num_rows)
+            yield batch
+
+    mart_loads.restate_marts(spark, raw.mapInArrow(counted, raw.schema), str(tmp_path / "store"), "all")
+    assert rows.value == 2 * raw.count()
+
+
+def test_single_days_are_replaced_in_known_slices(spark, tmp_path):
+    from cirrus.operators.commits import read_loads, visible_loads
+    from cirrus.operators.incremental import replace_rows
+
+    path, schema, key = str(tmp_path / "t"), "station string, day int, slice int, value int", ["station", "day"]
+    first = spark.createDataFrame([("a", 1, 0, 1), ("a", 2, 0, 1), (None, 1, 0, 1), (None, 2, 0, 1), ("b", 1, 1, 1)], schema)
+    replace_rows(first, first, path, key, "slice")
+    touched = spark.createDataFrame([("a", 1, 0, 0), (None, 1, 0, 0), (None, 1, 0, 0), ("a", 2, 0, 0)], schema)
+    slices = {"0": visible_loads(spark, path)["0"], "2": None}
+    replace_rows(spark.createDataFrame([("a", 1, 0, 2), (None, 1, 0, 2)], schema), touched, path, key, "slice", slices=slices)
+    assert bag(read_loads(spark, path, schema).collect()) == bag([("a", 1, 0, 2), (None, 1, 0, 2), (None, 2, 0, 1), ("b", 1, 1, 1)])
+
+
 def replay_append_marts(data_dir):
     """Applies one load day at a time to four tables, each adding only dates after its own newest one."""
     con = _duck(data_dir)
