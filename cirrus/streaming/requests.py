stream_fetch_status_windows: store hourly counts by month and aggregate each batch once

Symptom: A stream over half a year of requests wrote, listed and read back one small file for each day, and aggregated
every micro-batch again for each step of the upsert.
Evidence: Two stages of 479 tasks handled 4,581 rows. Over the 0.2 MB request log: 1,411 CPU seconds a GB (counted as
0.01 GB), 10 s, executor 1,090 MB, 18,433 rows read.
Fix: Keep the counts in one slice a month, and cache the changed windows of a micro-batch while they are stored. A table
kept by day is put together by month when its stream starts again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 547 -> 205 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.02 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 135 -> 102 MB; at 6 GB of input CPU 579 -> 203 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.08 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 135 -> 102 MB; with hot keys, at 1 GB of input CPU 506 -> 182 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.02 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 135 -> 102 MB.

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cirrus.operators.commits import read_loads
+from cirrus.operators.commits import read_loads, visible_loads, write_loads
 from cirrus.operators.incremental import upsert
 from cirrus.sources.tables import FETCH_LOG
 
+STATUS_COUNTS = "window_start timestamp, status_class string, n long"
+MONTH = "window_month"  # slice of the stored counts
+
 
 def dedup_by_record_id(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Passes each record id on once, dropping replays, into a Parquet sink.
@@ -47,23 +50,35 @@ def hourly_status_counts(stream: DataFrame, target: str, checkpoint: str, availa
 
     There is no watermark, so no row is ever dropped for lateness; the windows' counts live in
     checkpointed state and every micro-batch upserts the windows it changed into ``target``
-    (keyed by window start and class, one slice a day). Read it with :func:`read_status_counts`.
+    (keyed by window start and class, one slice a month). Read it with :func:`read_status_counts`.
     """
     counts = stream.groupBy(F.window("requested_at", "1 hour").alias("w"), status_class(F.col("http_status")).alias("status_class")).agg(
         F.count(F.lit(1)).alias("n"))
+    _merge_days(stream.sparkSession, target)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(F.col("w.start").alias("window_start"), "status_class", "n").withColumn(
-            "window_day", F.to_date("window_start"))
-        upsert(rows, target, ["window_start", "status_class"], "window_day")
+        # The upsert reads the changed windows more than once; without the cache, each reading would aggregate the batch again.
+        rows = _with_month(batch.select(F.col("w.start").alias("window_start"), "status_class", "n")).persist()
+        upsert(rows, target, ["window_start", "status_class"], MONTH)
+        rows.unpersist()
 
     writer = counts.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(MONTH, F.date_format("window_start", "yyyy-MM"))
+
+
+def _merge_days(spark: SparkSession, target: str) -> None:
+    """Puts the slices of a table that was kept by day, named like 2025-03-09, together by month."""
+    days = [name for name in visible_loads(spark, target) if len(name) > len("2025-03")]
+    if days:
+        write_loads(_with_month(read_loads(spark, target, STATUS_COUNTS, days)), target, MONTH, replaces=days)
+
+
 def read_status_counts(spark: SparkSession, target: str) -> DataFrame:
     """The requests ``n`` of each hour (``window_start``) and ``status_class`` counted so far."""
-    schema = "window_start timestamp, status_class string, n long"
-    counts = read_loads(spark, target, schema)
-    return spark.createDataFrame([], schema) if counts is None else counts
+    counts = read_loads(spark, target, STATUS_COUNTS)
+    return spark.createDataFrame([], STATUS_COUNTS) if counts is None else counts

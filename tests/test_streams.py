@@ -73,6 +73,22 @@ def test_stream_status_windows_equal_batch_counts(spark, data_root, tmp_path):
     assert bag(got.collect()) == bag(want.collect())
 
 
+def test_status_windows_are_stored_by_month_and_go_on_from_a_table_kept_by_day(spark, tmp_path):
+    from cirrus.operators.commits import visible_loads
+    from cirrus.operators.incremental import upsert
+
+    target, inbox = str(tmp_path / "windows"), str(tmp_path / "inbox")
+    old = spark.sql("""SELECT timestamp'2025-03-01 05:00:00' AS window_start, '2xx' AS status_class, 4L AS n, date'2025-03-01' AS window_day
+                       UNION ALL SELECT timestamp'2025-03-09 07:00:00', 'timeout', 2L, date'2025-03-09'""")
+    upsert(old, target, ["window_start", "status_class"], "window_day")
+    log = spark.sql("SELECT id AS fetch_id, timestamp'2025-03-10 00:30:00' + make_interval(0, 0, 0, id) AS requested_at, 200 AS http_status FROM range(40)")
+    log.write.parquet(inbox)
+    requests.hourly_status_counts(requests.read_request_stream(spark, inbox), target, str(tmp_path / "ckpt")).awaitTermination()
+    assert set(visible_loads(spark, target)) == {"2025-03", "2025-04"}
+    got = {(str(r.window_start), r.status_class): r.n for r in requests.read_status_counts(spark, target).collect()}
+    assert len(got) == 42 and got["2025-03-01 05:00:00", "2xx"] == 4 and got["2025-03-09 07:00:00", "timeout"] == 2
+
+
 def test_stream_marts_equal_full_rebuild(spark, landed_parts, tmp_path):
     data_dir, files = landed_parts
     inbox = str(tmp_path / "inbox")
