op7_similar_vectors: compare small buckets of vectors together

Symptom: Most of the time went into Python calls that each compared only two or three vectors.
Evidence: 51,282 vectors shared 23,362 buckets, 22,000 of them with at most eight vectors, and each was a group of its
own. Over 0.02 GB: 1,718 CPU seconds a GB, 1,259 of them in Python, 9 s; comparing took 26 task seconds.
Fix: About 64 buckets of at most eight vectors make one group, in which only vectors of the same bucket can be linked.
Larger buckets are compared as before, so the largest group does not grow.
Effect: at 0.6 GB of input CPU 252 -> 199 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2062 -> 614 s, shuffle 14.72 -> 17.17 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 3.79 GB, longest task 52 -> 26 s, peak JVM execution memory of a task 207 -> 168 MB; with hot keys, at 0.6 GB of input CPU 305 -> 226 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -12,6 +12,9 @@ from cirrus.operators.graph import link_labels
 from cirrus.session import stage_table
 
 
+SMALL, PACK = 8, 64  # buckets of so few vectors are compared together, about so many at a time
+
+
 def unit_vector(values: list | None) -> bytes | None:
     """The vector scaled to length 1, as doubles; NULL if it is NULL, empty or zero or has NULL or non-finite components."""
     if not values or None in values:
@@ -56,8 +59,8 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col:
     link with nothing. Rows with equal vectors and labels are compared once, and count as linked to each other.
 
     A bucket of any size is cut into blocks of about ``block`` vectors, and each pair of blocks is one small group, so
-    no task holds a whole bucket. A pair counts only in the first table that it shares. Groups return counts and the links that hold
-    their members together, not pairs.
+    no task holds a whole bucket. Most buckets hold only a few vectors; about ``PACK`` of these make one group. A pair counts only in the first table
+    that it shares. Groups return counts and the links that hold their members together, not pairs.
     """
     def hashed(batch: pa.RecordBatch) -> list:
         return [batch.column(0), batch.column(1), [unit_vector(v) for v in batch.column(2).to_pylist()]]
@@ -81,23 +84,24 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col:
     entries = table.select("*", F.posexplode("keys").alias("turn", "key")).withColumn("size", F.length("unit"))
     bucket = ["label", "size", "turn", "key"]
     crowds = stage_table(entries.groupBy(*bucket).count().where("count > 1").select(
-        *bucket, F.ceil(F.col("count") / block).cast("int").alias("blocks")), "shared-buckets")
+        *bucket, F.ceil(F.col("count") / block).cast("int").alias("blocks"), (F.col("count") <= SMALL).alias("small")), "shared-buckets")
+    packs = crowds.where("small").count() // PACK + 1
     own = F.pmod(F.xxhash64("unit"), F.col("blocks")).cast("int")
-    placed = entries.join(crowds, bucket).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        *bucket, F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "own", "first", "copies", "unit", "keys")
+    placed = entries.join(crowds, bucket).withColumn("own", own).withColumn("bucket", F.xxhash64(*bucket)).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        F.when(F.col("small"), F.pmod("bucket", F.lit(packs))).otherwise(F.col("bucket")).alias("pack"), "size", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "own", "bucket", "turn", "label", "first", "copies", "unit", "keys")
 
     def compare(group: pa.Table) -> pa.Table:
-        turn, cross = group["turn"][0].as_py(), group["a"][0].as_py() != group["b"][0].as_py()
+        turn, buckets, cross = group["turn"].to_numpy(), group["bucket"].to_numpy(), group["a"][0].as_py() != group["b"][0].as_py()
         vectors = np.frombuffer(b"".join(group["unit"].to_pylist())).reshape(group.num_rows, -1)
         keys, side = np.array(group["keys"].to_pylist(), np.int64), group["own"].to_numpy()
         ids, copies = group["first"].to_numpy(), group["copies"].to_numpy()
-        close = vectors @ vectors.T >= threshold
+        close = (vectors @ vectors.T >= threshold) & (buckets[:, None] == buckets)
         np.fill_diagonal(close, False)
         if cross:
             close &= side[:, None] != side
         fresh = close.copy()
-        for earlier in range(turn):
-            fresh &= keys[:, earlier, None] != keys[:, earlier]
+        for earlier in range(turn.max()):
+            fresh &= (keys[:, earlier, None] != keys[:, earlier]) | (turn <= earlier)
         order = np.argsort(ids, kind="stable")
         roots = np.empty(len(ids), np.int64)
         roots[order] = ids[order][_group_labels(close[np.ix_(order, order)])]
@@ -105,7 +109,7 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col:
         return pa.table({"unit": group["unit"].filter(pa.array(kept)), "label": group["label"].filter(pa.array(kept)), "src": ids[kept],
                          "dst": roots[kept], "links": (fresh @ copies)[kept]})
 
-    found = stage_table(placed.groupBy(*bucket, "a", "b").applyInArrow(
+    found = stage_table(placed.groupBy("pack", "size", "a", "b").applyInArrow(
         compare, f"unit binary, label {kind}, src long, dst long, links long"), "vector-links")
     labels = link_labels(found.select("src", "dst")).select(F.col("id").alias("first"), "component")
     links = found.groupBy("label", "unit").agg(F.sum("links").alias("links"))

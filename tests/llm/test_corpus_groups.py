@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from cirrus.llm.packing import fill_patterns, pack_documents
@@ -131,6 +132,25 @@ def test_vectors(spark):
         assert {r["id"]: (r["n_links"], r["component_id"]) for r in found} == {i: (sum(i in p for p in linked), best[i]) for i in label}
 
 
+def test_small_buckets_of_vectors_are_compared_together(spark, monkeypatch):
+    calls, apply = spark.sparkContext.accumulator(0), GroupedData.applyInArrow
+
+    def counted(groups, compare, schema):
+        def one(rows):
+            calls.add(1)
+            return compare(rows)
+        return apply(groups, one, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", counted)
+    rng = np.random.default_rng(5)
+    rows = [(2 * n + k, (centre + 0.001 * k).tolist(), n % 3) for n, centre in enumerate(rng.standard_normal((150, 32))) for k in (0, 1)]
+    rows += [rows[0], (301, rows[4][1], None)]  # one row comes twice, one has no label
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted((r["id"], r["n_links"], r["component_id"]) for r in found) == sorted(
+        [(i, 2 if i < 2 else 1, i - i % 2) for i in range(300)] + [(0, 2, 0), (301, 0, 301)])
+    assert calls.value < 150
+
+
 def test_packing_places_every_token_once(spark):
     rng = random.Random(6)
     rows = [(i, " ".join(rng.choice(WORDS) for _ in range(rng.randrange(0, 90)))) for i in range(150)] + [(7, "twice"), (None, None), (500, "a" * 9000)]
